@@ -613,3 +613,78 @@ def recommendation_hit_rate(spark: SparkSession, root: str, n: int = 10, seed: i
     popular = train.groupBy("appid").count().orderBy(F.col("count").desc(), "appid").limit(n).select("appid")
     pop_hits = held.join(F.broadcast(popular), "appid").count()
     return hits / total, pop_hits / total
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, one view per recorded table) stating what
+# the per-game reports return; the tests compare the Spark jobs with it.
+# The pair count is a plain self-join here, fine for a check on small data.
+# --------------------------------------------------------------------------
+
+LATEST_GAME_ENTRIES_SQL = """
+WITH usable AS (
+    SELECT account_id, request_id, polled_at, json_extract(doc, '$.response.games[*]') AS games
+    FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM game_probes)
+    WHERE status = 200 AND json_type(doc, '$.response.games') = 'ARRAY'
+),
+latest AS (
+    SELECT account_id, games
+    FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY polled_at DESC, request_id DESC) AS rn FROM usable)
+    WHERE rn = 1
+),
+entries AS (SELECT account_id, unnest(games) AS g FROM latest)
+SELECT account_id,
+       CASE WHEN json_type(g, '$.appid') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(g ->> '$.appid' AS BIGINT) END AS appid,
+       COALESCE(CASE WHEN json_type(g, '$.playtime_2weeks') IN ('BIGINT', 'UBIGINT')
+                     THEN TRY_CAST(g ->> '$.playtime_2weeks' AS BIGINT) END, 0) AS minutes
+FROM entries
+"""
+
+GAME_POPULARITY_SQL = f"""
+WITH e AS ({LATEST_GAME_ENTRIES_SQL})
+SELECT e.appid, t.title, count(DISTINCT e.account_id) AS players, CAST(sum(e.minutes) AS BIGINT) AS minutes_2weeks
+FROM e LEFT JOIN game_titles t ON t.appid = e.appid
+WHERE e.appid IS NOT NULL
+GROUP BY e.appid, t.title
+"""
+
+COPLAY_PAIRS_SQL = f"""
+WITH ids AS (SELECT DISTINCT account_id, appid FROM ({LATEST_GAME_ENTRIES_SQL}) WHERE appid IS NOT NULL)
+SELECT a.appid AS appid_a, b.appid AS appid_b, count(*) AS accounts
+FROM ids a JOIN ids b ON a.account_id = b.account_id AND a.appid < b.appid
+GROUP BY 1, 2
+HAVING count(*) >= 5
+"""
+
+TOP_GAMES_BY_PLAYTIME_SQL = """
+WITH recs AS (
+    SELECT "partition", "offset", "timestamp", CASE WHEN json_valid(t) THEN t END AS v
+    FROM (SELECT *, TRY(decode(value)) AS t FROM activity_topic)
+),
+typed AS (
+    SELECT "partition", "offset", "timestamp",
+           TRY_CAST(v ->> '$.appid' AS BIGINT) AS appid,
+           TRY_CAST(v ->> '$.account_id' AS BIGINT) AS account_id,
+           TRY_CAST(v ->> '$.playtime_2weeks' AS BIGINT) AS playtime_2weeks
+    FROM recs
+    WHERE json_type(v) = 'OBJECT'
+      AND json_type(v, '$.appid') IN ('BIGINT', 'UBIGINT')
+      AND json_type(v, '$.account_id') IN ('BIGINT', 'UBIGINT')
+      AND json_type(v, '$.playtime_2weeks') IN ('BIGINT', 'UBIGINT')
+),
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY account_id, appid
+                                     ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+        FROM typed
+        WHERE appid IS NOT NULL AND account_id IS NOT NULL AND playtime_2weeks IS NOT NULL)
+    WHERE rn = 1
+),
+per_game AS (
+    SELECT appid, CAST(sum(playtime_2weeks) AS BIGINT) AS minutes, count(*) AS players FROM latest GROUP BY appid
+)
+SELECT CAST(row_number() OVER (ORDER BY p.minutes DESC, p.appid) AS INTEGER) AS rank, p.appid, t.title, p.minutes, p.players
+FROM per_game p LEFT JOIN game_titles t ON t.appid = p.appid
+ORDER BY minutes DESC, p.appid
+LIMIT 10
+"""

@@ -345,3 +345,52 @@ def news_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     items = news_item_latest(spark, root).filter(F.col("appid").isNotNull() & F.col("date").isNotNull())
     day = F.date_from_unix_date(F.floor(F.col("date") / 86400).cast("int")).alias("day")
     return items.groupBy("appid", day).agg(F.count(F.lit(1)).alias("items"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, one view per recorded table) stating what
+# the item-table queries return; the tests compare the Spark jobs with it.
+# --------------------------------------------------------------------------
+
+LATEST_NEWS_ITEMS_SQL = """
+WITH readable AS (
+    SELECT request_id, polled_at, json_extract(doc, '$.appnews.newsitems[*]') AS items
+    FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM news_responses)
+    WHERE status = 200 AND json_type(doc, '$.appnews.newsitems') = 'ARRAY'
+),
+sightings AS (
+    SELECT request_id, polled_at, unnest(items) AS item, generate_subscripts(items, 1) AS pos
+    FROM readable
+),
+fields AS (
+    SELECT CASE WHEN json_type(item, '$.gid') = 'VARCHAR' THEN item ->> '$.gid' END AS gid,
+           CASE WHEN json_type(item, '$.appid') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(item ->> '$.appid' AS BIGINT) END AS appid,
+           CASE WHEN json_type(item, '$.title') = 'VARCHAR' THEN item ->> '$.title'
+                WHEN json_type(item, '$.title') <> 'NULL' THEN CAST(json_extract(item, '$.title') AS VARCHAR) END AS title,
+           CASE WHEN json_type(item, '$.url') = 'VARCHAR' THEN item ->> '$.url'
+                WHEN json_type(item, '$.url') <> 'NULL' THEN CAST(json_extract(item, '$.url') AS VARCHAR) END AS url,
+           CASE WHEN json_type(item, '$.date') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(item ->> '$.date' AS BIGINT) END AS date,
+           request_id, polled_at, pos
+    FROM sightings
+),
+ranked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY gid ORDER BY polled_at DESC, request_id DESC, pos ASC) AS rn,
+           min(polled_at) OVER (PARTITION BY gid) AS first_seen_at,
+           max(polled_at) OVER (PARTITION BY gid) AS last_seen_at,
+           count(DISTINCT request_id) OVER (PARTITION BY gid) AS responses
+    FROM fields
+    WHERE gid IS NOT NULL
+)
+SELECT gid, appid, title, url, date, first_seen_at, last_seen_at, responses
+FROM ranked
+WHERE rn = 1
+"""
+
+DAILY_NEWS_ITEM_COUNTS_SQL = f"""
+WITH latest AS ({LATEST_NEWS_ITEMS_SQL})
+SELECT appid, CAST(DATE '1970-01-01' + CAST(floor(date / 86400) AS INTEGER) AS DATE) AS day, count(*) AS items
+FROM latest
+WHERE appid IS NOT NULL AND date IS NOT NULL
+GROUP BY 1, 2
+"""

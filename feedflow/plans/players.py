@@ -218,3 +218,20 @@ def forecast_error(spark: SparkSession, root: str, forecasts: DataFrame) -> floa
     actual = hourly(readings(_polls(spark, root))).select("appid", "hour", "avg_count")
     j = forecasts.join(actual, ["appid", "hour"]).filter(F.col("avg_count") != 0)
     return j.agg(F.avg(F.abs(F.col("forecast") - F.col("avg_count")) / F.col("avg_count"))).first()[0]
+
+
+# Reference SQL (DuckDB dialect, one view per recorded table) stating what
+# the hourly summary returns; the tests compare the Spark job with it.
+HOURLY_PLAYER_COUNTS_SQL = """
+WITH readings AS (
+    SELECT DISTINCT request_id, appid, polled_at,
+           TRY_CAST(doc ->> '$.response.player_count' AS BIGINT) AS player_count
+    FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM count_polls)
+    WHERE status = 200 AND json_type(doc, '$.response.player_count') IN ('BIGINT', 'UBIGINT')
+)
+SELECT appid, date_trunc('hour', polled_at) AS hour, count(*) AS samples,
+       min(player_count) AS min_count, max(player_count) AS max_count, avg(player_count) AS avg_count
+FROM readings
+WHERE player_count IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -348,3 +348,58 @@ def publish_discovered(spark: SparkSession, root: str, work: str | None = None)
     sink = TopicSink(DISCOVERY_TOPIC, folder=f"{work}/topics")
     sink.write(found, F.col("account_id").cast("string"), F.col("profile"))
     return sink.read(spark)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, one view per recorded table) stating what
+# the profile queries return; the tests compare the Spark jobs with it.
+# --------------------------------------------------------------------------
+
+PROFILE_HIT_FIELDS_SQL = """
+SELECT account_id, request_id, polled_at,
+       CASE WHEN json_type(p, '$.personaname') = 'VARCHAR' THEN p ->> '$.personaname' END AS personaname,
+       CASE WHEN json_type(p, '$.personastate') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(p ->> '$.personastate' AS INTEGER) END AS personastate,
+       CASE WHEN json_type(p, '$.lastlogoff') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(p ->> '$.lastlogoff' AS BIGINT) END AS lastlogoff,
+       CASE WHEN json_type(p, '$.loccountrycode') = 'VARCHAR' THEN p ->> '$.loccountrycode' END AS loccountrycode
+FROM (
+    SELECT account_id, request_id, polled_at, json_extract(doc, '$.response.players[0]') AS p
+    FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM profile_probes)
+    WHERE status = 200 AND json_type(doc, '$.response.players') = 'ARRAY'
+      AND json_array_length(CASE WHEN json_type(doc, '$.response.players') = 'ARRAY' THEN doc END, '$.response.players') > 0
+)
+"""
+
+CURRENT_PROFILES_SQL = f"""
+WITH hits AS ({PROFILE_HIT_FIELDS_SQL}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY polled_at DESC, request_id DESC) AS rn
+    FROM hits
+)
+SELECT account_id, personaname, personastate, lastlogoff, loccountrycode, polled_at AS updated_at
+FROM ranked
+WHERE rn = 1
+"""
+
+DISPLAY_NAME_PERIODS_SQL = f"""
+WITH hits AS ({PROFILE_HIT_FIELDS_SQL}),
+marked AS (
+    SELECT account_id, personaname, polled_at, request_id,
+           lag(personaname) OVER w AS prev_name, row_number() OVER w AS rn
+    FROM hits
+    WINDOW w AS (PARTITION BY account_id ORDER BY polled_at, request_id)
+),
+starts AS (
+    SELECT * FROM marked WHERE rn = 1 OR prev_name IS DISTINCT FROM personaname
+)
+SELECT account_id, personaname, polled_at AS valid_from,
+       lead(polled_at) OVER (PARTITION BY account_id ORDER BY polled_at, request_id) AS valid_to
+FROM starts
+"""
+
+ID_SPACE_GAPS_SQL = """
+WITH ids AS (SELECT DISTINCT account_id FROM profile_probes),
+nexts AS (SELECT account_id, lead(account_id) OVER (ORDER BY account_id) AS nxt FROM ids)
+SELECT nxt - 1 AS gap_high, account_id + 1 AS gap_low, nxt - account_id - 1 AS size
+FROM nexts
+WHERE nxt > account_id + 1
+"""

@@ -188,10 +188,26 @@ def poll_periodically(spark: SparkSession, requests: DataFrame, folder: str, eve
         q.stop()
     if q.exception() is not None:
         raise RuntimeError(f"polling failed: {q.exception()}")
-    return sink.read(spark)
+    # A tick may start before the stop lands; its snapshot is outside the run.
+    return sink.read(spark).filter(F.col("tick") < ticks)
 
 
 def periodic_poll(spark: SparkSession, root: str) -> DataFrame:
     """Two ticks of polling every game's news URL: one snapshot of responses per tick."""
     reqs = request_urls(spark, root).select(F.col("appid").alias("request_id"), F.col("id_url").alias("url"))
     return poll_periodically(spark, reqs, run_dir(spark, "periodic-poll"), ticks=2, retries=1)
+
+
+# Reference SQL (DuckDB dialect, one view per recorded table) stating what
+# the health summary returns; the tests compare the Spark job with it.
+RESPONSE_STATUS_SUMMARY_SQL = """
+SELECT feed, day, status, count(DISTINCT request_id) AS responses
+FROM (
+    SELECT 'count_polls' AS feed, CAST(polled_at AS DATE) AS day, status, request_id FROM count_polls
+    UNION ALL SELECT 'ticker_polls', CAST(polled_at AS DATE), status, poll_id FROM ticker_polls
+    UNION ALL SELECT 'news_responses', CAST(polled_at AS DATE), status, request_id FROM news_responses
+    UNION ALL SELECT 'profile_probes', CAST(polled_at AS DATE), status, request_id FROM profile_probes
+    UNION ALL SELECT 'game_probes', CAST(polled_at AS DATE), status, request_id FROM game_probes
+)
+GROUP BY 1, 2, 3
+"""
