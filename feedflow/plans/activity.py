@@ -229,10 +229,23 @@ def top_games_by_playtime(spark: SparkSession, root: str, n: int = 10) -> DataFr
 DISTINCT_RSD = 0.005
 
 
-def approx_players_per_game(spark: SparkSession, root: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct accounts per game: one HyperLogLog++ sketch per appid, merged across tasks."""
-    recs = _account_game_records(_topic(spark, root))
-    return recs.groupBy("appid").agg(F.approx_count_distinct("account_id", rsd).cast("double").alias("players_estimate"))
+def approx_players_per_game(spark: SparkSession, root: str, rsd: float | None = None) -> DataFrame:
+    """Distinct accounts per game, within a 2% bound (exact by default).
+
+    Default: the distinct ``(appid, account_id)`` pairs are shuffled on both
+    columns, so a hot game spreads over every reducer, then counted per game
+    with a partial aggregate; the count is exact.  With ``rsd`` set, one
+    HyperLogLog++ sketch per game is merged across tasks instead.  Spark's
+    sketch is dense: at the precision a 2% bound needs (``DISTINCT_RSD``,
+    2^16 registers) every task sends about 52 KB per game it saw, which at
+    many tasks times many games outweighs the pair shuffle; a coarser
+    ``rsd`` trades accuracy for a smaller sketch.
+    """
+    recs = _account_game_records(_topic(spark, root)).select("appid", "account_id")
+    if rsd is not None:
+        return recs.groupBy("appid").agg(F.approx_count_distinct("account_id", rsd).cast("double").alias("players_estimate"))
+    return (recs.distinct().groupBy("appid")
+            .agg(F.count(F.lit(1)).cast("double").alias("players_estimate")))
 
 
 # Heavy-hitter bounds: every key with at least MUST_SHARE of the records is
