@@ -701,3 +701,16 @@ FROM per_game p LEFT JOIN game_titles t ON t.appid = p.appid
 ORDER BY minutes DESC, p.appid
 LIMIT 10
 """
+
+LATE_RECORDS_SQL = """
+WITH prior AS (
+    SELECT DISTINCT "partition", "offset", "timestamp",
+           max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+    FROM activity_topic
+)
+SELECT "partition", "offset", "timestamp",
+       CAST(floor((epoch_us(prev_max) - epoch_us("timestamp")) / 1000000) AS BIGINT) AS lag_seconds
+FROM prior
+WHERE epoch_us(prev_max) - epoch_us("timestamp") > 600 * 1000000
+"""

@@ -403,3 +403,17 @@ SELECT nxt - 1 AS gap_high, account_id + 1 AS gap_low, nxt - account_id - 1 AS s
 FROM nexts
 WHERE nxt > account_id + 1
 """
+
+UNSEEN_ACCOUNTS_SQL = f"""
+SELECT DISTINCT account_id FROM ({PROFILE_HIT_FIELDS_SQL})
+WHERE account_id NOT IN (SELECT account_id FROM seen_accounts)
+"""
+
+GROWN_SEEN_SET_SQL = f"""
+SELECT account_id, min(first_seen_at) AS first_seen_at
+FROM (
+    SELECT account_id, first_seen_at FROM seen_accounts
+    UNION ALL SELECT account_id, polled_at FROM ({PROFILE_HIT_FIELDS_SQL})
+)
+GROUP BY account_id
+"""

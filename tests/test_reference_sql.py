@@ -18,6 +18,9 @@ CASES = {
     "profile_current_merge": (profiles.profile_current_merge, profiles.CURRENT_PROFILES_SQL),
     "profile_history": (profiles.profile_history, profiles.DISPLAY_NAME_PERIODS_SQL),
     "id_space_gaps": (profiles.id_space_gaps, profiles.ID_SPACE_GAPS_SQL),
+    "exclude_seen": (profiles.exclude_seen, profiles.UNSEEN_ACCOUNTS_SQL),
+    "extend_seen": (profiles.extend_seen, profiles.GROWN_SEEN_SET_SQL),
+    "late_record_quarantine": (activity.late_record_quarantine, activity.LATE_RECORDS_SQL),
     "game_popularity": (activity.game_popularity, activity.GAME_POPULARITY_SQL),
     "coplay_pairs": (activity.coplay_pairs, activity.COPLAY_PAIRS_SQL),
     "top_games_by_playtime": (activity.top_games_by_playtime, activity.TOP_GAMES_BY_PLAYTIME_SQL),
