@@ -28,7 +28,7 @@ def run_sql(sql: str, root: str) -> list[tuple]:
     con.execute("SET TimeZone='UTC'")
     for f in sorted(os.listdir(root)):
         if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{root}/{f}/**', union_by_name=true)"
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{root}/{f}/**/*.parquet', union_by_name=true)"
                         if os.path.isdir(f"{root}/{f}") else
                         f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{root}/{f}')")
     return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
