@@ -18,7 +18,7 @@ joins broadcast ``game_titles`` only after checking its size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedflow.functions import json as J
@@ -73,12 +73,20 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "off
     field has the right JSON type (integer for ids and minutes, string for
     ``name``); unknown fields are ignored.  ``is_record`` tells a JSON-object
     value from anything else.
+
+    The integer fields come from ``from_json`` with a declared schema, which
+    already gives null for a string, fraction, boolean, overflow or non-object.
+    Filters on them are pushed below this projection and re-evaluate their
+    expression per condition; ``from_json`` then re-reads only the one field
+    the condition needs, where a parsed document would be rebuilt whole.
     """
-    v = J.parse(J.decode_text(F.col("value")))
-    df = records.select(*keep, key_to_id(F.col("key")).alias("key_appid"), v.alias("_v"))
+    text = J.decode_text(F.col("value"))
+    ints = J.parse_with_schema(text, ", ".join(f"{f} bigint" for f in RECORD_INT_FIELDS))
+    v = J.parse(text)
+    df = records.select(*keep, key_to_id(F.col("key")).alias("key_appid"), ints.alias("_i"), v.alias("_v"))
     obj = F.coalesce(J.kind(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    fields = [F.when(obj, J.as_int(J.get(F.col("_v"), f"$.{f}"))).alias(f) for f in RECORD_INT_FIELDS]
-    name = F.when(obj, J.as_str(J.get(F.col("_v"), "$.name"))).alias("name")
+    fields = [F.col(f"_i.{f}").alias(f) for f in RECORD_INT_FIELDS]
+    name = J.as_str(J.get(F.col("_v"), "$.name")).alias("name")
     return df.select(*keep, "key_appid", *fields, name, obj.alias("is_record"))
 
 
@@ -218,10 +226,12 @@ def top_games_by_playtime(spark: SparkSession, root: str, n: int = 10) -> DataFr
     latest = latest_account_games(recs)
     per_game = latest.groupBy("appid").agg(
         F.sum("playtime_2weeks").cast("bigint").alias("minutes"), F.count(F.lit(1)).alias("players"))
-    top = per_game.orderBy(F.col("minutes").desc(), F.col("appid").asc()).limit(n)
-    ranked = global_rank(top, [F.col("minutes").desc(), F.col("appid").asc()], rank="rank", partitions=1)
+    order = [F.col("minutes").desc(), F.col("appid").asc()]
+    top = per_game.orderBy(*order).limit(n)
+    # Numbering the at most n winners needs no distributed rank.
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     titles = _titles(spark, root).select("appid", "title")
-    out = lookup_join(ranked, titles, "appid", "left")
+    out = ranked.join(titles, "appid", "left")
     return out.select(F.col("rank").cast("int").alias("rank"), "appid", "title", "minutes", "players").orderBy("rank")
 
 
@@ -587,7 +597,6 @@ def recommend_unplayed(model, data: DataFrame, n: int) -> DataFrame:
     flat = recs.select("user", F.posexplode("recommendations").alias("pos", "r")).select(
         "user", "pos", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
     unplayed = flat.join(data.select("user", "item"), ["user", "item"], "left_anti")
-    from pyspark.sql import Window
 
     # The window is per user over at most n + p rows.
     w = Window.partitionBy("user").orderBy("pos")
@@ -611,7 +620,6 @@ def recommendation_hit_rate(spark: SparkSession, root: str, n: int = 10, seed: i
     the model's top ``n``, and in the ``n`` most-played games as a baseline.
     """
     fb = playtime_feedback(spark, root).withColumn("_r", F.rand(seed))
-    from pyspark.sql import Window
 
     w = Window.partitionBy("account_id").orderBy("_r")
     fb = fb.withColumn("_i", F.row_number().over(w)).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("account_id")))
