@@ -312,11 +312,15 @@ def _item_sightings(spark: SparkSession, root: str) -> DataFrame:
     ).filter(F.col("gid").isNotNull())
 
 
-def news_item_latest(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per news item: fields from its latest response, first and last sighting."""
-    s = _item_sightings(spark, root)
-    # The latest response holding the item wins; within it, the first occurrence.
-    s = s.withColumn("_rank", F.struct("polled_at", "request_id", (-F.col("item_pos")).alias("neg_pos")))
+ITEM_TABLE_SCHEMA = ("gid string, appid bigint, title string, url string, date bigint, "
+                     "first_seen_at timestamp, last_seen_at timestamp, responses bigint")
+
+
+def item_rows(sightings: DataFrame) -> DataFrame:
+    """Sightings to item-table rows: fields from the latest response holding the item
+    (polled_at, then request_id; its first occurrence there), first and last sighting,
+    and the number of distinct responses."""
+    s = sightings.withColumn("_rank", F.struct("polled_at", "request_id", (-F.col("item_pos")).alias("neg_pos")))
     return s.groupBy("gid").agg(
         F.max_by(F.struct("appid", "title", "url", "date"), F.col("_rank")).alias("cur"),
         F.min("polled_at").alias("first_seen_at"),
@@ -325,24 +329,42 @@ def news_item_latest(spark: SparkSession, root: str) -> DataFrame:
     ).select("gid", "cur.appid", "cur.title", "cur.url", "cur.date", "first_seen_at", "last_seen_at", "responses")
 
 
-def merge_item_table(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge a batch of item rows into the item table keyed by gid.
+def merge_item_table(current: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Merge a batch of item sightings into the item table keyed by gid.
 
-    Newer sightings update fields and last_seen_at, new items are inserted,
-    and applying the same batch again changes nothing.
+    Only sightings newer than the item's stored ``last_seen_at`` count: they
+    update the fields and ``last_seen_at`` and add their responses, a new gid
+    is inserted, and merging the same (or an older) batch again changes
+    nothing.  Batches are expected in polling order, as daily fetches are.
+    The table and the batch meet in one join on gid.
     """
-    both = current.unionByName(updates)
-    return both.groupBy("gid").agg(
-        F.max_by(F.struct("appid", "title", "url", "date"), F.col("last_seen_at")).alias("cur"),
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_seen_at").alias("last_seen_at"),
-        F.max("responses").alias("responses"),
-    ).select("gid", "cur.appid", "cur.title", "cur.url", "cur.date", "first_seen_at", "last_seen_at", "responses")
+    seen = current.select("gid", F.col("last_seen_at").alias("_stored_last"))
+    fresh = sightings.join(seen, "gid", "left").filter(
+        F.col("_stored_last").isNull() | (F.col("polled_at") > F.col("_stored_last"))).drop("_stored_last")
+    new = item_rows(fresh)
+    c, n = current.alias("c"), new.alias("n")
+    joined = c.join(n, "gid", "full_outer")
+    take_new = F.col("n.gid").isNotNull()
+    fields = [F.when(take_new, F.col(f"n.{f}")).otherwise(F.col(f"c.{f}")).alias(f) for f in ("appid", "title", "url", "date")]
+    return joined.select(
+        "gid", *fields,
+        F.least("c.first_seen_at", "n.first_seen_at").alias("first_seen_at"),
+        F.greatest("c.last_seen_at", "n.last_seen_at").alias("last_seen_at"),
+        (F.coalesce("c.responses", F.lit(0)) + F.coalesce("n.responses", F.lit(0))).alias("responses"),
+    )
+
+
+def news_item_latest(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
+    """The current item table: every readable response's items merged into ``current``
+    (an empty table when not given)."""
+    if current is None:
+        current = spark.createDataFrame([], ITEM_TABLE_SCHEMA)
+    return merge_item_table(current, _item_sightings(spark, root))
 
 
 def news_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct news items per game and UTC publication day."""
-    items = news_item_latest(spark, root).filter(F.col("appid").isNotNull() & F.col("date").isNotNull())
+    items = item_rows(_item_sightings(spark, root)).filter(F.col("appid").isNotNull() & F.col("date").isNotNull())
     day = F.date_from_unix_date(F.floor(F.col("date") / 86400).cast("int")).alias("day")
     return items.groupBy("appid", day).agg(F.count(F.lit(1)).alias("items"))
 

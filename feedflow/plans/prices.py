@@ -139,9 +139,15 @@ def merge_latest_prices(current: DataFrame, ticks: DataFrame) -> DataFrame:
     return latest_per_key(base.unionByName(incoming), ["symbol"], ["polled_at", "poll_id"], ["price", "polled_at", "poll_id"])
 
 
-def price_latest_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Current price per symbol, merged so older ticks never overwrite newer ones."""
-    return latest_prices(ticks_of(_polls(spark, root)))
+CURRENT_PRICE_SCHEMA = "symbol string, price double, polled_at timestamp, poll_id bigint"
+
+
+def price_latest_merge(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
+    """Current price per symbol: every tick upserted into ``current`` (empty when not
+    given), so older ticks never overwrite newer ones."""
+    if current is None:
+        current = spark.createDataFrame([], CURRENT_PRICE_SCHEMA)
+    return merge_latest_prices(current, ticks_of(_polls(spark, root)))
 
 
 def price_quantiles(spark: SparkSession, root: str, accuracy: int = 100_000) -> DataFrame:
