@@ -146,19 +146,25 @@ def name_periods(rows: DataFrame) -> DataFrame:
     )
 
 
-def profile_history(spark: SparkSession, root: str) -> DataFrame:
-    """Display-name history per account as validity periods."""
+def profile_history(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
+    """Display-name history per account as validity periods, merged into ``current``
+    (the stored history) when given."""
     rows = profile_fields(hit_rows(_probes(spark, root))).select("account_id", "personaname", "polled_at", "request_id")
-    return name_periods(rows)
+    if current is None:
+        return name_periods(rows)
+    return merge_history(current, rows)
 
 
 def merge_history(history: DataFrame, new_hits: DataFrame) -> DataFrame:
     """Merge newer hit rows into a period table, closing each open period a new name ends.
 
     Every stored period stands for its first row; periods are recomputed over
-    those rows and the new ones, so consecutive equal names join up.
+    those rows and the new ones, so consecutive equal names join up and the
+    open period of an account gets its ``valid_to`` from the first new name.
+    Batches are expected in polling order, as crawl runs are.
     """
-    old = history.select("account_id", "personaname", F.col("valid_from").alias("polled_at"), F.lit(None).cast("bigint").alias("request_id"))
+    old = history.select("account_id", "personaname", F.col("valid_from").alias("polled_at"),
+                         F.lit(None).cast("bigint").alias("request_id"))
     new = new_hits.select("account_id", "personaname", "polled_at", "request_id")
     return name_periods(old.unionByName(new))
 

@@ -56,3 +56,16 @@ def test_current_profiles_ignore_older_probes(spark, sf001, tmp_path):
     for i, root in enumerate(reversed(runs)):
         table = _materialize(spark, profiles.profile_current_merge(spark, root, current=table), f"{tmp_path}/c{i}")
     assert_same_rows(spark_rows(table), spark_rows(profiles.profile_current_merge(spark, sf001)))
+
+
+def test_name_history_merged_run_by_run(spark, sf001, tmp_path):
+    # Runs in polling order: the key is each run's first poll time.
+    first = Window.partitionBy("run_id")
+    runs = _split(spark, sf001, "profile_probes", tmp_path / "runs",
+                  F.date_format(F.min("polled_at").over(first), "yyyyMMddHHmmssSSSSSS"))
+    assert len(runs) > 1
+    table = None
+    for i, root in enumerate(runs):
+        merged = profiles.profile_history(spark, root, current=table)
+        table = _materialize(spark, merged, f"{tmp_path}/h{i}")
+    assert_same_rows(spark_rows(table), spark_rows(profiles.profile_history(spark, sf001)))
