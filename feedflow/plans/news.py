@@ -312,10 +312,6 @@ def _item_sightings(spark: SparkSession, root: str) -> DataFrame:
     ).filter(F.col("gid").isNotNull())
 
 
-ITEM_TABLE_SCHEMA = ("gid string, appid bigint, title string, url string, date bigint, "
-                     "first_seen_at timestamp, last_seen_at timestamp, responses bigint")
-
-
 def item_rows(sightings: DataFrame) -> DataFrame:
     """Sightings to item-table rows: fields from the latest response holding the item
     (polled_at, then request_id; its first occurrence there), first and last sighting,
@@ -357,9 +353,10 @@ def merge_item_table(current: DataFrame, sightings: DataFrame) -> DataFrame:
 def news_item_latest(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """The current item table: every readable response's items merged into ``current``
     (an empty table when not given)."""
+    sightings = _item_sightings(spark, root)
     if current is None:
-        current = spark.createDataFrame([], ITEM_TABLE_SCHEMA)
-    return merge_item_table(current, _item_sightings(spark, root))
+        return item_rows(sightings)  # merging into an empty table
+    return merge_item_table(current, sightings)
 
 
 def news_daily_counts(spark: SparkSession, root: str) -> DataFrame:

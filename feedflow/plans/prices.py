@@ -139,15 +139,13 @@ def merge_latest_prices(current: DataFrame, ticks: DataFrame) -> DataFrame:
     return latest_per_key(base.unionByName(incoming), ["symbol"], ["polled_at", "poll_id"], ["price", "polled_at", "poll_id"])
 
 
-CURRENT_PRICE_SCHEMA = "symbol string, price double, polled_at timestamp, poll_id bigint"
-
-
 def price_latest_merge(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Current price per symbol: every tick upserted into ``current`` (empty when not
     given), so older ticks never overwrite newer ones."""
+    ticks = ticks_of(_polls(spark, root))
     if current is None:
-        current = spark.createDataFrame([], CURRENT_PRICE_SCHEMA)
-    return merge_latest_prices(current, ticks_of(_polls(spark, root)))
+        return latest_prices(ticks)  # merging into an empty table
+    return merge_latest_prices(current, ticks)
 
 
 def price_quantiles(spark: SparkSession, root: str, accuracy: int = 100_000) -> DataFrame:

@@ -116,16 +116,13 @@ def merge_profiles(current: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_per_key(both, ["account_id"], ["updated_at"], cols).select("account_id", *cols)
 
 
-CURRENT_PROFILE_SCHEMA = ("account_id bigint, personaname string, personastate int, lastlogoff bigint, "
-                          "loccountrycode string, updated_at timestamp")
-
-
 def profile_current_merge(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Current profile per account: the newest hit of every account upserted into
     ``current`` (empty when not given); an older response never overwrites a newer one."""
+    newest = current_profiles(hit_rows(_probes(spark, root)))
     if current is None:
-        current = spark.createDataFrame([], CURRENT_PROFILE_SCHEMA)
-    return merge_profiles(current, current_profiles(hit_rows(_probes(spark, root))))
+        return newest  # merging into an empty table
+    return merge_profiles(current, newest)
 
 
 def name_periods(rows: DataFrame) -> DataFrame:
