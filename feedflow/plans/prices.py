@@ -204,3 +204,79 @@ def final_rows(spark: SparkSession, sink: TableSink, keys: list[str]) -> DataFra
     df = spark.read.parquet(sink.path)
     cols = [c for c in df.columns if c not in keys and c != "batch_id"]
     return latest_per_key(df, keys, ["batch_id"], cols + ["batch_id"]).drop("batch_id")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, one view per recorded table) stating what
+# the tick queries return; the tests compare the Spark jobs with it.
+# --------------------------------------------------------------------------
+
+PRICE_ITEMS_SQL = r"""
+WITH polls AS (
+    SELECT poll_id, run_id, polled_at, json_extract(doc, '$[*]') AS items
+    FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM ticker_polls)
+    WHERE status = 200 AND json_type(doc) = 'ARRAY'
+),
+items AS (
+    SELECT poll_id, run_id, polled_at, unnest(items) AS item, generate_subscripts(items, 1) - 1 AS item_pos
+    FROM polls
+),
+priced AS (
+    SELECT *, CASE WHEN json_type(item, '$.price') = 'VARCHAR' THEN item ->> '$.price'
+                   WHEN json_type(item, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                   THEN CAST(json_extract(item, '$.price') AS VARCHAR) END AS price_text
+    FROM items
+)
+SELECT *, COALESCE(regexp_full_match(price_text, '\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*'), false) AS ok
+FROM priced
+"""
+
+PRICE_TICKS_SQL = f"""
+WITH checked AS ({PRICE_ITEMS_SQL}),
+first_bad AS (SELECT poll_id, min(item_pos) FILTER (WHERE NOT ok) AS bad FROM checked GROUP BY poll_id)
+SELECT c.poll_id, CAST(c.item_pos AS INTEGER) AS item_pos,
+       CASE WHEN json_type(c.item, '$.symbol') = 'VARCHAR' THEN c.item ->> '$.symbol' END AS symbol,
+       CAST(regexp_extract(c.price_text, '^\\s*(\\S+)\\s*$', 1) AS DOUBLE) AS price,
+       CASE WHEN epoch_us(c.polled_at) % 1000000 = 0 THEN strftime(c.polled_at, '%Y-%m-%dT%H:%M:%S')
+            ELSE strftime(c.polled_at, '%Y-%m-%dT%H:%M:%S.%f') END AS timestamp
+FROM checked c JOIN first_bad f USING (poll_id)
+WHERE f.bad IS NULL OR c.item_pos < f.bad
+"""
+
+VALID_PREFIX_SQL = f"""
+WITH polls AS (
+    SELECT poll_id, CAST(json_array_length(doc) AS INTEGER) AS items
+    FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM ticker_polls)
+    WHERE status = 200 AND json_type(doc) = 'ARRAY'
+),
+checked AS ({PRICE_ITEMS_SQL}),
+first_bad AS (SELECT poll_id, CAST(min(item_pos) FILTER (WHERE NOT ok) AS INTEGER) AS bad FROM checked GROUP BY poll_id)
+SELECT p.poll_id, p.items, CAST(COALESCE(f.bad, p.items) AS INTEGER) AS kept, f.bad AS first_bad_pos
+FROM polls p LEFT JOIN first_bad f USING (poll_id)
+"""
+
+MINUTE_BARS_SQL = f"""
+WITH ticks AS ({PRICE_TICKS_SQL}),
+timed AS (SELECT t.*, p.polled_at FROM ticks t JOIN ticker_polls p USING (poll_id))
+SELECT symbol, date_trunc('minute', polled_at) AS minute,
+       arg_min(price, (polled_at, poll_id, item_pos)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (polled_at, poll_id, item_pos)) AS close, count(*) AS ticks
+FROM timed
+GROUP BY 1, 2
+"""
+
+CURRENT_PRICES_SQL = f"""
+WITH ticks AS ({PRICE_TICKS_SQL}),
+timed AS (SELECT t.*, p.polled_at FROM ticks t JOIN ticker_polls p USING (poll_id))
+SELECT symbol, price, polled_at, poll_id
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY polled_at DESC, poll_id DESC, item_pos DESC) AS rn FROM timed)
+WHERE rn = 1
+"""
+
+POLL_COVERAGE_SQL = f"""
+WITH usable AS ({VALID_PREFIX_SQL})
+SELECT p.run_id, count(*) AS polls, count(u.poll_id) AS ok_polls, CAST(COALESCE(sum(u.kept), 0) AS BIGINT) AS ticks,
+       min(p.polled_at) AS first_polled_at, max(p.polled_at) AS last_polled_at
+FROM ticker_polls p LEFT JOIN usable u USING (poll_id)
+GROUP BY p.run_id
+"""

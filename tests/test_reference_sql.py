@@ -8,13 +8,18 @@ from __future__ import annotations
 
 import pytest
 
-from feedflow.plans import activity, news, players, profiles, requests
+from feedflow.plans import activity, news, players, prices, profiles, requests
 from helpers import assert_same_rows, run_sql, spark_rows
 
 CASES = {
     "news_item_latest": (news.news_item_latest, news.LATEST_NEWS_ITEMS_SQL),
     "news_daily_counts": (news.news_daily_counts, news.DAILY_NEWS_ITEM_COUNTS_SQL),
     "player_count_hourly": (players.player_count_hourly, players.HOURLY_PLAYER_COUNTS_SQL),
+    "price_ticks": (prices.price_ticks, prices.PRICE_TICKS_SQL),
+    "valid_prefix": (prices.valid_prefix, prices.VALID_PREFIX_SQL),
+    "price_minute_bars": (prices.price_minute_bars, prices.MINUTE_BARS_SQL),
+    "price_latest_merge": (prices.price_latest_merge, prices.CURRENT_PRICES_SQL),
+    "ticker_poll_coverage": (prices.ticker_poll_coverage, prices.POLL_COVERAGE_SQL),
     "profile_current_merge": (profiles.profile_current_merge, profiles.CURRENT_PROFILES_SQL),
     "profile_history": (profiles.profile_history, profiles.DISPLAY_NAME_PERIODS_SQL),
     "id_space_gaps": (profiles.id_space_gaps, profiles.ID_SPACE_GAPS_SQL),
