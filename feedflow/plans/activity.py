@@ -722,3 +722,42 @@ SELECT "partition", "offset", "timestamp",
 FROM prior
 WHERE epoch_us(prev_max) - epoch_us("timestamp") > 600 * 1000000
 """
+
+RUN_CURSORS_SQL = """
+SELECT run_id, count(DISTINCT account_id) AS probes, min(account_id) - 1 AS next_cursor
+FROM game_probes
+GROUP BY run_id
+"""
+
+RANGE_SCAN_RUNS_SQL = """
+WITH start AS (SELECT max(account_id) AS s FROM game_probes),
+earliest AS (
+    SELECT account_id, status, CASE WHEN json_valid(body) THEN body END AS doc
+    FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY polled_at, request_id) AS rn FROM game_probes)
+    WHERE rn = 1
+),
+per_id AS (
+    SELECT account_id, (start.s - account_id) // 100 AS run,
+           CASE WHEN status = 200 AND json_type(doc, '$.response.games') = 'ARRAY'
+                THEN json_array_length(CASE WHEN json_type(doc, '$.response.games') = 'ARRAY' THEN doc END, '$.response.games')
+                ELSE 0 END AS games
+    FROM earliest, start
+)
+SELECT run, (SELECT s FROM start) - 100 * run AS high_id, (SELECT s FROM start) - 100 * run - 99 AS low_id,
+       CAST(sum(games) AS BIGINT) AS games
+FROM per_id
+GROUP BY run
+"""
+
+GAME_LOOKUP_SQL = """
+WITH recs AS (
+    SELECT "partition", "offset", CASE WHEN json_valid(t) THEN t END AS v
+    FROM (SELECT *, TRY(decode(value)) AS t FROM activity_topic)
+)
+SELECT r."partition", r."offset", g.appid,
+       CASE WHEN json_type(r.v, '$.account_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(r.v ->> '$.account_id' AS BIGINT) END AS account_id,
+       g.title, g.genre, g.tracked
+FROM recs r JOIN game_titles g
+  ON json_type(r.v, '$.appid') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(r.v ->> '$.appid' AS BIGINT) = g.appid
+WHERE json_type(r.v) = 'OBJECT'
+"""

@@ -413,3 +413,8 @@ FROM latest
 WHERE appid IS NOT NULL AND date IS NOT NULL
 GROUP BY 1, 2
 """
+
+USABLE_RESPONSES_SQL = """
+SELECT DISTINCT request_id, status, NOT COALESCE(status BETWEEN 400 AND 599, true) AS ok
+FROM news_responses
+"""

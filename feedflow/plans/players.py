@@ -235,3 +235,48 @@ FROM readings
 WHERE player_count IS NOT NULL
 GROUP BY 1, 2
 """
+
+COUNT_READINGS_SQL = """
+WITH r AS (
+    SELECT DISTINCT request_id, run_id, appid, run_started_at, status, CASE WHEN json_valid(body) THEN body END AS doc
+    FROM count_polls
+),
+typed AS (
+    SELECT request_id, run_id, appid, run_started_at, status,
+           COALESCE(status = 200 AND (doc IS NULL OR json_type(doc, '$.response') = 'NULL'), false) AS failed,
+           json_type(doc, '$.response.player_count') AS kind,
+           TRY_CAST(doc ->> '$.response.player_count' AS BIGINT) AS n
+    FROM r
+)
+SELECT request_id, run_id, appid, run_started_at, status, failed,
+       CASE WHEN failed THEN NULL
+            WHEN status IS NULL OR status <> 200 THEN 0
+            WHEN kind IS NULL THEN 0
+            WHEN kind = 'NULL' THEN NULL
+            WHEN kind IN ('BIGINT', 'UBIGINT') THEN n END AS player_count
+FROM typed
+"""
+
+PLAYER_COUNT_READINGS_SQL = f"""
+SELECT request_id, run_id, appid, status, failed, player_count FROM ({COUNT_READINGS_SQL})
+"""
+
+TRACKED_GAME_REQUESTS_SQL = """
+SELECT DISTINCT c.request_id, c.appid, g.title AS game
+FROM count_polls c JOIN game_titles g ON g.appid = c.appid AND g.tracked
+"""
+
+TRACKED_PLAYER_COUNTS_SQL = f"""
+WITH tracked AS (
+    SELECT r.*, g.title AS game
+    FROM ({COUNT_READINGS_SQL}) r JOIN game_titles g ON g.appid = r.appid AND g.tracked
+),
+failed_runs AS (SELECT DISTINCT run_id FROM tracked WHERE failed)
+SELECT run_id, request_id, appid, game, status, player_count,
+       strftime(timezone('Asia/Seoul', run_started_at), '%Y-%m-%dT%H:%M:%S')
+       || CASE WHEN epoch_us(run_started_at) % 1000000 = 0 THEN ''
+               ELSE '.' || lpad(CAST(epoch_us(run_started_at) % 1000000 AS VARCHAR), 6, '0') END
+       || '+09:00' AS timestamp
+FROM tracked
+WHERE run_id NOT IN (SELECT run_id FROM failed_runs)
+"""

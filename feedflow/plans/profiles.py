@@ -427,3 +427,34 @@ FROM (
 )
 GROUP BY account_id
 """
+
+EARLIEST_PROBE_OUTCOMES_SQL = """
+SELECT account_id, status,
+       COALESCE(status = 200 AND json_type(doc, '$.response.players') = 'ARRAY'
+                AND json_array_length(CASE WHEN json_type(doc, '$.response.players') = 'ARRAY' THEN doc END,
+                                      '$.response.players') > 0, false) AS hit
+FROM (
+    SELECT *, CASE WHEN json_valid(body) THEN body END AS doc,
+           row_number() OVER (PARTITION BY account_id ORDER BY polled_at, request_id) AS rn
+    FROM profile_probes
+)
+WHERE rn = 1
+"""
+
+ID_RANGE_SCAN_SQL = f"""
+WITH ids AS (SELECT (SELECT max(account_id) FROM profile_probes) - i AS account_id FROM range(100) r(i))
+SELECT ids.account_id, o.status, COALESCE(o.hit, false) AS hit
+FROM ids LEFT JOIN ({EARLIEST_PROBE_OUTCOMES_SQL}) o USING (account_id)
+"""
+
+FIRST_HITS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY account_id DESC) AS INTEGER) AS rank, account_id
+FROM ({EARLIEST_PROBE_OUTCOMES_SQL})
+WHERE hit AND account_id <= (SELECT max(account_id) FROM profile_probes)
+ORDER BY account_id DESC
+LIMIT 10
+"""
+
+SUCCESSFUL_PROBES_SQL = """
+SELECT request_id, run_id, account_id, polled_at, body FROM profile_probes WHERE status = 200
+"""

@@ -29,6 +29,16 @@ CASES = {
     "game_popularity": (activity.game_popularity, activity.GAME_POPULARITY_SQL),
     "coplay_pairs": (activity.coplay_pairs, activity.COPLAY_PAIRS_SQL),
     "top_games_by_playtime": (activity.top_games_by_playtime, activity.TOP_GAMES_BY_PLAYTIME_SQL),
+    "player_count_source": (players.player_count_source, players.PLAYER_COUNT_READINGS_SQL),
+    "player_counts": (players.player_counts, players.TRACKED_PLAYER_COUNTS_SQL),
+    "dimension_lookup": (players.dimension_lookup, players.TRACKED_GAME_REQUESTS_SQL),
+    "id_range_scan": (profiles.id_range_scan, profiles.ID_RANGE_SCAN_SQL),
+    "first_n_hits": (profiles.first_n_hits, profiles.FIRST_HITS_SQL),
+    "skip_failed": (profiles.skip_failed, profiles.SUCCESSFUL_PROBES_SQL),
+    "next_cursor": (activity.next_cursor, activity.RUN_CURSORS_SQL),
+    "resumable_range_scan": (activity.resumable_range_scan, activity.RANGE_SCAN_RUNS_SQL),
+    "activity_game_lookup": (activity.activity_game_lookup, activity.GAME_LOOKUP_SQL),
+    "require_success": (news.require_success, news.USABLE_RESPONSES_SQL),
     "response_status_summary": (requests.response_status_summary, requests.RESPONSE_STATUS_SUMMARY_SQL),
 }
 
