@@ -280,3 +280,12 @@ SELECT run_id, request_id, appid, game, status, player_count,
 FROM tracked
 WHERE run_id NOT IN (SELECT run_id FROM failed_runs)
 """
+
+RUN_STAMPS_SQL = """
+SELECT DISTINCT run_id,
+       strftime(timezone('Asia/Seoul', run_started_at), '%Y-%m-%dT%H:%M:%S')
+       || CASE WHEN epoch_us(run_started_at) % 1000000 = 0 THEN ''
+               ELSE '.' || lpad(CAST(epoch_us(run_started_at) % 1000000 AS VARCHAR), 6, '0') END
+       || '+09:00' AS stamp
+FROM count_polls
+"""

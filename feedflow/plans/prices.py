@@ -280,3 +280,18 @@ SELECT p.run_id, count(*) AS polls, count(u.poll_id) AS ok_polls, CAST(COALESCE(
 FROM ticker_polls p LEFT JOIN usable u USING (poll_id)
 GROUP BY p.run_id
 """
+
+POLL_STAMPS_SQL = """
+SELECT poll_id,
+       strftime(polled_at, '%Y-%m-%dT%H:%M:%S')
+       || CASE WHEN epoch_us(polled_at) % 1000000 = 0 THEN ''
+               ELSE '.' || lpad(CAST(epoch_us(polled_at) % 1000000 AS VARCHAR), 6, '0') END AS stamp
+FROM ticker_polls
+WHERE status = 200
+"""
+
+TICKER_ITEM_ROWS_SQL = f"""
+SELECT poll_id, CAST(item_pos AS INTEGER) AS item_pos, polled_at,
+       CASE WHEN json_type(item, '$.symbol') = 'VARCHAR' THEN item ->> '$.symbol' END AS symbol, price_text
+FROM ({PRICE_ITEMS_SQL})
+"""

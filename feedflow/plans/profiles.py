@@ -458,3 +458,18 @@ LIMIT 10
 SUCCESSFUL_PROBES_SQL = """
 SELECT request_id, run_id, account_id, polled_at, body FROM profile_probes WHERE status = 200
 """
+
+DISCOVERY_PAGES_SQL = f"""
+WITH hits AS (
+    SELECT account_id, row_number() OVER (ORDER BY account_id DESC) AS rank
+    FROM ({EARLIEST_PROBE_OUTCOMES_SQL})
+    WHERE hit
+),
+total AS (SELECT count(*) AS n FROM hits),
+pages AS (
+    SELECT t.r AS page FROM total, generate_series(0, total.n) AS t(r)
+    WHERE (t.r = 0 AND total.n >= 1) OR 9 * t.r + 2 <= total.n
+)
+SELECT CAST(p.page AS BIGINT) AS page, CAST(h.rank AS BIGINT) AS rank, h.account_id
+FROM pages p JOIN hits h ON h.rank BETWEEN 9 * p.page + 1 AND 9 * p.page + 10
+"""

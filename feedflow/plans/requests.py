@@ -211,3 +211,12 @@ FROM (
 )
 GROUP BY 1, 2, 3
 """
+
+RESPONSE_LOG_SQL = """
+SELECT 'count_polls' AS feed, request_id, run_id, appid, CAST(NULL AS BIGINT) AS account_id, run_started_at,
+       polled_at, status, body, error FROM count_polls
+UNION ALL
+SELECT 'profile_probes', request_id, run_id, NULL, account_id, NULL, polled_at, status, body, error FROM profile_probes
+UNION ALL
+SELECT 'game_probes', request_id, run_id, NULL, account_id, NULL, polled_at, status, body, error FROM game_probes
+"""

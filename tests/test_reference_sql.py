@@ -39,6 +39,11 @@ CASES = {
     "resumable_range_scan": (activity.resumable_range_scan, activity.RANGE_SCAN_RUNS_SQL),
     "activity_game_lookup": (activity.activity_game_lookup, activity.GAME_LOOKUP_SQL),
     "require_success": (news.require_success, news.USABLE_RESPONSES_SQL),
+    "stamp_utc": (prices.stamp_utc_polls, prices.POLL_STAMPS_SQL),
+    "ticker_items": (prices.ticker_items, prices.TICKER_ITEM_ROWS_SQL),
+    "stamp_zoned": (players.stamp_zoned_runs, players.RUN_STAMPS_SQL),
+    "response_log_union": (requests.response_log_union, requests.RESPONSE_LOG_SQL),
+    "quota_pages": (profiles.quota_pages, profiles.DISCOVERY_PAGES_SQL),
     "response_status_summary": (requests.response_status_summary, requests.RESPONSE_STATUS_SUMMARY_SQL),
 }
 
