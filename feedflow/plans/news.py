@@ -197,8 +197,12 @@ def news_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
 # Response side: fetched news bodies to messages and item tables.
 # --------------------------------------------------------------------------
 
-def _responses(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_requests(read_table(spark, root, "news_responses"))
+def _responses(spark: SparkSession, root: str, status: int | None = None) -> DataFrame:
+    """News responses, one per request id; with ``status`` only those, filtered at the scan."""
+    df = read_table(spark, root, "news_responses")
+    if status is not None:
+        df = df.filter(F.col("status") == status)
+    return distinct_requests(df)
 
 
 def news_source(spark: SparkSession, root: str) -> DataFrame:
@@ -261,7 +265,7 @@ def publish_news(spark: SparkSession, root: str, sink: TopicSink) -> DataFrame:
 
 def project_required(spark: SparkSession, root: str) -> DataFrame:
     """Items cut to the six required fields, naming the required keys each lacks."""
-    df = _responses(spark, root).filter(F.col("status") == 200)
+    df = _responses(spark, root, status=200)
     df = N.response_items(df).filter(F.col("items").isNotNull())
     items = N.explode_items(df.select("request_id", "items"), "items", pos="item_pos")
     return items.select("request_id", F.col("item_pos").cast("int"), *N.required_fields(F.col("item")),
@@ -298,7 +302,7 @@ def land_once(spark: SparkSession, df: DataFrame, target: str, key: str) -> None
 
 def _item_sightings(spark: SparkSession, root: str) -> DataFrame:
     """(gid, item fields, response polled_at, request_id, item_pos) for every item of a readable response."""
-    df = _responses(spark, root).filter(F.col("status") == 200)
+    df = _responses(spark, root, status=200)
     df = N.response_items(df).filter(F.col("items").isNotNull())
     items = N.explode_items(df.select("request_id", "polled_at", "items"), "items", pos="item_pos")
     it = F.col("item")

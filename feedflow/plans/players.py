@@ -49,8 +49,10 @@ def with_counts(polls: DataFrame) -> DataFrame:
 
 def readings(polls: DataFrame) -> DataFrame:
     """Readable counts: distinct requests with status 200 and an integer ``response.player_count``."""
-    df = with_counts(distinct_requests(polls))
-    return df.filter((F.col("status") == 200) & F.col("_reading").isNotNull()).withColumn("reading", F.col("_reading"))
+    # Copies of a request are identical rows, so the status filter can run
+    # before the dedup and reach the Parquet scan.
+    df = with_counts(distinct_requests(polls.filter(F.col("status") == 200)))
+    return df.filter(F.col("_reading").isNotNull()).withColumn("reading", F.col("_reading"))
 
 
 def _polls(spark: SparkSession, root: str) -> DataFrame:

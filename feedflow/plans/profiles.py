@@ -50,8 +50,12 @@ def with_profile(probes: DataFrame) -> DataFrame:
 
 
 def hit_rows(probes: DataFrame) -> DataFrame:
-    """Probe rows that returned a profile, with the first profile as a variant."""
-    return with_profile(probes).filter(F.col("hit"))
+    """Probe rows that returned a profile, with the first profile as a variant.
+
+    The plain status test comes first so it reaches the Parquet scan; the
+    full hit test needs the parsed body.
+    """
+    return with_profile(probes.filter(F.col("status") == 200)).filter(F.col("hit"))
 
 
 def skip_failed(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +65,7 @@ def skip_failed(spark: SparkSession, root: str) -> DataFrame:
 
 def explode_players(spark: SparkSession, root: str) -> DataFrame:
     """One row per element of each readable response's players array, element as JSON text."""
-    df = distinct_requests(_probes(spark, root)).filter(F.col("status") == 200)
+    df = distinct_requests(_probes(spark, root).filter(F.col("status") == 200))
     df = df.select("request_id", J.parse(F.col("body")).alias("v")).filter(F.col("v").isNotNull())
     df = df.select("request_id", players_of(F.col("v")).alias("players"))
     out = df.select("request_id", F.posexplode_outer("players").alias("pos", "player")).filter(F.col("pos").isNotNull())
@@ -70,7 +74,7 @@ def explode_players(spark: SparkSession, root: str) -> DataFrame:
 
 def format_profile_times(spark: SparkSession, root: str, zone: str = "UTC") -> DataFrame:
     """Creation and last-logoff times of each response's first profile as ``yyyy/MM-dd HH:mm:ss`` in ``zone``."""
-    df = distinct_requests(_probes(spark, root)).filter(F.col("status") == 200)
+    df = distinct_requests(_probes(spark, root).filter(F.col("status") == 200))
     df = df.select("request_id", players_of(J.parse(F.col("body"))).alias("players"))
     df = df.filter(F.size("players") > 0).select("request_id", F.get("players", 0).alias("p"))
     p = F.col("p")
