@@ -761,3 +761,35 @@ FROM recs r JOIN game_titles g
   ON json_type(r.v, '$.appid') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(r.v ->> '$.appid' AS BIGINT) = g.appid
 WHERE json_type(r.v) = 'OBJECT'
 """
+
+GAME_LIST_SIZES_SQL = """
+SELECT DISTINCT request_id,
+       doc IS NULL OR json_type(doc, '$.response') = 'NULL' AS failed,
+       CAST(CASE WHEN doc IS NULL OR json_type(doc, '$.response') = 'NULL' THEN NULL
+                 WHEN json_type(doc, '$.response.games') IS NULL THEN 0
+                 WHEN json_type(doc, '$.response.games') = 'ARRAY'
+                 THEN json_array_length(CASE WHEN json_type(doc, '$.response.games') = 'ARRAY' THEN doc END, '$.response.games')
+            END AS INTEGER) AS games
+FROM (SELECT request_id, CASE WHEN json_valid(body) THEN body END AS doc FROM game_probes WHERE status = 200)
+"""
+
+RECENT_GAME_ROWS_SQL = """
+WITH ok AS (
+    SELECT DISTINCT request_id, run_id, account_id, CASE WHEN json_valid(body) THEN body END AS doc
+    FROM game_probes WHERE status = 200
+),
+failed_runs AS (SELECT DISTINCT run_id FROM ok WHERE doc IS NULL OR json_type(doc, '$.response') = 'NULL'),
+games AS (
+    SELECT request_id, run_id, account_id, json_extract(doc, '$.response.games[*]') AS gs
+    FROM ok
+    WHERE run_id NOT IN (SELECT run_id FROM failed_runs) AND json_type(doc, '$.response.games') = 'ARRAY'
+),
+entries AS (SELECT request_id, run_id, account_id, unnest(gs) AS g, generate_subscripts(gs, 1) - 1 AS pos FROM games)
+SELECT request_id, run_id, account_id, CAST(pos AS INTEGER) AS game_pos,
+       CASE WHEN json_type(g, '$.appid') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(g ->> '$.appid' AS BIGINT) END AS appid,
+       CASE WHEN json_type(g, '$.name') = 'VARCHAR' THEN g ->> '$.name' END AS name,
+       CASE WHEN json_type(g, '$.playtime_2weeks') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(g ->> '$.playtime_2weeks' AS BIGINT) END AS playtime_2weeks,
+       CASE WHEN json_type(g, '$.playtime_forever') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(g ->> '$.playtime_forever' AS BIGINT) END AS playtime_forever,
+       CASE WHEN json_type(g, '$.appid') IN ('BIGINT', 'UBIGINT') THEN CAST(TRY_CAST(g ->> '$.appid' AS BIGINT) AS VARCHAR) END AS key
+FROM entries
+"""

@@ -422,3 +422,44 @@ USABLE_RESPONSES_SQL = """
 SELECT DISTINCT request_id, status, NOT COALESCE(status BETWEEN 400 AND 599, true) AS ok
 FROM news_responses
 """
+
+NEWS_ITEM_FIELDS_SQL = """
+SELECT request_id, appid, CAST(item_pos AS INTEGER) AS item_pos, item,
+       CASE WHEN json_type(item, '$.gid') = 'VARCHAR' THEN item ->> '$.gid'
+            WHEN json_type(item, '$.gid') <> 'NULL' THEN CAST(json_extract(item, '$.gid') AS VARCHAR) END AS gid,
+       CASE WHEN json_type(item, '$.title') = 'VARCHAR' THEN item ->> '$.title'
+            WHEN json_type(item, '$.title') <> 'NULL' THEN CAST(json_extract(item, '$.title') AS VARCHAR) END AS title,
+       CASE WHEN json_type(item, '$.url') = 'VARCHAR' THEN item ->> '$.url'
+            WHEN json_type(item, '$.url') <> 'NULL' THEN CAST(json_extract(item, '$.url') AS VARCHAR) END AS url,
+       CASE WHEN json_type(item, '$.contents') = 'VARCHAR' THEN item ->> '$.contents'
+            WHEN json_type(item, '$.contents') <> 'NULL' THEN CAST(json_extract(item, '$.contents') AS VARCHAR) END AS contents,
+       CASE WHEN json_type(item, '$.feedlabel') = 'VARCHAR' THEN item ->> '$.feedlabel'
+            WHEN json_type(item, '$.feedlabel') <> 'NULL' THEN CAST(json_extract(item, '$.feedlabel') AS VARCHAR) END AS feedlabel,
+       CASE WHEN json_type(item, '$.date') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(item ->> '$.date' AS BIGINT) END AS date,
+       list_filter([CASE WHEN json_type(item, '$.contents') IS NULL THEN 'contents' END,
+                    CASE WHEN json_type(item, '$.date') IS NULL THEN 'date' END,
+                    CASE WHEN json_type(item, '$.feedlabel') IS NULL THEN 'feedlabel' END,
+                    CASE WHEN json_type(item, '$.gid') IS NULL THEN 'gid' END,
+                    CASE WHEN json_type(item, '$.title') IS NULL THEN 'title' END,
+                    CASE WHEN json_type(item, '$.url') IS NULL THEN 'url' END], lambda x: x IS NOT NULL) AS missing
+FROM (
+    SELECT request_id, appid, unnest(items) AS item, generate_subscripts(items, 1) - 1 AS item_pos
+    FROM (
+        SELECT request_id, appid, status, json_extract(doc, '$.appnews.newsitems[*]') AS items
+        FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM news_responses)
+        WHERE json_type(doc, '$.appnews.newsitems') = 'ARRAY' AND {status_rule}
+    )
+)
+"""
+
+NEWS_MESSAGES_SQL = f"""
+WITH items AS ({NEWS_ITEM_FIELDS_SQL.format(status_rule="status IS NOT NULL AND NOT (status BETWEEN 400 AND 599)")})
+SELECT request_id, appid, item_pos, gid, title, url, contents, feedlabel, date
+FROM items
+WHERE request_id NOT IN (SELECT request_id FROM items WHERE len(missing) > 0)
+"""
+
+REQUIRED_FIELDS_SQL = f"""
+SELECT DISTINCT request_id, item_pos, gid, title, url, contents, feedlabel, date, missing
+FROM ({NEWS_ITEM_FIELDS_SQL.format(status_rule="status = 200")})
+"""

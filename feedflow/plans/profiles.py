@@ -477,3 +477,10 @@ pages AS (
 SELECT CAST(p.page AS BIGINT) AS page, CAST(h.rank AS BIGINT) AS rank, h.account_id
 FROM pages p JOIN hits h ON h.rank BETWEEN 9 * p.page + 1 AND 9 * p.page + 10
 """
+
+CRAWL_PAGES_SQL = f"""
+SELECT page, count(*) AS hits, count(*) FILTER (WHERE page = 0 OR rank >= 9 * page + 2) AS new_hits,
+       arg_max(account_id, rank) AS cursor
+FROM ({DISCOVERY_PAGES_SQL})
+GROUP BY page
+"""

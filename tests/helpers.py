@@ -48,6 +48,8 @@ def spark_rows(df: DataFrame) -> list[tuple]:
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
         v = v if v.tzinfo else v.replace(tzinfo=dt.timezone.utc)
         d = v - EPOCH

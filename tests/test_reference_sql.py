@@ -44,6 +44,11 @@ CASES = {
     "stamp_zoned": (players.stamp_zoned_runs, players.RUN_STAMPS_SQL),
     "response_log_union": (requests.response_log_union, requests.RESPONSE_LOG_SQL),
     "quota_pages": (profiles.quota_pages, profiles.DISCOVERY_PAGES_SQL),
+    "news_ingest": (news.news_ingest, news.NEWS_MESSAGES_SQL),
+    "project_required": (news.project_required, news.REQUIRED_FIELDS_SQL),
+    "json_path_default": (activity.json_path_default, activity.GAME_LIST_SIZES_SQL),
+    "recent_games": (activity.recent_games, activity.RECENT_GAME_ROWS_SQL),
+    "resumable_quota_scan": (profiles.resumable_quota_scan, profiles.CRAWL_PAGES_SQL),
     "response_status_summary": (requests.response_status_summary, requests.RESPONSE_STATUS_SUMMARY_SQL),
 }
 
