@@ -482,8 +482,12 @@ def latest_lists(probes: DataFrame) -> DataFrame:
     account per task.
     """
     df = probes.filter(F.col("status") == 200).withColumn("games", games_of(J.parse(F.col("body"))))
-    df = df.filter(F.col("games").isNotNull()).select("account_id", "polled_at", "request_id", F.to_json("games").alias("games"))
-    latest = latest_per_key(df, ["account_id"], ["polled_at", "request_id"], ["games"])
+    # Usability leads the ordering instead of filtering first: a filter on the
+    # parsed list would be pushed below the parse and parse every body twice.
+    df = df.select("account_id", "polled_at", "request_id", F.col("games").isNotNull().alias("usable"),
+                   F.to_json("games").alias("games"))
+    latest = latest_per_key(df, ["account_id"], ["usable", "polled_at", "request_id"], ["games"])
+    latest = latest.filter(F.col("games").isNotNull())
     return latest.select("account_id", F.try_variant_get(F.parse_json(F.col("games")), "$", "array<variant>").alias("games"))
 
 

@@ -266,8 +266,7 @@ def publish_news(spark: SparkSession, root: str, sink: TopicSink) -> DataFrame:
 def project_required(spark: SparkSession, root: str) -> DataFrame:
     """Items cut to the six required fields, naming the required keys each lacks."""
     df = _responses(spark, root, status=200)
-    df = N.response_items(df).filter(F.col("items").isNotNull())
-    items = N.explode_items(df.select("request_id", "items"), "items", pos="item_pos")
+    items = N.explode_items(N.response_items(df).select("request_id", "items"), "items", pos="item_pos")
     return items.select("request_id", F.col("item_pos").cast("int"), *N.required_fields(F.col("item")),
                         N.missing_required(F.col("item")).alias("missing"))
 
@@ -303,8 +302,9 @@ def land_once(spark: SparkSession, df: DataFrame, target: str, key: str) -> None
 def _item_sightings(spark: SparkSession, root: str) -> DataFrame:
     """(gid, item fields, response polled_at, request_id, item_pos) for every item of a readable response."""
     df = _responses(spark, root, status=200)
-    df = N.response_items(df).filter(F.col("items").isNotNull())
-    items = N.explode_items(df.select("request_id", "polled_at", "items"), "items", pos="item_pos")
+    # Exploding drops responses without an items array; a filter on the parsed
+    # array would be pushed below the parse and parse every body twice.
+    items = N.explode_items(N.response_items(df).select("request_id", "polled_at", "items"), "items", pos="item_pos")
     it = F.col("item")
     return items.select(
         J.as_str(J.get(it, "$.gid")).alias("gid"),

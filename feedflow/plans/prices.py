@@ -30,15 +30,19 @@ def price_text(item: Column) -> Column:
     return J.scalar_text(J.get(item, "$.price"))
 
 
-def polls_with_items(polls: DataFrame) -> DataFrame:
+def polls_with_items(polls: DataFrame, usable_only: bool = True) -> DataFrame:
     """Usable polls (status 200, body a JSON array) with ``items`` and the valid prefix.
 
     Adds ``items`` (array<variant>), ``n_items``, ``first_bad_pos`` (0-based
     position of the first item whose price is not a decimal, null when all are
-    valid) and ``kept`` (items before it).
+    valid) and ``kept`` (items before it).  With ``usable_only=False`` polls
+    whose body is not an array stay, with null columns: callers that explode
+    the items drop them anyway, and a filter on the parsed array would be
+    pushed below the parse and parse every body twice.
     """
     df = polls.filter(F.col("status") == 200).withColumn("items", J.as_array(J.parse(F.col("body"))))
-    df = df.filter(F.col("items").isNotNull())
+    if usable_only:
+        df = df.filter(F.col("items").isNotNull())
     bad = F.transform("items", lambda it: ~is_decimal_text(price_text(it)))
     first = F.array_position(bad, True)
     return (df.withColumn("n_items", F.size("items").cast("int"))
@@ -48,7 +52,7 @@ def polls_with_items(polls: DataFrame) -> DataFrame:
 
 def item_rows(polls: DataFrame, prefix_only: bool) -> DataFrame:
     """One row per item (or per kept item) with ``item_pos`` and the item variant."""
-    df = polls_with_items(polls)
+    df = polls_with_items(polls, usable_only=False)
     if prefix_only:
         df = df.withColumn("items", F.slice("items", F.lit(1), F.col("kept")))
     cols = [c for c in df.columns if c not in ("items", "body", "error")]
