@@ -126,3 +126,25 @@ def test_keyed_topic_partitions_follow_keys(spark, sf001):
         key = bytes(r["key"]).decode("utf-8")
         assert int(key) == json.loads(r["value"])["appid"]
         assert part_of.setdefault(key, r["partition"]) == r["partition"]
+
+
+def test_hourly_counts_stream(spark, root):
+    records, accounts = defaultdict(int), defaultdict(set)
+    for r in _rows(root, "activity_topic"):
+        if r["topic"] != activity.ACTIVITY_TOPIC:
+            continue
+        key = _text(r["key"])
+        appid = int(key) if key and key.isascii() and key.isdigit() else None
+        t = r["timestamp"].astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0)
+        records[(appid, t)] += 1
+        try:
+            v = json.loads(_text(r["value"])) if r["value"] is not None else None
+        except ValueError:
+            v = None
+        acc = v.get("account_id") if isinstance(v, dict) else None
+        if _is_int(acc):
+            accounts[(appid, t)].add(acc)
+    want = {k: (n, len(accounts[k])) for k, n in records.items()}
+    got = {(r["appid"], r["hour"].replace(tzinfo=dt.timezone.utc) if r["hour"].tzinfo is None else r["hour"]):
+           (r["records"], r["accounts"]) for r in activity.activity_counts_stream(spark, root).collect()}
+    assert got == want
