@@ -111,3 +111,25 @@ def test_index_sink_documents_equal_index_rows(spark, sf001):
     got = Counter(_canon(_strip_nulls(json.loads(r["doc"]))) for r in docs)
     want = Counter(_canon(_strip_nulls(r.asDict())) for r in rows)
     assert got == want
+
+
+def test_delivery_report_accounts_for_every_run(spark, sf001):
+    published = Counter(r["run_id"] for r in activity.recent_games(spark, sf001).collect())
+    runs = {r["run_id"] for r in _rows(sf001, "game_probes")}
+    report = {r["run_id"]: r for r in activity.delivery_report(spark, sf001).collect()}
+    assert set(report) == runs
+    for run, r in report.items():
+        assert r["messages"] == published.get(run, 0) == r["delivered"] + r["failed"]
+        if r["error"] is not None:
+            assert r["messages"] == 0
+
+
+def test_polling_lands_one_snapshot_per_tick(spark, tmp_path):
+    from feedflow.plans import requests
+
+    # Nothing listens on this port: each poll records a connection error, quickly.
+    reqs = spark.createDataFrame([(i, f"http://127.0.0.1:9/{i}") for i in range(3)], "request_id bigint, url string")
+    snaps = requests.poll_periodically(spark, reqs, str(tmp_path / "poll"), every="1 second", ticks=2,
+                                       timeout=0.5, retries=1, backoff=0.0).collect()
+    assert sorted((r["tick"], r["request_id"]) for r in snaps) == [(t, i) for t in range(2) for i in range(3)]
+    assert all(r["status"] is None and r["error"] and r["attempts"] == 2 for r in snaps)
