@@ -80,3 +80,18 @@ def test_index_documents_render_dates(spark, root):
         return (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=d)).strftime("%Y/%m-%d %H:%M:%S")
     got = sorted((tuple(r) for r in news.news_index_stream(spark, root).collect()), key=repr)
     assert got == _items(root, render)
+
+
+def test_flat_messages_indexed(spark, root):
+    def render(d):
+        return None if d is None else (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=d)).strftime("%Y/%m-%d %H:%M:%S")
+    want = []
+    for _, v in _envelopes(root):
+        if v is None or "gid" not in v or "newsitems" in v:
+            continue
+        s = {f: v.get(f) if isinstance(v.get(f), str) else None for f in ("gid", "title", "url", "contents", "feedlabel")}
+        date = v.get("date") if _is_int(v.get("date")) else None
+        want.append((None, s["gid"], s["title"], s["url"], None, None, s["contents"], s["feedlabel"], render(date),
+                     None, None, None))
+    got = sorted((tuple(r) for r in news.news_item_mode_index(spark, root).collect()), key=repr)
+    assert got == sorted(want, key=repr)
