@@ -591,13 +591,27 @@ def fit_recommender(feedback: DataFrame, rank: int = 16, reg: float = 0.05, alph
 def recommend_unplayed(model, data: DataFrame, n: int) -> DataFrame:
     """Top ``n`` unplayed games per account, exactly.
 
-    The model ranks the ``n + p`` best items per user, where ``p`` is the
-    most games any account has played; at least ``n`` of them are unplayed,
-    so removing played ones (an anti-join on the pair) and keeping the best
-    ``n`` gives the exact unplayed top ``n``.
+    An account that has played ``p`` games needs its ``n + p`` best items:
+    at least ``n`` of them are unplayed, so removing played ones (an anti-join
+    on the pair) and keeping the best ``n`` gives the exact unplayed top ``n``.
+    Asking every account for ``n`` plus the largest ``p`` would let one
+    collector of thousands of games multiply the output for everybody, so
+    accounts are put in tiers by the power of two at or above their ``p`` and
+    each tier asks for ``n + 2**tier``: at most twice the items any account
+    needs.  There are at most ~64 tiers, so the loop runs a bounded number of
+    distributed jobs.
     """
-    p = data.groupBy("user").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(n + p)
+    played = data.groupBy("user").agg(F.count(F.lit(1)).alias("played"))
+    tiered = played.select("user", F.ceil(F.log2(F.greatest("played", F.lit(1)))).cast("int").alias("tier"))
+    tiered = tiered.persist()
+    tiers = sorted(r["tier"] for r in tiered.select("tier").distinct().collect())
+    parts = [model.recommendForUserSubset(tiered.filter(F.col("tier") == t).select("user"), n + 2 ** t)
+             for t in tiers]
+    if not parts:
+        parts = [model.recommendForUserSubset(tiered.select("user"), n)]
+    recs = parts[0]
+    for part in parts[1:]:
+        recs = recs.unionByName(part)
     flat = recs.select("user", F.posexplode("recommendations").alias("pos", "r")).select(
         "user", "pos", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
     unplayed = flat.join(data.select("user", "item"), ["user", "item"], "left_anti")
