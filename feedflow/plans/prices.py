@@ -299,3 +299,9 @@ SELECT poll_id, CAST(item_pos AS INTEGER) AS item_pos, polled_at,
        CASE WHEN json_type(item, '$.symbol') = 'VARCHAR' THEN item ->> '$.symbol' END AS symbol, price_text
 FROM ({PRICE_ITEMS_SQL})
 """
+
+PARSED_PRICES_SQL = f"""
+SELECT poll_id, CAST(item_pos AS INTEGER) AS item_pos,
+       CASE WHEN ok THEN CAST(regexp_extract(price_text, '^\\s*(\\S+)\\s*$', 1) AS DOUBLE) END AS price
+FROM ({PRICE_ITEMS_SQL})
+"""

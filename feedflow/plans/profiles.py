@@ -484,3 +484,48 @@ SELECT page, count(*) AS hits, count(*) FILTER (WHERE page = 0 OR rank >= 9 * pa
 FROM ({DISCOVERY_PAGES_SQL})
 GROUP BY page
 """
+
+# One copy of each status-200 response, body kept only when it is valid JSON.
+DISTINCT_OK_RESPONSES_SQL = """
+SELECT request_id, account_id, polled_at, CASE WHEN json_valid(body) THEN body END AS doc
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY polled_at) AS copy
+      FROM profile_probes WHERE status = 200)
+WHERE copy = 1
+"""
+
+PLAYER_ELEMENTS_SQL = f"""
+WITH arrays AS (
+    SELECT request_id, json_extract(doc, '$.response.players[*]') AS players
+    FROM ({DISTINCT_OK_RESPONSES_SQL})
+    WHERE json_type(doc, '$.response.players') = 'ARRAY'
+)
+SELECT request_id, CAST(generate_subscripts(players, 1) - 1 AS INTEGER) AS pos, CAST(unnest(players) AS VARCHAR) AS player
+FROM arrays
+"""
+
+PROFILE_TIMES_SQL = f"""
+WITH firsts AS (
+    SELECT request_id, json_extract(doc, '$.response.players[0]') AS p
+    FROM ({DISTINCT_OK_RESPONSES_SQL})
+    WHERE json_type(doc, '$.response.players') = 'ARRAY'
+      AND json_array_length(CASE WHEN json_type(doc, '$.response.players') = 'ARRAY' THEN doc END, '$.response.players') > 0
+)
+SELECT request_id,
+       CASE WHEN json_type(p, '$.timecreated') IN ('BIGINT', 'UBIGINT')
+            THEN strftime(make_timestamp(CAST(p ->> '$.timecreated' AS BIGINT) * 1000000), '%Y/%m-%d %H:%M:%S') END AS created,
+       CASE WHEN json_type(p, '$.lastlogoff') IN ('BIGINT', 'UBIGINT')
+            THEN strftime(make_timestamp(CAST(p ->> '$.lastlogoff' AS BIGINT) * 1000000), '%Y/%m-%d %H:%M:%S') END AS lastlogoff
+FROM firsts
+"""
+
+FIRST_PROFILES_SQL = """
+SELECT account_id, request_id, polled_at, CAST(p AS VARCHAR) AS profile
+FROM (
+    SELECT account_id, request_id, polled_at, json_extract(doc, '$.response.players[0]') AS p,
+           row_number() OVER (PARTITION BY account_id ORDER BY polled_at, request_id) AS rn
+    FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM profile_probes)
+    WHERE status = 200 AND json_type(doc, '$.response.players') = 'ARRAY'
+      AND json_array_length(CASE WHEN json_type(doc, '$.response.players') = 'ARRAY' THEN doc END, '$.response.players') > 0
+)
+WHERE rn = 1
+"""

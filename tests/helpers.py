@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 from collections import Counter
@@ -70,3 +71,13 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert not missing and not extra, (
         f"{len(actual)} rows vs {len(expected)} expected; "
         f"missing {list(missing.elements())[:5]}; unexpected {list(extra.elements())[:5]}")
+
+
+def parsed_json_column(rows: list[tuple], pos: int) -> list[tuple]:
+    """Rows with the JSON text at ``pos`` re-rendered canonically (sorted keys); JSON null as None."""
+    def canon(v):
+        if v is None:
+            return None
+        parsed = json.loads(v)
+        return None if parsed is None else json.dumps(parsed, sort_keys=True)
+    return [r[:pos] + (canon(r[pos]),) + r[pos + 1:] for r in rows]

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from feedflow.plans import activity, news, players, prices, profiles, requests
-from helpers import assert_same_rows, run_sql, spark_rows
+from helpers import assert_same_rows, parsed_json_column, run_sql, spark_rows
 
 CASES = {
     "news_item_latest": (news.news_item_latest, news.LATEST_NEWS_ITEMS_SQL),
@@ -50,6 +50,14 @@ CASES = {
     "recent_games": (activity.recent_games, activity.RECENT_GAME_ROWS_SQL),
     "resumable_quota_scan": (profiles.resumable_quota_scan, profiles.CRAWL_PAGES_SQL),
     "response_status_summary": (requests.response_status_summary, requests.RESPONSE_STATUS_SUMMARY_SQL),
+    "parse_price": (prices.parse_price_items, prices.PARSED_PRICES_SQL),
+    "format_epoch": (profiles.format_profile_times, profiles.PROFILE_TIMES_SQL),
+}
+
+# Queries with a JSON text column, compared as parsed JSON: (job, sql, column position).
+JSON_CASES = {
+    "explode_items": (profiles.explode_players, profiles.PLAYER_ELEMENTS_SQL, 2),
+    "first_per_key": (profiles.first_per_key, profiles.FIRST_PROFILES_SQL, 3),
 }
 
 
@@ -63,3 +71,15 @@ def test_matches_reference_sql_at_scale(spark, sf001, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert_same_rows(spark_rows(job(spark, odd)), run_sql(sql, odd))
+
+
+@pytest.mark.parametrize("name", sorted(JSON_CASES))
+def test_json_columns_match_reference_sql_at_scale(spark, sf001, name):
+    job, sql, pos = JSON_CASES[name]
+    assert_same_rows(parsed_json_column(spark_rows(job(spark, sf001)), pos), parsed_json_column(run_sql(sql, sf001), pos))
+
+
+@pytest.mark.parametrize("name", sorted(JSON_CASES))
+def test_json_columns_match_reference_sql_on_odd_rows(spark, odd, name):
+    job, sql, pos = JSON_CASES[name]
+    assert_same_rows(parsed_json_column(spark_rows(job(spark, odd)), pos), parsed_json_column(run_sql(sql, odd), pos))
