@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of consecutive ranges: ``starts[0], starts[0] + 1, ...``, range after range."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cuts a batch between rows so that each piece holds about ``SLICE_BYTES`` of
     ``column``; a longer single text makes a piece of its own."""
@@ -51,7 +57,8 @@ def scan_texts(docs: DataFrame, scan: Callable[[list[bytes | None]], list], fiel
             for piece in slices(batch, text):
                 made = scan(piece[text].cast(pa.binary()).to_pylist())
                 columns = [piece[f.name] for f in kept]
-                columns += [pa.array(m, f.type) for m, f in zip(made, arrow, strict=True)]
+                columns += [m.cast(f.type) if isinstance(m, pa.Array) else pa.array(m, f.type)
+                            for m, f in zip(made, arrow, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return docs.mapInArrow(run, schema)
