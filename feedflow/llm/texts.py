@@ -37,25 +37,26 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start)
 
 
-def scan_texts(docs: DataFrame, scan: Callable[[list[bytes | None]], list], fields: str,
-               text: str = "text", keep_text: bool = False) -> DataFrame:
+def scan_texts(docs: DataFrame, scan: Callable[..., list], fields: str,
+               text: str = "text", keep_text: bool = False, beside: tuple[str, ...] = ()) -> DataFrame:
     """Adds the columns that ``scan`` makes from whole texts.
 
     ``scan`` takes the UTF-8 bytes of some texts (None where null) and returns
     one sequence per column named in ``fields``, a DDL string. Other columns
     pass through; one with the name of a new column is replaced by it. The text
-    itself is returned only with ``keep_text``.
+    itself is returned only with ``keep_text``. Columns named in ``beside`` are
+    handed to ``scan`` as further lists and not returned.
     """
     added = T.StructType.fromDDL(fields)
     docs = docs.drop(*[c for c in added.names if c != text])
-    kept = [f for f in docs.schema.fields if keep_text or f.name != text]
+    kept = [f for f in docs.schema.fields if (keep_text or f.name != text) and f.name not in beside]
     schema = T.StructType(kept + added.fields)
     arrow = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, text):
-                made = scan(piece[text].cast(pa.binary()).to_pylist())
+                made = scan(piece[text].cast(pa.binary()).to_pylist(), *(piece[b].to_pylist() for b in beside))
                 columns = [piece[f.name] for f in kept]
                 columns += [m.cast(f.type) if isinstance(m, pa.Array) else pa.array(m, f.type)
                             for m, f in zip(made, arrow, strict=True)]
