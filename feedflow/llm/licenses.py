@@ -108,8 +108,8 @@ def recognise_licenses(docs: DataFrame) -> DataFrame:
     none = F.array().cast("array<string>")
     marked = F.col("text").rlike(MARKERS)
     docs = docs.withColumns({
-        "by_sentence": F.when(marked, sentence_ids(F.col("text"), r"[.:;]\s+|\n\s*\n")).otherwise(none),
-        "by_line": F.when(marked, sentence_ids(F.col("text"), r"[.:;]\s+|\n")).otherwise(none)})
+        "by_sentence": F.when(marked, sentence_ids(F.col("text"), r"(?<!Identifier)[.:;]\s+|\n\s*\n")).otherwise(none),
+        "by_line": F.when(marked, sentence_ids(F.col("text"), r"(?<!Identifier)[.:;]\s+|\n")).otherwise(none)})
     named = [F.transform(F.filter(ids, lambda i: i.startswith("notice:")), lambda i: F.substr(i, F.lit(8)))
              for ids in ("by_sentence", "by_line")]
     ruled = F.array(*[F.when(matches(F.col("by_sentence"), rule) | matches(F.col("by_line"), rule), name)
