@@ -18,5 +18,6 @@ def utc_day(ts: Column) -> Column:
 
 
 def epoch_day(seconds: Column) -> Column:
-    """UTC calendar day of epoch seconds."""
-    return F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
+    """UTC calendar day of epoch seconds; null beyond the year 9999 or before the year 1."""
+    day = F.floor(seconds / 86_400)
+    return F.date_from_unix_date(F.when(day.between(-719_162, 2_932_896), day).try_cast("int"))

@@ -37,13 +37,15 @@ def decode_text(col: Column | str) -> Column:
 def parse(text: Column | str) -> Column:
     """JSON text to a variant; null when the text is null or not one JSON value."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(c)
+    # The parser stops after the first value. Inside an array in an object, anything
+    # but one whole value breaks the document or makes more than one element.
+    found = as_array(F.try_parse_json(F.concat(F.lit('{"k":['), c, F.lit("]}"))), "$.k")
+    return F.get(F.get(F.filter(F.array(found), lambda a: F.size(a) == 1), F.lit(0)), F.lit(0))
 
 
 def is_json(text: Column | str) -> Column:
     """True when the text is non-null and parses as one JSON value."""
-    c = F.col(text) if isinstance(text, str) else text
-    return c.isNotNull() & F.try_parse_json(c).isNotNull()
+    return parse(text).isNotNull()
 
 
 def get(v: Column, path: str) -> Column:
@@ -71,9 +73,9 @@ def as_str(v: Column) -> Column:
     return F.when(kind(v) == _STRING_KIND, F.try_variant_get(v, "$", "string"))
 
 
-def as_array(v: Column) -> Column:
-    """array<variant> when the variant is a JSON array, else null."""
-    return F.try_variant_get(v, "$", "array<variant>")
+def as_array(v: Column, path: str = "$") -> Column:
+    """array<variant> when the variant at ``path`` is a JSON array, else null."""
+    return F.try_variant_get(v, path, "array<variant>")
 
 
 def as_object(v: Column) -> Column:

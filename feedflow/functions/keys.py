@@ -19,7 +19,7 @@ def key_text(key: Column) -> Column:
 def key_to_id(key: Column) -> Column:
     """Key bytes read back as a bigint id; null when null or not all ASCII digits."""
     t = key.cast("string")
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
 
 
 def fill_template(template: str, **values: Column) -> Column:

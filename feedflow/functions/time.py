@@ -7,7 +7,7 @@ zone, so results never depend on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Output patterns: the news index date (a slash, then a dash) and ISO-8601 without fraction.
@@ -19,16 +19,12 @@ _MIN_EPOCH_SECONDS = -62135596800
 _MAX_EPOCH_SECONDS = 253402300799
 
 
-def _session_zone() -> str:
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        return "UTC"
-    return spark.conf.get("spark.sql.session.timeZone")
-
-
 def wall_clock(ts: Column, zone: str) -> Column:
     """The instant ``ts`` as a ``TIMESTAMP_NTZ`` wall-clock time in ``zone``."""
-    return F.convert_timezone(F.lit(_session_zone()), F.lit(zone), ts.cast("timestamp_ntz"))
+    # Built from the epoch: a local time of the session zone may occur twice.
+    seconds = (F.unix_micros(ts) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:

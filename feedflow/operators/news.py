@@ -90,10 +90,10 @@ def response_items(responses: DataFrame) -> DataFrame:
     status = F.col("status")
     reason = (
         F.when(status.isNull(), F.lit("no response"))
-        .when(status.between(400, 599), F.concat(F.lit("status "), status.cast("string")))
-        .when(v.isNull(), F.lit("body is not JSON"))
-        .when(J.get(v, "$.appnews").isNull() | J.is_null(J.get(v, "$.appnews")), F.lit("appnews absent or null"))
-        .when(F.col("items").isNull(), F.lit("appnews.newsitems absent, null or not an array"))
+        .when(status.between(400, 599), F.lit("error status"))
+        .when(v.isNull(), F.lit("not JSON"))
+        .when(J.get(v, "$.appnews").isNull() | J.is_null(J.get(v, "$.appnews")), F.lit("no appnews"))
+        .when(F.col("items").isNull(), F.lit("no newsitems"))
     )
     return df.withColumn("reason", reason).drop("_v")
 

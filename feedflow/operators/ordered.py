@@ -80,14 +80,11 @@ def running_max_before(df: DataFrame, group: str, order: str, value: str, out: s
     return joined.withColumn(out, best).drop("_chunk", "_inner", "_before")
 
 
-def lookup_join(facts: DataFrame, dim: DataFrame, on: str | list[str], how: str = "inner",
-                max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Join a dimension; broadcast it only after checking its row count.
+def lookup_join(facts: DataFrame, dim: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join a dimension without a hint.
 
-    A broadcast join never shuffles the fact side, so a key holding a large
-    share of the facts costs nothing extra.  Above the bound the planner's
-    shuffle join is used, with AQE splitting skewed partitions.
+    Adaptive execution measures the dimension's bytes: one under the session's
+    broadcast threshold is broadcast, a larger one is shuffled with skewed
+    partitions split.
     """
-    if dim.count() <= max_broadcast_rows:
-        return facts.join(F.broadcast(dim), on, how)
     return facts.join(dim, on, how)

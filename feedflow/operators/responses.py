@@ -60,16 +60,21 @@ def drop_failed_runs(df: DataFrame, failed: Column, run: str = "run_id") -> Data
     return df.join(bad, run, "left_anti")
 
 
-def failed_runs(df: DataFrame, failed: Column, reason: Column, run: str = "run_id") -> DataFrame:
-    """Report failed runs: one row per run with its first failing request and reason."""
+def failed_runs(df: DataFrame, failed: Column, subject: str, run: str = "run_id") -> DataFrame:
+    """One row per failed run: its first failing request, what that asked for, why it fails, and how many do.
+
+    ``df`` holds one row per request. The reason is ``not JSON`` or, for a body
+    whose ``response`` is null, ``null response``.
+    """
+    reason = F.when(J.is_json("body"), "null response").otherwise("not JSON").alias("reason")
     return (
         df.filter(failed)
         .groupBy(run)
         .agg(
-            F.min_by(F.struct(F.col("request_id"), reason.alias("reason")), F.col("request_id")).alias("first"),
-            F.count(F.lit(1)).alias("failed_responses"),
+            F.min_by(F.struct("request_id", subject, reason), F.struct("polled_at", "request_id")).alias("first"),
+            F.count(F.lit(1)).alias("failures"),
         )
-        .select(run, "first.request_id", "first.reason", "failed_responses")
+        .select(run, "first.*", "failures")
     )
 
 

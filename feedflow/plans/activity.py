@@ -21,12 +21,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedflow.functions.buckets import utc_floor
 from feedflow.functions import json as J
 from feedflow.functions.keys import key_to_id
 from feedflow.operators.ordered import global_rank, lookup_join, running_max_before
 from feedflow.operators.responses import (
     body_failure, distinct_requests, drop_failed_runs, failed_runs, first_per_key, latest_per_key,
 )
+from feedflow.plans.profiles import profile_current_merge
 from feedflow.session import run_dir, shared_dir
 from feedflow.sinks.tables import TableSink
 from feedflow.sinks.topic import TopicSink, deliveries
@@ -135,7 +137,7 @@ def hourly_account_counts(records: DataFrame) -> DataFrame:
     (unparseable or absent) is its own row, so every record is counted.
     """
     p = parse_records(records)
-    hour = F.date_trunc("hour", F.col("timestamp")).alias("hour")
+    hour = utc_floor(F.col("timestamp"), 3600).alias("hour")
     return p.groupBy(F.col("key_appid").alias("appid"), hour, "account_id").agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -317,8 +319,7 @@ def game_rows(probes: DataFrame) -> DataFrame:
 def _recent_games_parts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     df = distinct_requests(_probes(spark, root)).filter(F.col("status") == 200).withColumn("_v", J.parse(F.col("body")))
     failed = F.coalesce(body_failure(F.col("status"), F.col("_v")), F.lit(False))
-    reason = F.concat(F.lit("unreadable recently-played body for request "), F.col("request_id").cast("string"))
-    bad = failed_runs(df, failed, reason)
+    bad = failed_runs(df, failed, "account_id")
     good = drop_failed_runs(df, failed)
     g = game_rows(good)
     appid = J.as_int(J.get(F.col("game"), "$.appid"))
@@ -342,7 +343,7 @@ def recent_games(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_games_failed_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Runs the recently-played job fails, with their first failing request."""
+    """Runs the recently-played job fails: first failing request, its reason, and how many fail."""
     return _recent_games_parts(spark, root)[1]
 
 
@@ -388,7 +389,7 @@ def delivery_report(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("error", F.lit(None).cast("string"))
     bad = recent_games_failed_runs(spark, root).select(
         "run_id", F.lit(0).cast("bigint").alias("messages"), F.lit(0).cast("bigint").alias("delivered"),
-        F.lit(0).cast("bigint").alias("failed"), F.col("reason").alias("error"))
+        F.lit(0).cast("bigint").alias("failed"), F.concat(F.lit("unreadable recently-played body for request "), F.col("request_id").cast("string")).alias("error"))
     runs = _probes(spark, root).select("run_id").distinct()
     report = per_run.unionByName(bad)
     out = runs.join(report, "run_id", "left")
@@ -431,7 +432,7 @@ def resumable_range_scan(spark: SparkSession, root: str, start: int | None = Non
 
 
 class ScanCursor:
-    """The stored resume point of a range scan: one text file holding an id.
+    """The stored resume point of a range scan: a folder of ids, of which the lowest counts.
 
     The cursor is written only after a run's output is written, so a restart
     repeats at most the run in flight.  A cursor that exists but cannot be
@@ -448,13 +449,13 @@ class ScanCursor:
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
                 return None
             raise
-        text = "".join(r[0] for r in rows).strip()
-        if not text.lstrip("-").isdigit():
-            raise ValueError(f"stored scan cursor at {self.path} is unreadable: {text!r}")
-        return int(text)
+        ids = [r[0].strip() for r in rows]
+        if not ids or not all(i.removeprefix("-").isdigit() for i in ids):
+            raise ValueError(f"stored scan cursor at {self.path} is unreadable: {ids!r}")
+        return min(map(int, ids))
 
     def write(self, cursor: int) -> None:
-        self.spark.createDataFrame([(str(cursor),)], "value string").coalesce(1).write.mode("overwrite").text(self.path)
+        self.spark.createDataFrame([(str(cursor),)], "value string").coalesce(1).write.mode("append").text(self.path)
 
 
 def resume_range_scan(spark: SparkSession, root: str, folder: str, start: int, runs: int,
@@ -464,10 +465,10 @@ def resume_range_scan(spark: SparkSession, root: str, folder: str, start: int, r
     at = cursor.read()
     at = start if at is None else at
     probes = _probes(spark, root).filter(F.col("account_id").between(at - runs * budget + 1, at))
-    out = range_scan_runs(probes, at, budget).withColumn("scan_from", F.lit(at))
-    out.write.mode("append").parquet(f"{folder}/runs")
+    # Runs are numbered from the fixed start, so those written again after a stop are known and count once.
+    range_scan_runs(probes, start, budget).write.mode("append").parquet(f"{folder}/runs")
     cursor.write(at - runs * budget)
-    return spark.read.parquet(f"{folder}/runs")
+    return spark.read.parquet(f"{folder}/runs").dropDuplicates(["run"])
 
 
 # --------------------------------------------------------------------------
@@ -505,6 +506,46 @@ def account_games(probes: DataFrame) -> DataFrame:
     return g.filter(F.col("appid").isNotNull())
 
 
+def games_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per country and game: accounts whose latest list holds it, their recent minutes, and its share of the country's.
+
+    Accounts without a current profile or country form a group with a null country.
+    """
+    pairs = account_games(_probes(spark, root)).groupBy("account_id", "appid").agg(F.sum("minutes").alias("minutes"))
+    homes = profile_current_merge(spark, root).select("account_id", F.col("loccountrycode").alias("country"))
+    games = pairs.join(homes, "account_id", "left").groupBy("country", "appid").agg(
+        F.count(F.lit(1)).alias("players"), F.sum("minutes").alias("minutes_2weeks"))
+    total = F.sum("minutes_2weeks").over(Window.partitionBy("country"))
+    share = F.when(total != 0, F.col("minutes_2weeks") / total).alias("share")
+    return games.select("country", "appid", "players", "minutes_2weeks", share)
+
+
+GAMES_BY_COUNTRY_SQL = """
+WITH lists AS (
+    SELECT account_id, games FROM (
+        SELECT account_id, polled_at, request_id, json_extract(doc, '$.response.games[*]') AS games
+        FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM game_probes)
+        WHERE status = 200 AND json_type(doc, '$.response.games') = 'ARRAY')
+    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY polled_at DESC, request_id DESC) = 1
+),
+homes AS (
+    SELECT account_id, CASE WHEN json_type(p, '$.loccountrycode') = 'VARCHAR' THEN p ->> '$.loccountrycode' END AS country FROM (
+        SELECT account_id, polled_at, request_id, json_extract(doc, '$.response.players[0]') AS p
+        FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM profile_probes)
+        WHERE status = 200 AND json_array_length(doc, '$.response.players') > 0)
+    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY polled_at DESC, request_id DESC) = 1
+),
+played AS (
+    SELECT account_id, CAST(g ->> '$.appid' AS BIGINT) AS appid,
+           CASE WHEN json_type(g, '$.playtime_2weeks') IN ('UBIGINT', 'BIGINT') THEN CAST(g ->> '$.playtime_2weeks' AS BIGINT) ELSE 0 END AS minutes
+    FROM (SELECT account_id, unnest(games) AS g FROM lists) WHERE json_type(g, '$.appid') IN ('UBIGINT', 'BIGINT')
+)
+SELECT country, appid, count(DISTINCT account_id) AS players, CAST(sum(minutes) AS BIGINT) AS minutes_2weeks,
+       sum(minutes) / nullif(sum(sum(minutes)) OVER (PARTITION BY country), 0) AS share
+FROM played LEFT JOIN homes USING (account_id) GROUP BY country, appid
+"""
+
+
 def game_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Per game: accounts whose latest list holds it, and their total recent minutes."""
     ag = account_games(_probes(spark, root))
@@ -580,7 +621,7 @@ def fit_recommender(feedback: DataFrame, rank: int = 16, reg: float = 0.05, alph
 
     idx = account_index(feedback)
     data = feedback.join(idx, "account_id").select(
-        "account_id", "user", F.col("appid").cast("int").alias("item"),
+        "account_id", "user", F.col("appid").try_cast("int").alias("item"),
         F.log1p(F.greatest(F.col("minutes"), F.lit(0)).cast("double")).alias("rating"))
     als = ALS(rank=rank, regParam=reg, alpha=alpha, maxIter=iterations, implicitPrefs=True, seed=seed,
               userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop",

@@ -7,10 +7,12 @@ available input and return what their sinks received.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedflow.functions.buckets import epoch_day
 from feedflow.functions import json as J
 from feedflow.operators import news as N
 from feedflow.operators.responses import distinct_requests, latest_per_key, success_flag
@@ -211,7 +213,7 @@ def news_source(spark: SparkSession, root: str) -> DataFrame:
     items = N.explode_items(df.select("request_id", "appid", "items"), "items", pos="item_pos")
     return items.select(
         "request_id", "appid", F.col("item_pos").cast("int"),
-        J.as_str(J.get(F.col("item"), "$.gid")).alias("gid"), J.text_of(F.col("item")).alias("item"),
+        J.scalar_text(J.get(F.col("item"), "$.gid")).alias("gid"), J.text_of(F.col("item")).alias("item"),
     )
 
 
@@ -225,12 +227,14 @@ def _ingest(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(messages, failed runs) of the ingest job over the recorded responses."""
     df = N.response_items(_responses(spark, root))
     items = N.explode_items(df.filter(F.col("reason").isNull()).select("request_id", "appid", "items"), "items", pos="item_pos")
-    items = items.select("request_id", "appid", "item_pos", F.col("item"), N.missing_required(F.col("item")).alias("missing"))
-    bad_items = items.filter(F.size("missing") > 0).groupBy("request_id").agg(
-        F.min_by(F.concat(F.lit("item "), F.col("item_pos").cast("string"), F.lit(" lacks "), F.array_join("missing", ", ")),
-                 F.col("item_pos")).alias("reason"))
-    failed = df.filter(F.col("reason").isNotNull()).select("request_id", "reason").unionByName(bad_items)
-    good = items.join(failed.select("request_id"), "request_id", "left_anti")
+    # The first required field, in message order, that an item lacks.
+    lacking = F.coalesce(*[F.when(J.get(F.col("item"), f"$.{n}").isNull(), n) for n in NEWS_MESSAGE_FIELDS])
+    items = items.withColumn("field", lacking)
+    bad_items = items.filter(F.col("field").isNotNull()).groupBy("request_id").agg(
+        F.min(F.struct(F.col("item_pos").cast("int").alias("item_pos"), "field")).alias("first"))
+    failed = df.join(bad_items, "request_id", "left").filter(F.col("reason").isNotNull() | F.col("first").isNotNull()).select(
+        "request_id", "appid", "status", F.coalesce("reason", F.lit("missing field")).alias("reason"), "first.*")
+    good = items.join(bad_items, "request_id", "left_anti")
     msgs = good.select("request_id", "appid", F.col("item_pos").cast("int"), *N.required_fields(F.col("item")))
     return msgs, failed
 
@@ -292,9 +296,10 @@ def raw_snapshot_landing(spark: SparkSession, root: str, folder: str | None = No
 def land_once(spark: SparkSession, df: DataFrame, target: str, key: str) -> None:
     """Append only rows whose key is not yet in the landed folder."""
     try:
-        existing = spark.read.parquet(target).select(key)
-        new = df.join(existing, key, "left_anti")
-    except Exception:
+        new = df.join(spark.read.parquet(target).select(key), key, "left_anti")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         new = df
     new.write.mode("append").parquet(target)
 
@@ -307,7 +312,7 @@ def _item_sightings(spark: SparkSession, root: str) -> DataFrame:
     items = N.explode_items(N.response_items(df).select("request_id", "polled_at", "items"), "items", pos="item_pos")
     it = F.col("item")
     return items.select(
-        J.as_str(J.get(it, "$.gid")).alias("gid"),
+        J.scalar_text(J.get(it, "$.gid")).alias("gid"),
         J.as_int(J.get(it, "$.appid")).alias("appid"),
         J.text_value(J.get(it, "$.title")).alias("title"),
         J.text_value(J.get(it, "$.url")).alias("url"),
@@ -329,24 +334,19 @@ def item_rows(sightings: DataFrame) -> DataFrame:
     ).select("gid", "cur.appid", "cur.title", "cur.url", "cur.date", "first_seen_at", "last_seen_at", "responses")
 
 
-def merge_item_table(current: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Merge a batch of item sightings into the item table keyed by gid.
+def merge_item_table(current: DataFrame, sightings: DataFrame, merged: DataFrame) -> DataFrame:
+    """Merge a batch of item sightings, late ones included, into the item table keyed by gid.
 
-    Only sightings newer than the item's stored ``last_seen_at`` count: they
-    update the fields and ``last_seen_at`` and add their responses, a new gid
-    is inserted, and merging the same (or an older) batch again changes
-    nothing.  Batches are expected in polling order, as daily fetches are.
-    The table and the batch meet in one join on gid.
+    ``merged`` holds the ``request_id`` of every response already in the table.
+    Sightings of others count whatever their time: the newer side gives an
+    item's fields, the first and last sighting widen, and responses add up.
+    Merging a batch again changes nothing.
     """
-    seen = current.select("gid", F.col("last_seen_at").alias("_stored_last"))
-    fresh = sightings.join(seen, "gid", "left").filter(
-        F.col("_stored_last").isNull() | (F.col("polled_at") > F.col("_stored_last"))).drop("_stored_last")
-    new = item_rows(fresh)
+    new = item_rows(sightings.join(merged.select("request_id").distinct(), "request_id", "left_anti"))
     c, n = current.alias("c"), new.alias("n")
-    joined = c.join(n, "gid", "full_outer")
-    take_new = F.col("n.gid").isNotNull()
+    take_new = F.col("c.gid").isNull() | (F.col("n.last_seen_at") >= F.col("c.last_seen_at"))
     fields = [F.when(take_new, F.col(f"n.{f}")).otherwise(F.col(f"c.{f}")).alias(f) for f in ("appid", "title", "url", "date")]
-    return joined.select(
+    return c.join(n, "gid", "full_outer").select(
         "gid", *fields,
         F.least("c.first_seen_at", "n.first_seen_at").alias("first_seen_at"),
         F.greatest("c.last_seen_at", "n.last_seen_at").alias("last_seen_at"),
@@ -354,19 +354,20 @@ def merge_item_table(current: DataFrame, sightings: DataFrame) -> DataFrame:
     )
 
 
-def news_item_latest(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
-    """The current item table: every readable response's items merged into ``current``
-    (an empty table when not given)."""
+def news_item_latest(spark: SparkSession, root: str, current: DataFrame | None = None,
+                     merged: DataFrame | None = None) -> DataFrame:
+    """The current item table: every readable response's items merged into ``current``,
+    which holds the responses whose ids are in ``merged`` (an empty table when not given)."""
     sightings = _item_sightings(spark, root)
     if current is None:
         return item_rows(sightings)  # merging into an empty table
-    return merge_item_table(current, sightings)
+    return merge_item_table(current, sightings, merged)
 
 
 def news_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct news items per game and UTC publication day."""
     items = item_rows(_item_sightings(spark, root)).filter(F.col("appid").isNotNull() & F.col("date").isNotNull())
-    day = F.date_from_unix_date(F.floor(F.col("date") / 86400).cast("int")).alias("day")
+    day = epoch_day(F.col("date")).alias("day")
     return items.groupBy("appid", day).agg(F.count(F.lit(1)).alias("items"))
 
 

@@ -78,8 +78,7 @@ def dimension_lookup(spark: SparkSession, root: str) -> DataFrame:
 def _count_records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     df = with_counts(distinct_requests(_polls(spark, root)))
     df = lookup_join(df, _tracked(spark, root), "appid")
-    reason = F.concat(F.lit("unreadable count body for request "), F.col("request_id").cast("string"))
-    bad = failed_runs(df, F.col("failed"), reason)
+    bad = failed_runs(df, F.col("failed"), "appid")
     good = drop_failed_runs(df, F.col("failed"))
     rows = good.select("run_id", "request_id", "appid", "game", "status", "player_count",
                        stamp_zoned(F.col("run_started_at"), RUN_ZONE).alias("timestamp"))

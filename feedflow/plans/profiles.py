@@ -98,7 +98,7 @@ def profile_fields(hits: DataFrame) -> DataFrame:
     return hits.select(
         "account_id", "request_id", "polled_at",
         J.as_str(J.get(p, "$.personaname")).alias("personaname"),
-        J.as_int(J.get(p, "$.personastate")).cast("int").alias("personastate"),
+        J.as_int(J.get(p, "$.personastate")).try_cast("int").alias("personastate"),
         J.as_int(J.get(p, "$.lastlogoff")).alias("lastlogoff"),
         J.as_str(J.get(p, "$.loccountrycode")).alias("loccountrycode"),
     )
@@ -147,27 +147,31 @@ def name_periods(rows: DataFrame) -> DataFrame:
     )
 
 
-def profile_history(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
+def name_sightings(spark: SparkSession, root: str) -> DataFrame:
+    """Every display name that a probe found: what a stored history is rebuilt from."""
+    return profile_fields(hit_rows(_probes(spark, root))).select("account_id", "personaname", "polled_at", "request_id")
+
+
+def profile_history(spark: SparkSession, root: str, current: DataFrame | None = None,
+                    sightings: DataFrame | None = None) -> DataFrame:
     """Display-name history per account as validity periods, merged into ``current``
-    (the stored history) when given."""
-    rows = profile_fields(hit_rows(_probes(spark, root))).select("account_id", "personaname", "polled_at", "request_id")
+    (the stored history) when given, with the name ``sightings`` it was made from."""
+    rows = name_sightings(spark, root)
     if current is None:
         return name_periods(rows)
-    return merge_history(current, rows)
+    return merge_history(current, sightings, rows)
 
 
-def merge_history(history: DataFrame, new_hits: DataFrame) -> DataFrame:
-    """Merge newer hit rows into a period table, closing each open period a new name ends.
+def merge_history(history: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Merge name sightings, late ones included, into a period table.
 
-    Every stored period stands for its first row; periods are recomputed over
-    those rows and the new ones, so consecutive equal names join up and the
-    open period of an account gets its ``valid_to`` from the first new name.
-    Batches are expected in polling order, as crawl runs are.
+    ``stored`` holds the sightings behind ``history``. Accounts with new
+    sightings are rebuilt from all of theirs, since a late name may split a
+    period; other accounts keep their rows. A batch merged again changes nothing.
     """
-    old = history.select("account_id", "personaname", F.col("valid_from").alias("polled_at"),
-                         F.lit(None).cast("bigint").alias("request_id"))
-    new = new_hits.select("account_id", "personaname", "polled_at", "request_id")
-    return name_periods(old.unionByName(new))
+    touched = new.select("account_id").distinct()
+    rows = stored.join(touched, "account_id", "left_semi").unionByName(new).dropDuplicates(["account_id", "request_id"])
+    return history.join(touched, "account_id", "left_anti").unionByName(name_periods(rows))
 
 
 def extend_seen(spark: SparkSession, root: str) -> DataFrame:
@@ -199,8 +203,7 @@ def _snapshot(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     df = distinct_requests(_probes(spark, root)).filter(F.col("status") == 200)
     df = df.withColumn("_v", J.parse(F.col("body")))
     failed = F.coalesce(body_failure(F.col("status"), F.col("_v")), F.lit(False))
-    reason = F.concat(F.lit("unreadable profile body for request "), F.col("request_id").cast("string"))
-    bad = failed_runs(df, failed, reason)
+    bad = failed_runs(df, failed, "account_id")
     good = drop_failed_runs(df, failed)
     items = good.select("run_id", "request_id", "account_id", F.posexplode_outer(players_of(F.col("_v"))).alias("player_pos", "p"))
     items = items.filter(F.col("player_pos").isNotNull())

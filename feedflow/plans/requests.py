@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedflow.functions.buckets import utc_day
 from feedflow.functions.keys import fill_template, form_encode
 from feedflow.session import run_dir
 from feedflow.sinks.tables import TableSink
@@ -78,7 +79,7 @@ def response_status_summary(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for table, key in RESPONSE_TABLES.items():
         t = read_table(spark, root, table)
-        parts.append(t.select(F.lit(table).alias("feed"), F.to_date(F.col("polled_at")).alias("day"),
+        parts.append(t.select(F.lit(table).alias("feed"), utc_day(F.col("polled_at")).alias("day"),
                               "status", F.col(key).alias("request_id")).distinct())
     out = parts[0]
     for p in parts[1:]:
@@ -174,22 +175,25 @@ def poll_periodically(spark: SparkSession, requests: DataFrame, folder: str, eve
     """
     sink = TableSink("snapshots", folder=folder, idempotent=True)
 
+    polled: list[int] = []
+
     def poll(clock: DataFrame, batch_id: int) -> None:
         snap = fetch(requests, **fetch_options).withColumn("tick", F.lit(batch_id).cast("bigint"))
         sink.write_batch(snap, batch_id)
+        polled.append(batch_id)
 
     clock = spark.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load()
     q = (clock.writeStream.queryName("periodic_poll").trigger(processingTime=every)
          .option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(poll).start())
     try:
-        while q.isActive and (q.lastProgress is None or q.lastProgress["batchId"] < ticks - 1):
+        while q.isActive and len(polled) < ticks:
             q.awaitTermination(0.5)
     finally:
         q.stop()
     if q.exception() is not None:
         raise RuntimeError(f"polling failed: {q.exception()}")
-    # A tick may start before the stop lands; its snapshot is outside the run.
-    return sink.read(spark).filter(F.col("tick") < ticks)
+    # Earlier calls may have left ticks in the folder, and one more may start before the stop lands.
+    return sink.read(spark).filter(F.col("tick").isin(polled[:ticks]))
 
 
 def periodic_poll(spark: SparkSession, root: str) -> DataFrame:

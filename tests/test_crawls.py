@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
-from feedflow.plans import news, profiles
+from feedflow.plans import activity, news, profiles
+from helpers import write_tables
 
 
 def _rows(root: str, table: str) -> list[dict]:
@@ -114,3 +116,26 @@ def test_news_source_items_and_failures(spark, root):
     got = [(r["request_id"], r["appid"], r["item_pos"], r["gid"], json.dumps(json.loads(r["item"]), sort_keys=True))
            for r in news.news_source(spark, root).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_resumed_range_scan_equals_one_long_scan(spark, sf001, tmp_path):
+    probes = spark.read.parquet(f"{sf001}/game_probes.parquet")
+    start = probes.agg({"account_id": "max"}).first()[0]
+    whole = {tuple(r) for r in activity.resumable_range_scan(spark, sf001, start).where("run < 5").collect()}
+    folder = str(tmp_path / "scan")
+    activity.resume_range_scan(spark, sf001, folder, start, runs=2)
+    # A scan that stopped before it stored its cursor is run again.
+    activity.range_scan_runs(probes.where(f"account_id between {start - 499} and {start - 200}"), start).write.mode("append").parquet(f"{folder}/runs")
+    got = activity.resume_range_scan(spark, sf001, folder, start, runs=3).collect()
+    assert len(got) == 5 and {tuple(r) for r in got} == whole
+
+
+def test_failure_reports_name_the_first_failing_request(spark, tmp_path):
+    schema = "request_id long, run_id long, account_id long, polled_at timestamp, status int, body string, error string"
+    at = [dt.datetime(2024, 1, 1, 0, m) for m in range(5)]
+    rows = [(1, 1, 10, at[2], 200, "oops {", None), (2, 1, 11, at[1], 200, '{"response":null}', None), (2, 1, 11, at[1], 200, '{"response":null}', None),
+            (3, 2, 12, at[0], 500, "x", None), (4, 2, 13, at[0], 200, "{}", None), (5, 3, 14, at[0], 200, None, None)]
+    root = write_tables(spark, tmp_path, {"profile_probes": (rows, schema), "game_probes": (rows, schema)})
+    want = {(1, 2, 11, "null response", 2), (3, 5, 14, "not JSON", 1)}
+    assert {tuple(r) for r in profiles.profile_snapshot_failed_runs(spark, root).collect()} == want
+    assert {tuple(r) for r in activity.recent_games_failed_runs(spark, root).collect()} == want

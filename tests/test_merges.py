@@ -26,15 +26,17 @@ def _materialize(spark, df, path):
     return spark.read.parquet(path)
 
 
-def test_item_table_merged_day_by_day(spark, sf001, tmp_path):
-    days = _split(spark, sf001, "news_responses", tmp_path / "days", F.date_format("polled_at", "yyyyMMdd"))
+def test_item_table_merged_in_interleaved_batches(spark, sf001, tmp_path):
+    # Every sixth day forms a batch, so each batch brings days older than those merged before.
+    days = _split(spark, sf001, "news_responses", tmp_path / "days", F.dayofyear("polled_at") % 6)
     assert len(days) > 1
-    table = None
+    table = merged = None
     for i, root in enumerate(days):
-        table = _materialize(spark, news.news_item_latest(spark, root, current=table), f"{tmp_path}/t{i}")
+        table = _materialize(spark, news.news_item_latest(spark, root, current=table, merged=merged), f"{tmp_path}/t{i}")
+        merged = spark.read.parquet(*[f"{d}/news_responses.parquet" for d in days[:i + 1]]).select("request_id")
     once = news.news_item_latest(spark, sf001)
     assert_same_rows(spark_rows(table), spark_rows(once))
-    again = news.news_item_latest(spark, days[-1], current=table)
+    again = news.news_item_latest(spark, days[0], current=table, merged=merged)
     assert_same_rows(spark_rows(again), spark_rows(table))
 
 
@@ -58,14 +60,14 @@ def test_current_profiles_ignore_older_probes(spark, sf001, tmp_path):
     assert_same_rows(spark_rows(table), spark_rows(profiles.profile_current_merge(spark, sf001)))
 
 
-def test_name_history_merged_run_by_run(spark, sf001, tmp_path):
-    # Runs in polling order: the key is each run's first poll time.
-    first = Window.partitionBy("run_id")
-    runs = _split(spark, sf001, "profile_probes", tmp_path / "runs",
-                  F.date_format(F.min("polled_at").over(first), "yyyyMMddHHmmssSSSSSS"))
+def test_name_history_merged_in_interleaved_batches(spark, sf001, tmp_path):
+    # Every fifth run forms a batch, so each batch brings names older than those merged before.
+    runs = _split(spark, sf001, "profile_probes", tmp_path / "runs", F.col("run_id") % 5)
     assert len(runs) > 1
-    table = None
+    table = seen = None
     for i, root in enumerate(runs):
-        merged = profiles.profile_history(spark, root, current=table)
+        merged = profiles.profile_history(spark, root, current=table, sightings=seen)
         table = _materialize(spark, merged, f"{tmp_path}/h{i}")
+        names = profiles.name_sightings(spark, root)
+        seen = _materialize(spark, names if seen is None else seen.union(names), f"{tmp_path}/s{i}")
     assert_same_rows(spark_rows(table), spark_rows(profiles.profile_history(spark, sf001)))

@@ -28,6 +28,7 @@ CASES = {
     "late_record_quarantine": (activity.late_record_quarantine, activity.LATE_RECORDS_SQL),
     "game_popularity": (activity.game_popularity, activity.GAME_POPULARITY_SQL),
     "coplay_pairs": (activity.coplay_pairs, activity.COPLAY_PAIRS_SQL),
+    "games_by_country": (activity.games_by_country, activity.GAMES_BY_COUNTRY_SQL),
     "top_games_by_playtime": (activity.top_games_by_playtime, activity.TOP_GAMES_BY_PLAYTIME_SQL),
     "player_count_source": (players.player_count_source, players.PLAYER_COUNT_READINGS_SQL),
     "player_counts": (players.player_counts, players.TRACKED_PLAYER_COUNTS_SQL),
