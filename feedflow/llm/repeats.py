@@ -100,8 +100,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     Rows that repeat an id count as one document, so identical rows do not
     remove each other. A null id comes before all others.
     """
-    docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"),
-                       F.xxhash64("text").alias("text_hash"))
+    no_id = -(1 << 63)
+    # Both joins below read the same columns, so the texts are shuffled once.
+    texts = docs.select("text", F.coalesce("doc_id", F.lit(no_id)).alias("doc"), F.xxhash64("text").alias("text_hash"))
 
     def parse(texts: list[bytes | None], ids: list[int]) -> list:
         """Phrases new to this slice, and as trigger-less rows the stretches already known to repeat."""
@@ -119,19 +120,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
         return per_text(np.bincount(owner, minlength=len(texts)), at.astype(np.int32), sizes.astype(np.int32),
                         trigger.view(np.int64), phrase.view(np.int64), ~first)
 
-    def suffixes(texts: list[bytes], ids: list[int], ranges: list[list[dict]]) -> list:
-        """Starts within phrases to compare, each with its trigger and the hash of its stretch."""
-        ends = np.cumsum([len(t) for t in texts])
-        rolling = RollingHash(b"".join(texts))
-        flat = [(i, r["at"], r["size"], r["trigger"]) for i, rs in enumerate(ranges)
-                for r in sorted(rs, key=lambda r: r["at"])]
-        owner, at, sizes, trigger = np.array(flat, np.int64).reshape(-1, 4).T
-        at, owner, trigger = gather(at, sizes), np.repeat(owner, sizes), np.repeat(trigger, sizes)
-        start = at + np.concatenate([[0], ends])[owner]
-        h = rolling(start, start + length).view(np.int64)
-        first = first_of_each(np.array(ids, np.int64)[owner], at, trigger, h)
-        h = np.where(first, h, h + np.arange(len(h)))
-        return per_text(np.bincount(owner, minlength=len(texts)), at.astype(np.int32), trigger, h, ~first)
+    def spell(texts: list[bytes], ranges: list[list[dict]]) -> list:
+        """The bytes of phrases whose stretches are to be compared."""
+        return [[[{"at": r["at"], "trigger": r["trigger"], "bytes": text[r["at"]:r["at"] + r["size"] + length - 1]}
+                  for r in found] for text, found in zip(texts, ranges, strict=True)]]
 
     def cut(texts: list[bytes | None], spans: list[list[dict] | None]) -> list:
         out = [[], [], [], [], []]
@@ -153,7 +145,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
         return out
 
     key = ["doc", "text_hash"]
-    parsed = scan_texts(docs.drop("doc_id").withColumn("ids", F.col("doc")), parse,
+    parsed = scan_texts(texts.withColumn("ids", F.col("doc")), parse,
                         "at array<int>, size array<int>, trigger array<long>, phrase array<long>, known array<boolean>",
                         beside=("ids",))
     parts = parsed.select(*key, F.inline(F.arrays_zip("at", "size", "trigger", "phrase", "known")))
@@ -166,19 +158,22 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
 
     unsure = marks.where("not repeats").groupBy(*key).agg(
         F.collect_list(F.struct("at", "size", "trigger")).alias("ranges"))
-    texts = docs.select("text", *key)
-    compared = scan_texts(texts.join(unsure, key).dropDuplicates(key).withColumn("ids", F.col("doc")), suffixes,
-                          "at array<int>, trigger array<long>, stretch array<long>, known array<boolean>",
-                          beside=("ids", "ranges"))
-    starts = compared.select(*key, F.inline(F.arrays_zip("at", "trigger", "stretch", "known")))
+    # Phrases travel as bytes, and their suffixes are spelled out where all of a trigger's phrases meet.
+    spelled = scan_texts(texts.join(unsure, key), spell, "phrases array<struct<at:int,trigger:long,bytes:binary>>",
+                         beside=("ranges",))
+    suffixes = spelled.select(*key, F.inline("phrases")).repartition("trigger").withColumn(
+        "step", F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - length)))
+    starts = suffixes.select(*key, (F.col("at") + F.col("step")).alias("at"), "trigger",
+                             F.xxhash64(F.substr("bytes", F.col("step") + 1, F.lit(length))).alias("stretch"))
     again = (starts.withColumn("first", F.min(place).over(W.partitionBy("trigger", "stretch")))
-             .where(F.col("known") | (F.col("first") < place)).select(*key, "at", F.lit(1).alias("size")))
+             .where(F.col("first") < place).select(*key, "at", F.lit(1).alias("size")))
 
     spans = marks.where("repeats").select(*key, "at", "size").union(again).groupBy(*key).agg(
         F.collect_list(F.struct("at", "size")).alias("spans"))
-    return scan_texts(docs.join(spans, key, "left"), cut,
+    done = scan_texts(texts.join(spans, key, "left"), cut,
                       "n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
-                      "removed array<struct<start:long,end:long>>", beside=("spans",)).drop(*key)
+                      "removed array<struct<start:long,end:long>>", beside=("spans",))
+    return done.select(F.nullif("doc", F.lit(no_id)).alias("doc_id"), *done.columns[2:])
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
