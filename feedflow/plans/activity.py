@@ -32,7 +32,7 @@ from feedflow.plans.profiles import profile_current_merge
 from feedflow.session import run_dir, shared_dir
 from feedflow.sinks.tables import TableSink
 from feedflow.sinks.topic import TopicSink, deliveries
-from feedflow.sources.tables import read_table
+from feedflow.sources.tables import read_landed, read_table
 from feedflow.sources.topic import read_topic
 from feedflow.streaming.dedup import first_occurrence_stream
 from feedflow.streaming.runner import StreamSpec, run_all
@@ -443,13 +443,10 @@ class ScanCursor:
         self.spark, self.path = spark, path
 
     def read(self) -> int | None:
-        try:
-            rows = self.spark.read.text(self.path).collect()
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return None
-            raise
-        ids = [r[0].strip() for r in rows]
+        stored = read_landed(self.spark.read.text, self.path)
+        if stored is None:
+            return None
+        ids = [r[0].strip() for r in stored.collect()]
         if not ids or not all(i.removeprefix("-").isdigit() for i in ids):
             raise ValueError(f"stored scan cursor at {self.path} is unreadable: {ids!r}")
         return min(map(int, ids))

@@ -7,7 +7,6 @@ available input and return what their sinks received.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +20,7 @@ from feedflow.session import run_dir
 from feedflow.sinks.search_index import SearchIndexSink
 from feedflow.sinks.tables import DocumentTableSink, TableSink
 from feedflow.sinks.topic import TopicSink
-from feedflow.sources.tables import read_table
+from feedflow.sources.tables import read_landed, read_table
 from feedflow.sources.topic import read_topic
 from feedflow.streaming.runner import StreamSpec, run_all
 
@@ -295,12 +294,8 @@ def raw_snapshot_landing(spark: SparkSession, root: str, folder: str | None = No
 
 def land_once(spark: SparkSession, df: DataFrame, target: str, key: str) -> None:
     """Append only rows whose key is not yet in the landed folder."""
-    try:
-        new = df.join(spark.read.parquet(target).select(key), key, "left_anti")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        new = df
+    landed = read_landed(spark.read.parquet, target)
+    new = df if landed is None else df.join(landed.select(key), key, "left_anti")
     new.write.mode("append").parquet(target)
 
 

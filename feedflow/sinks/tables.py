@@ -2,8 +2,8 @@
 
 Both take whole micro-batches through ``foreachBatch``.  Appends are plain by
 default, so a replayed batch is written again, which is what a JDBC append
-does; ``idempotent=True`` writes each batch under its batch id and replaces
-it on replay, so every row lands exactly once.
+does; ``idempotent=True``, for folders only, writes each batch under its batch
+id and replaces it on replay, so every row lands exactly once.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedflow.sources.tables import read_landed
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -33,6 +35,10 @@ class TableSink:
     properties: dict[str, str] = field(default_factory=dict)
     idempotent: bool = False
 
+    def __post_init__(self) -> None:
+        if self.idempotent and self.jdbc_url:
+            raise ValueError("a JDBC append cannot replace a replayed batch; leave idempotent off")
+
     @property
     def path(self) -> str:
         if self.folder is None:
@@ -52,13 +58,8 @@ class TableSink:
         """Everything that landed (offline backend), without the batch column."""
         if self.jdbc_url:
             return spark.read.jdbc(self.jdbc_url, self.table, properties=self.properties)
-        try:
-            df = spark.read.parquet(self.path)
-        except Exception:
-            if schema is None:
-                raise
-            return spark.createDataFrame([], schema)
-        return df.drop(BATCH_COLUMN)
+        df = spark.read.parquet(self.path) if schema is None else read_landed(spark.read.parquet, self.path)
+        return spark.createDataFrame([], schema) if df is None else df.drop(BATCH_COLUMN)
 
 
 def execute_jdbc(spark: SparkSession, url: str, statement: str, properties: dict[str, str] | None = None) -> None:
@@ -134,9 +135,8 @@ class DocumentTableSink:
         return f"{self.folder.rstrip('/')}/_{self.table}_sequence"
 
     def _issued_before(self, spark: SparkSession, batch_id: int) -> int:
-        try:
-            seq = spark.read.json(self._sequence_path())
-        except Exception:
+        seq = read_landed(spark.read.json, self._sequence_path())
+        if seq is None:
             return 0
         row = seq.filter(F.col("batch_id") < batch_id).agg(F.max("last_idx")).first()
         return int(row[0] or 0)

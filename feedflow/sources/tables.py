@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,3 +33,17 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
+
+
+def read_landed(read: Callable[[str], DataFrame], path: str) -> DataFrame | None:
+    """What jobs have written to ``path``, or None when nothing was written yet.
+
+    Any other failure to read is raised: taken for "no data", it would make a
+    job write everything again or restart its numbering.
+    """
+    try:
+        return read(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedflow.plans import activity, news, profiles
+from feedflow.sinks.search_index import SearchIndexSink
+from feedflow.sinks.tables import DocumentTableSink, TableSink
 
 
 def _rows(root: str, table: str) -> list[dict]:
@@ -133,3 +135,29 @@ def test_polling_lands_one_snapshot_per_tick(spark, tmp_path):
                                        timeout=0.5, retries=1, backoff=0.0).collect()
     assert sorted((r["tick"], r["request_id"]) for r in snaps) == [(t, i) for t in range(2) for i in range(3)]
     assert all(r["status"] is None and r["error"] and r["attempts"] == 2 for r in snaps)
+
+
+def test_only_a_missing_folder_counts_as_no_data(spark, tmp_path):
+    rows = spark.createDataFrame([(1,), (2,)], "n int")
+    assert TableSink("t", folder=str(tmp_path)).read(spark, rows.schema).count() == 0
+    assert SearchIndexSink("i", folder=str(tmp_path)).read(spark).count() == 0
+    # Deliberately damaged for the test: a text file where Parquet is expected.
+    (tmp_path / "t").mkdir()
+    (tmp_path / "t" / "part.parquet").write_text("not parquet")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        TableSink("t", folder=str(tmp_path)).read(spark, rows.schema)
+    with pytest.raises(Exception, match="(?i)parquet"):
+        news.land_once(spark, rows, str(tmp_path / "t"), "n")
+
+
+def test_document_numbers_go_on_after_a_restart_and_stay_on_replay(spark, tmp_path):
+    rows = spark.createDataFrame([("a",), ("b",)], "x string")
+    for batch in (0, 1, 1):
+        DocumentTableSink("docs", folder=str(tmp_path)).write_batch(rows, batch)
+    stored = DocumentTableSink("docs", folder=str(tmp_path)).read(spark)
+    assert sorted(r.idx for r in stored.collect()) == [1, 2, 3, 4]
+
+
+def test_a_database_table_refuses_to_promise_single_writes():
+    with pytest.raises(ValueError, match="JDBC"):
+        TableSink("t", jdbc_url="jdbc:none", idempotent=True)
