@@ -69,8 +69,13 @@ class Network:
 
     def word_inputs(self, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Gate inputs of words: the sum of their features' rows, over the root of their number."""
-        sums = np.add.reduceat(self.p["inputs"][rows], np.cumsum(sizes) - sizes)
-        return sums / np.sqrt(sizes)[:, None].astype(np.float32)
+        starts, out = np.cumsum(sizes) - sizes, np.empty((len(sizes), 6 * UNITS), np.float32)
+        # Some words at a time: their features' rows take many times the room of the sums.
+        for i in range(0, len(sizes), 4096):
+            some = slice(i, i + 4096)
+            taken = self.p["inputs"][rows[starts[i]:starts[i] + sizes[some].sum()]]
+            out[some] = np.add.reduceat(taken, starts[some] - starts[i])
+        return out / np.sqrt(sizes)[:, None].astype(np.float32)
 
     def run(self, x: np.ndarray, mask: np.ndarray, keep: bool = False) -> tuple:
         """Window logits for gate inputs ``x`` (windows, steps, gates); padding is masked out."""
