@@ -97,9 +97,9 @@ def decode_value(spark: SparkSession, root: str) -> DataFrame:
     return _topic(spark, root).select("partition", "offset", J.decode_text(F.col("value")).alias("value_text"))
 
 
-def activity_stream_parse(spark: SparkSession, root: str) -> DataFrame:
+def activity_stream_parse(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the topic from its earliest offset into typed rows; the checkpoint makes it resumable."""
-    work = run_dir(spark, "activity-parse")
+    work = work or run_dir(spark, "activity-parse")
     sink = TableSink("activity_records", folder=f"{work}/tables", idempotent=True)
     rows = parse_records(_topic(spark, root, stream=True)).select(
         "partition", "offset", "timestamp", "key_appid", "appid", "account_id", "name",
@@ -113,7 +113,7 @@ def _account_game_records(records: DataFrame) -> DataFrame:
     return parse_records(records).filter(F.col("appid").isNotNull() & F.col("account_id").isNotNull())
 
 
-def activity_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+def activity_stream_dedup(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Each (account, game) pair once, its first record by (timestamp, partition, offset) winning.
 
     The least record per pair is kept in the stream's state store with no
@@ -124,7 +124,7 @@ def activity_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
         "account_id", "appid", "timestamp", "partition", "offset", "playtime_forever")
     out = first_occurrence_stream(spark, rows, keys=["account_id", "appid"],
                                   order=["timestamp", "partition", "offset"],
-                                  work=run_dir(spark, "activity-dedup"), name="pairs")
+                                  work=work or run_dir(spark, "activity-dedup"), name="pairs")
     return out.select("account_id", "appid", "partition", "offset", "timestamp", "playtime_forever")
 
 
@@ -147,7 +147,7 @@ def hourly_rollup(per_account: DataFrame) -> DataFrame:
         F.sum("records").cast("bigint").alias("records"), F.count("account_id").alias("accounts"))
 
 
-def activity_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+def activity_counts_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Count records and distinct accounts per key appid and hour from the topic stream.
 
     The stream keeps per-(appid, hour, account) counts in checkpointed state
@@ -156,7 +156,7 @@ def activity_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """
     from feedflow.plans.prices import final_rows
 
-    work = run_dir(spark, "activity-counts")
+    work = work or run_dir(spark, "activity-counts")
     sink = TableSink("hour_accounts", folder=f"{work}/tables", idempotent=True)
     spec = StreamSpec("activity_counts", hourly_account_counts(_topic(spark, root, stream=True)), sink.write_batch,
                       f"{work}/checkpoints/counts", output_mode="update")

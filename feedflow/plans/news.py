@@ -121,13 +121,13 @@ def search_index_sink(spark: SparkSession, root: str) -> DataFrame:
     return job.index.read(spark)
 
 
-def checkpointed_append(spark: SparkSession, root: str) -> DataFrame:
+def checkpointed_append(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Index rows tagged with their record position, appended exactly once per item.
 
     The sink writes each micro-batch under its batch id and replaces it on a
     replay, so restarts between batches never add rows.
     """
-    work = run_dir(spark, "news-append")
+    work = work or run_dir(spark, "news-append")
     sink = TableSink("news_items", folder=f"{work}/tables", idempotent=True)
     records = _topic(spark, root)
     rows = N.index_rows(N.parse_envelopes(records, keep=("partition", "offset")), keep=("partition", "offset"))
@@ -136,29 +136,29 @@ def checkpointed_append(spark: SparkSession, root: str) -> DataFrame:
     return sink.read(spark)
 
 
-def news_item_mode_index(spark: SparkSession, root: str) -> DataFrame:
+def news_item_mode_index(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Index flat six-field messages (as the ingest job publishes them) into the item index."""
-    work = run_dir(spark, "news-item-mode")
+    work = work or run_dir(spark, "news-item-mode")
     sink = SearchIndexSink(NEWS_TOPIC, folder=f"{work}/index")
     rows = N.item_mode_rows(_topic(spark, root))
     run_all(spark, [StreamSpec("news_item_mode", rows, sink.write_batch, f"{work}/checkpoints/index")])
     return sink.read_documents(spark, INDEX_SCHEMA)
 
 
-def news_document_table(spark: SparkSession, root: str) -> DataFrame:
+def news_document_table(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Each parsed envelope as one JSON document under a table-assigned serial ``idx``."""
-    work = run_dir(spark, "news-documents")
+    work = work or run_dir(spark, "news-documents")
     sink = DocumentTableSink(NEWS_TOPIC, folder=f"{work}/tables")
     rows = N.parse_envelopes(_topic(spark, root), keep=())
     run_all(spark, [StreamSpec("news_documents", rows, sink.write_batch, f"{work}/checkpoints/documents")])
     return sink.read(spark)
 
 
-def topic_source(spark: SparkSession, root: str) -> DataFrame:
+def topic_source(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Every news topic record with key and value decoded as text, streamed from the start."""
     from feedflow.sources.topic import decoded_records
 
-    work = run_dir(spark, "news-topic-source")
+    work = work or run_dir(spark, "news-topic-source")
     sink = TableSink("records", folder=f"{work}/tables", idempotent=True)
     run_all(spark, [StreamSpec("news_records", decoded_records(_topic(spark, root)), sink.write_batch, f"{work}/checkpoints/records")])
     return sink.read(spark)
@@ -178,7 +178,7 @@ def parse_messages(spark: SparkSession, root: str) -> DataFrame:
         "partition", "offset", "appid", F.when(F.col("items") >= 0, F.col("items")).alias("items"))
 
 
-def news_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
+def news_dedup_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Each news item once, first occurrence winning, with state kept across restarts."""
     from feedflow.streaming.dedup import first_occurrence_stream
 
@@ -190,7 +190,7 @@ def news_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
         F.col("item.appid").alias("item_appid"), F.col("item.title").alias("title"), F.col("item.date").alias("date"),
     )
     out = first_occurrence_stream(spark, items, keys=["gid"], order=["timestamp", "partition", "offset", "item_pos"],
-                                  work=run_dir(spark, "news-dedup"))
+                                  work=work or run_dir(spark, "news-dedup"))
     return out.select("gid", "item_appid", "title", "date", "partition", "offset")
 
 

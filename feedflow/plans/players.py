@@ -131,7 +131,7 @@ def window_counts(readings_df: DataFrame, width: str = "10 minutes") -> DataFram
     ).select("appid", F.col("w.start").alias("window_start"), "readings", "max_count", "avg_count")
 
 
-def player_count_window_stream(spark: SparkSession, root: str) -> DataFrame:
+def player_count_window_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream count responses into ten-minute windows per game, repeated request ids counted once.
 
     Streaming ``dropDuplicates`` keeps the seen request ids in the state store
@@ -140,7 +140,7 @@ def player_count_window_stream(spark: SparkSession, root: str) -> DataFrame:
     """
     from feedflow.plans.prices import final_rows
 
-    work = run_dir(spark, "count-windows")
+    work = work or run_dir(spark, "count-windows")
     sink = TableSink("count_windows", folder=f"{work}/tables", idempotent=True)
     stream = stream_table(spark, root, "count_polls").dropDuplicates(["request_id"])
     df = with_counts(stream)

@@ -185,7 +185,7 @@ def window_aggregates(ticks: DataFrame, width: str = "1 minute", watermark: str
              "ticks", "avg_price", "min_price", "max_price")
 
 
-def price_window_stream(spark: SparkSession, root: str, watermark: str | None = None) -> DataFrame:
+def price_window_stream(spark: SparkSession, root: str, watermark: str | None = None, work: str | None = None) -> DataFrame:
     """Stream ticks into one-minute windows per symbol and return each window's final row.
 
     The aggregation runs in update mode: a window's row is re-emitted while it
@@ -194,7 +194,7 @@ def price_window_stream(spark: SparkSession, root: str, watermark: str | None =
     than that are ignored, as Structured Streaming defines); without one every
     tick counts however late it arrives.
     """
-    work = run_dir(spark, "price-windows")
+    work = work or run_dir(spark, "price-windows")
     sink = TableSink("price_windows", folder=f"{work}/tables", idempotent=True)
     ticks = ticks_of(stream_table(spark, root, "ticker_polls"))
     spec = StreamSpec("price_windows", window_aggregates(ticks, watermark=watermark), sink.write_batch,

@@ -27,7 +27,7 @@ from feedflow.operators.responses import (
 )
 from feedflow.session import run_dir
 from feedflow.sinks.topic import TopicSink
-from feedflow.sources.tables import read_table
+from feedflow.sources.tables import read_landed, read_table
 
 # Hits per discovery page; each page after the first resumes at the previous
 # page's last hit, so it brings QUOTA - 1 new ones.
@@ -299,12 +299,80 @@ def resumable_quota_scan(spark: SparkSession, root: str, quota: int = QUOTA) ->
     )
 
 
-def profile_discovery(spark: SparkSession, root: str, quota: int = QUOTA) -> DataFrame:
-    """Each discovered profile once, on the first page holding it, skipping ids already seen."""
-    ranked = ranked_hits(spark, root)
+class ProfileCrawl:
+    """The discovery crawl, with its cursor and seen set kept in the folder ``work``.
+
+    A step walks down from the stored cursor until it has filled ``pages`` pages
+    or passed ``probes`` ids. It lands its hits, publishes those not seen before,
+    keyed by their id, and then stores the cursor. Hits of stored steps belong to
+    the seen set, so cursor and set advance in one write. A step that was cut short
+    is done again under its number: in a topic folder it replaces what it had
+    sent; a live topic may get those records twice.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, work: str, sink: TopicSink | None = None,
+                 pages: int = 2000, probes: int = 10_000_000, quota: int = QUOTA):
+        if quota < 2:
+            raise ValueError("a page quota below 2 would never advance the cursor")
+        self.spark, self.root, self.work, self.pages, self.probes, self.quota = spark, root, work, pages, probes, quota
+        self.sink = sink or TopicSink(DISCOVERY_TOPIC, folder=f"{work}/topics")
+
+    def progress(self) -> tuple[int, int | None, int]:
+        """The number of the next step, the id that the last one stopped at, and the hits so far."""
+        stored = read_landed(self.spark.read.schema("cursor bigint, hits bigint, step int").json, f"{self.work}/cursor")
+        last = None if stored is None else stored.orderBy(F.col("step").desc()).first()
+        return (0, None, 0) if last is None else (last["step"] + 1, last["cursor"], last["hits"])
+
+    def hits(self) -> DataFrame:
+        """Hits of all stored steps: ``account_id, page, profile``."""
+        landed = read_landed(self.spark.read.parquet, f"{self.work}/hits")
+        if landed is None:
+            return self.spark.createDataFrame([], "account_id bigint, page bigint, profile string")
+        return landed.filter(F.col("step") < self.progress()[0]).select("account_id", "page", "profile")
+
+    def seen(self) -> DataFrame:
+        """Ids published before: the given seen set and all stored steps."""
+        return read_table(self.spark, self.root, "seen_accounts").select("account_id").union(self.hits().select("account_id"))
+
+    def advance(self) -> bool:
+        """Does one step; false when no probed id is left below the cursor."""
+        step, cursor, before = self.progress()
+        left = _probes(self.spark, self.root)
+        if cursor is not None:
+            left = left.filter(F.col("account_id") < cursor)
+        top = left.agg(F.max("account_id")).first()[0]
+        if top is None:
+            return False
+        low = top - self.probes + 1
+        # Pages share their border, so each brings one hit less than its quota; the first brings all.
+        want = self.pages * (self.quota - 1) + (before == 0)
+        order = F.col("account_id").desc()
+        found = probe_outcomes(left.filter(F.col("account_id") >= low)).filter(F.col("hit")).select(
+            "account_id", J.text_of(F.col("profile")).alias("profile")).orderBy(order).limit(want)
+        # The window runs over the hits of one step, which ``pages`` bounds.
+        rank = F.row_number().over(Window.orderBy(order)) + before
+        found.select("account_id", first_page(rank, self.quota).alias("page"), "profile").write.mode("overwrite").parquet(
+            f"{self.work}/hits/step={step}")
+
+        landed = self.spark.read.parquet(f"{self.work}/hits/step={step}")
+        new = landed.join(self.seen(), "account_id", "left_anti")
+        self.sink.write(new, F.col("account_id").cast("string"), F.col("profile"), batch_id=step)
+        n, last = landed.agg(F.count(F.lit(1)), F.min("account_id")).first()
+        self.spark.createDataFrame([(last if n == want else low, before + n)], "cursor bigint, hits bigint").coalesce(
+            1).write.mode("overwrite").json(f"{self.work}/cursor/step={step}")
+        return True
+
+
+def profile_discovery(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Crawls to the last probed id and returns each profile published, with the first page holding it.
+
+    Called again with the same ``work`` folder, it goes on where it stopped.
+    """
+    crawl = ProfileCrawl(spark, root, work or run_dir(spark, "discovery"))
+    while crawl.advance():
+        pass
     seen = read_table(spark, root, "seen_accounts").select("account_id")
-    new = ranked.join(seen, "account_id", "left_anti")
-    return new.select("account_id", first_page(F.col("rank"), quota).alias("page"), J.text_of(F.col("profile")).alias("profile"))
+    return crawl.hits().join(seen, "account_id", "left_anti")
 
 
 def first_n_hits(spark: SparkSession, root: str, cursor: int | None = None, n: int = QUOTA) -> DataFrame:
@@ -354,19 +422,6 @@ def id_space_gaps(spark: SparkSession, root: str) -> DataFrame:
     return gaps.select("gap_high", "gap_low", (F.col("gap_high") - F.col("gap_low") + 1).alias("size"))
 
 
-def publish_discovered(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Publish each discovered profile keyed by its id as text, then grow the seen set.
-
-    Each page is written before its cursor (the page's last hit) is stored,
-    so a restart resumes at the stored cursor with no gap and no repeat.
-    """
-    work = work or run_dir(spark, "discovery")
-    found = profile_discovery(spark, root)
-    sink = TopicSink(DISCOVERY_TOPIC, folder=f"{work}/topics")
-    sink.write(found, F.col("account_id").cast("string"), F.col("profile"))
-    return sink.read(spark)
-
-
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, one view per recorded table) stating what
 # the profile queries return; the tests compare the Spark jobs with it.

@@ -139,3 +139,41 @@ def test_failure_reports_name_the_first_failing_request(spark, tmp_path):
     want = {(1, 2, 11, "null response", 2), (3, 5, 14, "not JSON", 1)}
     assert {tuple(r) for r in profiles.profile_snapshot_failed_runs(spark, root).collect()} == want
     assert {tuple(r) for r in activity.recent_games_failed_runs(spark, root).collect()} == want
+
+
+def test_crawl_stopped_anywhere_leaves_no_gap_and_no_repeat(spark, tmp_path, monkeypatch):
+    """Steps cut short after landing, after publishing and after storing the cursor; one span has no hits."""
+    at = dt.datetime(2024, 1, 1)
+    probes = [(i, 0, i, 200, json.dumps({"response": {"players": [] if i % 3 == 0 or 40 <= i < 70 else [{"userid": i}]}}),
+               None, at) for i in range(1, 121)]
+    root = write_tables(spark, tmp_path, {
+        "profile_probes": (probes, "request_id long, run_id long, account_id long, status int, body string, error string, polled_at timestamp"),
+        "seen_accounts": ([(100, at), (100, at), (7, at)], "account_id long, first_seen_at timestamp")})
+    hits = [i for i in range(120, 0, -1) if i % 3 and not 40 <= i < 70]
+    want = {i: 0 if k < 10 else (k - 1) // 9 for k, i in enumerate(hits) if i not in (100, 7)}
+
+    def crawl():
+        return profiles.ProfileCrawl(spark, root, str(tmp_path / "work"), pages=1, probes=20)
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    for _ in range(2):
+        with monkeypatch.context() as m:  # stops before publishing
+            m.setattr(profiles.TopicSink, "write", stop)
+            with pytest.raises(KeyboardInterrupt):
+                crawl().advance()
+        with monkeypatch.context() as m:  # stops before the cursor is stored
+            publish = profiles.TopicSink.write
+            m.setattr(profiles.TopicSink, "write", lambda *a, **k: (publish(*a, **k), stop()))
+            with pytest.raises(KeyboardInterrupt):
+                crawl().advance()
+        assert crawl().advance()
+    steps = 2
+    while crawl().advance():
+        steps += 1
+    assert steps >= 6
+    sent = [int(r["key"]) for r in crawl().sink.read(spark).collect()]
+    assert sorted(sent) == sorted(want)
+    pages = {r["account_id"]: r["page"] for r in profiles.profile_discovery(spark, root, str(tmp_path / "work")).collect()}
+    assert pages == want

@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from feedflow.plans import activity, news, prices
+from feedflow.plans import activity, news, players, prices
+from helpers import assert_same_rows, spark_rows
 
 
 def _is_int(x) -> bool:
@@ -81,3 +83,26 @@ def test_fan_out_sinks_each_get_their_rows(spark, sf001):
     got = {r["sink"]: r["rows"] for r in news.stream_fan_out(spark, sf001).collect()}
     assert got["index"] == news.news_index_stream(spark, sf001).count()
     assert got["table"] == spark.read.parquet(f"{sf001}/news_topic.parquet").count()
+
+
+@pytest.mark.parametrize("job, table", [
+    (news.topic_source, "news_topic"), (news.checkpointed_append, "news_topic"),
+    (news.news_item_mode_index, "news_topic"), (news.news_document_table, "news_topic"),
+    (news.news_dedup_stream, "news_topic"), (activity.activity_stream_parse, "activity_topic"),
+    (activity.activity_stream_dedup, "activity_topic"), (activity.activity_counts_stream, "activity_topic"),
+    (prices.price_window_stream, "ticker_polls"), (players.player_count_window_stream, "count_polls"),
+])
+def test_stopped_stream_resumes_in_its_folder(spark, data_root, tmp_path, job, table):
+    whole = str(data_root / "sf0.001")
+    rows = spark.read.parquet(f"{whole}/{table}.parquet")
+    part = F.pmod(F.xxhash64(*rows.columns[:3]), F.lit(2))
+    work, got = str(tmp_path / "work"), None
+    for i in (0, 1, 2):  # the last call finds nothing new
+        rows.filter(part == i).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+        got = job(spark, str(tmp_path), work=work)
+    want = job(spark, whole)
+    if job is news.news_document_table:
+        ids = [r["idx"] for r in got.collect()]
+        assert sorted(ids) == list(range(1, len(ids) + 1))
+        got, want = got.select("items"), want.select("items")
+    assert_same_rows(spark_rows(got), spark_rows(want))
