@@ -359,43 +359,40 @@ def set_record_field(spark: SparkSession, root: str) -> DataFrame:
                     with_account(F.col("game"), F.col("account_id")).alias("record"))
 
 
-def publish_recent_games(spark: SparkSession, root: str, sink: TopicSink) -> DataFrame:
-    """Publish each recent game record keyed by appid text; return each message's delivery outcome."""
-    rows = _recent_games_parts(spark, root)[0]
-    value = with_account(F.col("game"), F.col("account_id"))
-    sink.write(rows, F.col("key"), value)
-    return deliveries(sink, rows, F.col("key"), value, F.col("run_id"))
+def recent_game_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The messages of the recently-played job: each game record, keyed by its appid as text."""
+    return _recent_games_parts(spark, root)[0].select(
+        "run_id", "request_id", "game_pos", "key", with_account(F.col("game"), F.col("account_id")).alias("value"))
 
 
 def keyed_topic_sink(spark: SparkSession, root: str) -> DataFrame:
     """Records as they land in the recently-played topic: equal keys share a partition."""
     sink = TopicSink(ACTIVITY_TOPIC, folder=f"{run_dir(spark, 'activity-publish')}/topics")
-    publish_recent_games(spark, root, sink)
+    sink.write(recent_game_messages(spark, root), F.col("key"), F.col("value"))
     return sink.read(spark).select("key", "value", "partition")
 
 
-def delivery_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per run: messages published, delivered and failed, with the run's status.
+def delivery_report(spark: SparkSession, root: str, sink: TopicSink | None = None) -> DataFrame:
+    """Publishes the recently-played records and reports what became of each.
 
-    Runs the job fails before publishing (an unreadable body) are reported
-    with zero messages and their reason, so every run is accounted for.
+    One row per message: its run, request and place, its key, and the topic and
+    partition it was found in afterwards, or the error; with them the numbers of
+    messages its run delivered and failed. A run that publishes nothing has one
+    row; if it failed, with its first failing request and the error.
     """
-    sink = TopicSink(ACTIVITY_TOPIC, folder=f"{run_dir(spark, 'activity-delivery')}/topics")
-    outcomes = publish_recent_games(spark, root, sink)
-    per_run = outcomes.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("delivered"), 1)).alias("delivered"),
-        F.count(F.when(~F.col("delivered"), 1)).alias("failed"),
-    ).withColumn("error", F.lit(None).cast("string"))
-    bad = recent_games_failed_runs(spark, root).select(
-        "run_id", F.lit(0).cast("bigint").alias("messages"), F.lit(0).cast("bigint").alias("delivered"),
-        F.lit(0).cast("bigint").alias("failed"), F.concat(F.lit("unreadable recently-played body for request "), F.col("request_id").cast("string")).alias("error"))
-    runs = _probes(spark, root).select("run_id").distinct()
-    report = per_run.unionByName(bad)
-    out = runs.join(report, "run_id", "left")
-    return out.select(
-        "run_id", F.coalesce("messages", F.lit(0)).alias("messages"), F.coalesce("delivered", F.lit(0)).alias("delivered"),
-        F.coalesce("failed", F.lit(0)).alias("failed"), "error")
+    work = run_dir(spark, "activity-delivery")
+    sink = sink or TopicSink(ACTIVITY_TOPIC, folder=f"{work}/topics")
+    recent_game_messages(spark, root).write.parquet(f"{work}/messages")
+    messages = spark.read.parquet(f"{work}/messages")
+    sink.write(messages, F.col("key"), F.col("value"))
+    deliveries(messages, sink.read(spark)).drop("value").write.parquet(f"{work}/outcomes")
+    outcomes = spark.read.parquet(f"{work}/outcomes")
+    counts = outcomes.groupBy("run_id").agg(F.count_if(F.col("error").isNull()).alias("run_delivered"),
+                                            F.count("error").alias("run_failed"))
+    unread = recent_games_failed_runs(spark, root).select(
+        "run_id", "request_id", F.concat(F.lit("nothing published: "), "reason").alias("error"))
+    runs = _probes(spark, root).select("run_id").distinct().join(counts, "run_id", "left").fillna(0, ["run_delivered", "run_failed"])
+    return runs.join(outcomes.unionByName(unread, allowMissingColumns=True), "run_id", "left")
 
 
 def next_cursor(spark: SparkSession, root: str) -> DataFrame:

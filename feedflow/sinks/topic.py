@@ -63,19 +63,22 @@ class TopicSink:
         return spark.read.parquet(self.path).drop(BATCH_COLUMN)
 
 
-def deliveries(sink: TopicSink, df: DataFrame, key: Column | None, value: Column, run: Column) -> DataFrame:
-    """Per-message outcome of a publish: topic, partition and key, or the error.
+def deliveries(messages: DataFrame, landed: DataFrame) -> DataFrame:
+    """Adds to each message where it landed: ``topic`` and ``partition``, or the ``error``.
 
-    Spark's Kafka writer has no per-record callback, so outcomes are decided
-    from the record itself: a record without a value cannot be sent and is
-    reported as an error; the others are delivered to their partition.  One
-    failed record never stops the rest.
+    ``messages`` hold a text ``key`` and a ``value``; ``landed`` are the topic's
+    records, read back after the publish. Equal messages cannot be told apart:
+    when fewer records landed than were sent, all of them count as failed.
     """
-    recs = df.select(run.alias("run_id"), (key.cast("binary") if key is not None else F.lit(None).cast("binary")).alias("key"), value.cast("string").alias("value"))
-    part = F.pmod(F.xxhash64(F.col("key")), F.lit(sink.partitions)).cast("int")
-    err = F.when(F.col("value").isNull(), F.lit("value is null"))
-    return recs.select(
-        "run_id", F.lit(sink.topic).alias("topic"),
-        F.when(err.isNull(), F.when(F.col("key").isNotNull(), part)).alias("partition"),
-        F.col("key").cast("string").alias("key"), err.alias("error"), err.isNull().alias("delivered"),
-    )
+    same = [F.col("key").cast("string").alias("key"), F.xxhash64("value").alias("_value")]
+    found = landed.groupBy(*same).agg(F.count(F.lit(1)).alias("_landed"), F.first("topic").alias("topic"),
+                                      F.first("partition").alias("partition"))
+    sent = messages.groupBy(*same).agg(F.count(F.lit(1)).alias("_sent"))
+    s, f = sent.alias("s"), found.alias("f")
+    groups = s.join(f, F.col("s.key").eqNullSafe(F.col("f.key")) & (F.col("s._value") == F.col("f._value")), "left").select(
+        F.col("s.key").alias("_key"), F.col("s._value").alias("_hash"), "_sent", "_landed", "topic", "partition")
+    out = messages.join(groups, F.col("key").eqNullSafe(F.col("_key")) & (F.xxhash64("value") == F.col("_hash")), "left")
+    error = (F.when(F.col("value").isNull(), "value is null").when(F.col("_landed").isNull(), "not found in the topic")
+             .when(F.col("_landed") < F.col("_sent"), "fewer copies in the topic than sent"))
+    return out.select(*messages.columns, F.when(error.isNull(), F.col("topic")).alias("topic"),
+                      F.when(error.isNull(), F.col("partition")).alias("partition"), error.alias("error"))

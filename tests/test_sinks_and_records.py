@@ -11,6 +11,7 @@ import pytest
 from feedflow.plans import activity, news, profiles
 from feedflow.sinks.search_index import SearchIndexSink
 from feedflow.sinks.tables import DocumentTableSink, TableSink
+from feedflow.sinks.topic import TopicSink
 
 
 def _rows(root: str, table: str) -> list[dict]:
@@ -115,15 +116,33 @@ def test_index_sink_documents_equal_index_rows(spark, sf001):
     assert got == want
 
 
-def test_delivery_report_accounts_for_every_run(spark, sf001):
-    published = Counter(r["run_id"] for r in activity.recent_games(spark, sf001).collect())
+class LossySink(TopicSink):
+    """Loses every message with an odd key, as a failing broker might."""
+
+    def write(self, df, key, value, batch_id=0):
+        super().write(df.filter(key.cast("long") % 2 == 0), key, value, batch_id)
+
+
+def test_delivery_report_tells_lost_messages_from_landed_ones(spark, sf001, tmp_path):
+    rows = {(r["request_id"], r["game_pos"]): r for r in activity.recent_games(spark, sf001).collect()}
+    published = Counter(r["run_id"] for r in rows.values())
     runs = {r["run_id"] for r in _rows(sf001, "game_probes")}
-    report = {r["run_id"]: r for r in activity.delivery_report(spark, sf001).collect()}
-    assert set(report) == runs
-    for run, r in report.items():
-        assert r["messages"] == published.get(run, 0) == r["delivered"] + r["failed"]
-        if r["error"] is not None:
-            assert r["messages"] == 0
+    failed = {r["run_id"] for r in activity.recent_games_failed_runs(spark, sf001).collect()}
+    for sink in (None, LossySink("games", folder=str(tmp_path))):
+        report = activity.delivery_report(spark, sf001, sink).collect()
+        sent = [r for r in report if r["game_pos"] is not None]
+        assert {r["run_id"] for r in report} == runs
+        assert all(r["run_delivered"] + r["run_failed"] == published[r["run_id"]] for r in report)
+        assert {r["run_id"] for r in report if r["game_pos"] is None and r["error"]} == failed
+        assert {r["run_id"] for r in report if r["game_pos"] is None} == runs - set(published)
+        assert len(sent) == len(rows) and {(r["request_id"], r["game_pos"]) for r in sent} == set(rows)
+        lost = Counter()
+        for r in sent:
+            gone = sink is not None and (r["key"] is None or int(r["key"]) % 2 == 1)
+            assert (r["error"] is not None) == gone == (r["partition"] is None)
+            lost[r["run_id"]] += gone
+        assert all(r["run_failed"] == lost[r["run_id"]] for r in sent)
+
 
 
 def test_polling_lands_one_snapshot_per_tick(spark, tmp_path):
