@@ -8,8 +8,8 @@ share into a single task.  The operators here avoid that:
   does: range-partition and sort, count rows per partition (one small row per
   partition reaches the driver), then add each partition's starting offset.
 * ``running_max_before`` computes, per group, the greatest value over rows
-  earlier in an order.  Rows are cut into chunks at approximate quantiles of
-  the order column, so a hot group spreads over many tasks; chunk maxima form
+  earlier in an order.  Rows are cut into chunks of the order column,
+  so a hot group spreads over many tasks; chunk maxima form
   a small table whose prefix maxima are joined back.
 """
 
@@ -52,22 +52,13 @@ def global_rank(df: DataFrame, order: list[Column], rank: str = "rank", partitio
 
 
 def running_max_before(df: DataFrame, group: str, order: str, value: str, out: str,
-                       rows_per_chunk: int = 1_000_000, rel_error: float = 0.001) -> DataFrame:
+                       rows_per_chunk: int = 1_000_000) -> DataFrame:
     """Add ``out``: the greatest ``value`` over rows of the same ``group`` with a lower ``order``.
 
-    Null for each group's first row.  Orders are assumed distinct within a
-    group (topic offsets are).
+    Null for each group's first row.  Orders are whole numbers, distinct within
+    a group and mostly without gaps, as topic offsets are.
     """
-    spark = df.sparkSession
-    total = df.count()
-    chunks = max(1, min(10_000, total // max(1, rows_per_chunk)))
-    if chunks > 1:
-        probs = [i / chunks for i in range(1, chunks)]
-        bounds = sorted(set(df.approxQuantile(order, probs, rel_error)))
-        edges = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<long>")
-        chunk = F.size(F.filter(edges, lambda b: b < F.col(order)))
-    else:
-        chunk = F.lit(0)
+    chunk = F.floor(F.col(order) / F.lit(rows_per_chunk))
     c = df.withColumn("_chunk", chunk)
     per_chunk = c.groupBy(group, "_chunk").agg(F.max(value).alias("_cmax"))
     # Prefix maxima over earlier chunks: a window over the small chunk table.

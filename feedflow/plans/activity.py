@@ -182,15 +182,13 @@ def quarantine_late(spark: SparkSession, records: DataFrame, folder: str,
                     late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Write late records to ``<folder>/quarantine`` and return the others unchanged.
 
-    The tagged frame is written once (it is the cut in lineage), then both
-    outputs read from it.
+    Only positions and times are shuffled to find the late ones.
     """
-    tagged = late_records(records, late_after_seconds)
-    tagged.write.mode("overwrite").parquet(f"{folder}/tagged")
-    t = spark.read.parquet(f"{folder}/tagged")
-    t.filter(F.col("late")).select("partition", "offset", "timestamp", "lag_seconds").write.mode("overwrite").parquet(
-        f"{folder}/quarantine")
-    return t.filter(~F.col("late")).select(*records.columns)
+    narrow = records.select("partition", "offset", "timestamp")
+    late_records(narrow, late_after_seconds).filter(F.col("late")).select(
+        "partition", "offset", "timestamp", "lag_seconds").write.mode("overwrite").parquet(f"{folder}/quarantine")
+    late = records.sparkSession.read.parquet(f"{folder}/quarantine")
+    return records.join(late, ["partition", "offset"], "left_anti").select(*records.columns)
 
 
 def late_record_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -301,7 +301,8 @@ def land_once(spark: SparkSession, df: DataFrame, target: str, key: str) -> None
 
 def _item_sightings(spark: SparkSession, root: str) -> DataFrame:
     """(gid, item fields, response polled_at, request_id, item_pos) for every item of a readable response."""
-    df = _responses(spark, root, status=200)
+    # Copies of a response change no item row, so whole bodies need no dedup.
+    df = read_table(spark, root, "news_responses").filter(F.col("status") == 200)
     # Exploding drops responses without an items array; a filter on the parsed
     # array would be pushed below the parse and parse every body twice.
     items = N.explode_items(N.response_items(df).select("request_id", "polled_at", "items"), "items", pos="item_pos")

@@ -49,9 +49,8 @@ def with_counts(polls: DataFrame) -> DataFrame:
 
 def readings(polls: DataFrame) -> DataFrame:
     """Readable counts: distinct requests with status 200 and an integer ``response.player_count``."""
-    # Copies of a request are identical rows, so the status filter can run
-    # before the dedup and reach the Parquet scan.
-    df = with_counts(distinct_requests(polls.filter(F.col("status") == 200)))
+    # The body is parsed in the scan and dropped, so only narrow rows are shuffled.
+    df = distinct_requests(with_counts(polls.filter(F.col("status") == 200)).drop("body", "error"))
     return df.filter(F.col("_reading").isNotNull()).withColumn("reading", F.col("_reading"))
 
 
@@ -65,21 +64,21 @@ def _tracked(spark: SparkSession, root: str) -> DataFrame:
 
 def player_count_source(spark: SparkSession, root: str) -> DataFrame:
     """One count per recorded request: 0 for failed requests, null and flagged for unreadable successes."""
-    df = with_counts(distinct_requests(_polls(spark, root)))
+    df = distinct_requests(with_counts(_polls(spark, root)).drop("body", "error"))
     return df.select("request_id", "run_id", "appid", "status", "failed", "player_count")
 
 
 def dimension_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each request of a tracked game paired with the game's configured name."""
-    df = distinct_requests(_polls(spark, root)).select("request_id", "appid")
+    df = distinct_requests(_polls(spark, root).select("request_id", "appid"))
     return lookup_join(df, _tracked(spark, root), "appid").select("request_id", "appid", "game")
 
 
 def _count_records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    df = with_counts(distinct_requests(_polls(spark, root)))
-    df = lookup_join(df, _tracked(spark, root), "appid")
-    bad = failed_runs(df, F.col("failed"), "appid")
-    good = drop_failed_runs(df, F.col("failed"))
+    df = lookup_join(with_counts(_polls(spark, root)), _tracked(spark, root), "appid")
+    # Only failed responses keep their bodies in a shuffle, for the reason.
+    bad = failed_runs(distinct_requests(df.filter("failed")), F.col("failed"), "appid")
+    good = distinct_requests(drop_failed_runs(df.drop("body", "error"), F.col("failed")))
     rows = good.select("run_id", "request_id", "appid", "game", "status", "player_count",
                        stamp_zoned(F.col("run_started_at"), RUN_ZONE).alias("timestamp"))
     return rows, bad
@@ -142,8 +141,8 @@ def player_count_window_stream(spark: SparkSession, root: str, work: str | None
 
     work = work or run_dir(spark, "count-windows")
     sink = TableSink("count_windows", folder=f"{work}/tables", idempotent=True)
-    stream = stream_table(spark, root, "count_polls").dropDuplicates(["request_id"])
-    df = with_counts(stream)
+    polls = stream_table(spark, root, "count_polls").filter(F.col("status") == 200)
+    df = with_counts(polls).select("request_id", "appid", "status", "polled_at", "_reading").dropDuplicates(["request_id"])
     df = df.filter((F.col("status") == 200) & F.col("_reading").isNotNull()).withColumn("reading", F.col("_reading"))
     spec = StreamSpec("count_windows", window_counts(df), sink.write_batch, f"{work}/checkpoints/windows",
                       output_mode="update")

@@ -74,15 +74,15 @@ def explode_players(spark: SparkSession, root: str) -> DataFrame:
 
 def format_profile_times(spark: SparkSession, root: str, zone: str = "UTC") -> DataFrame:
     """Creation and last-logoff times of each response's first profile as ``yyyy/MM-dd HH:mm:ss`` in ``zone``."""
-    df = distinct_requests(_probes(spark, root).filter(F.col("status") == 200))
+    df = _probes(spark, root).filter(F.col("status") == 200)
     df = df.select("request_id", players_of(J.parse(F.col("body"))).alias("players"))
     df = df.filter(F.size("players") > 0).select("request_id", F.get("players", 0).alias("p"))
     p = F.col("p")
-    return df.select(
+    return distinct_requests(df.select(
         "request_id",
         render_epoch(J.as_int(J.get(p, "$.timecreated")), zone).alias("created"),
         render_epoch(J.as_int(J.get(p, "$.lastlogoff")), zone).alias("lastlogoff"),
-    )
+    ))
 
 
 def first_per_key(spark: SparkSession, root: str) -> DataFrame:
@@ -249,8 +249,8 @@ def probe_outcomes(probes: DataFrame) -> DataFrame:
 
 
 def ranked_hits(spark: SparkSession, root: str) -> DataFrame:
-    """Hits ranked 1.. by account id descending (distributed rank)."""
-    hits = probe_outcomes(_probes(spark, root)).filter(F.col("hit"))
+    """Ids of hits ranked 1.. descending (distributed rank)."""
+    hits = probe_outcomes(_probes(spark, root)).filter(F.col("hit")).select("account_id")
     return global_rank(hits, [F.col("account_id").desc()], rank="rank")
 
 
