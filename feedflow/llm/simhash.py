@@ -65,7 +65,8 @@ def spanning_links(prints: list[int], max_bits: int) -> list[tuple[int, int]]:
     while len(rest):
         if not reached:
             reached, rest = [rest[0]], rest[1:]
-        near = np.bitwise_count(rest ^ (x := reached.pop())) <= max_bits
+        # Counted unsigned: of a signed number, NumPy counts the bits of the absolute value.
+        near = np.bitwise_count((rest ^ (x := reached.pop())).view(np.uint64)) <= max_bits
         found, rest = rest[near], rest[~near]
         links += [(int(x), int(y)) for y in found]
         reached += list(found)

@@ -151,6 +151,13 @@ def test_chunks_of_a_crowded_block_lose_no_link(spark, monkeypatch):
     assert {tuple(x) for x in got} == {(p, g) for p, g in group.items() if sizes[g] > 1}
 
 
+def test_links_count_the_sign_bit_once():
+    base = 0x1234_5678_9ABC_DEF0
+    for bits, near in [((63,), True), ((63, 0), True), ((63, 40, 7), True), ((63, 40, 7, 1), False), (range(53, 64), False)]:
+        pair = sorted([base, (base ^ sum(1 << b for b in bits)) - (1 << 64)])
+        assert simhash.spanning_links(pair, 3) == ([tuple(pair)] if near else [])
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(60)] + [(7, 7), (3, 2)]
     got = components.connected_components(spark.createDataFrame(links, "x long, y long")).collect()
