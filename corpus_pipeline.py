@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """Keeps the document with the smallest id of each near-duplicate group."""
     groups = near_duplicate_groups(docs)
     first = F.min(F.struct("doc_id", "text_hash"))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select(
+    kept = groups.groupBy("component").agg(first.alias("first")).select(
         F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
     same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_hash"))
     return docs.join(kept, same).dropDuplicates(["kept_id", "kept_hash"]).select(*docs.columns)

@@ -101,14 +101,15 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, blocks: int =
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                           blocks: int = BLOCKS) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``fingerprint`` (long) and ``component_id`` of every document.
-
-    The component is the smallest ``doc_id`` reachable over fingerprints at most
-    ``max_bits`` apart. Texts without words, null ones included, have
-    fingerprint zero and are linked like any other. A null ``doc_id`` never
-    names a component unless no member has an id. ``text_hash`` tells apart
-    rows that repeat an id. More ``blocks`` make rarer keys, for corpora of
-    billions of documents.
+    """``doc_id``, ``text_hash``, ``fingerprint`` (long), ``component`` and ``component_id`` of every document.
+
+    ``component`` is the smallest fingerprint reachable over fingerprints at most
+    ``max_bits`` apart and tells components apart. ``component_id`` is the smallest
+    ``doc_id`` in it, which components may share where ids repeat or are null; a
+    null ``doc_id`` never names a component unless no member has an id. Texts
+    without words, null ones included, have fingerprint zero and are linked like
+    any other. ``text_hash`` tells apart rows that repeat an id. More ``blocks``
+    make rarer keys, for corpora of billions of documents.
     """
     def scan(texts: list[bytes | None]) -> list:
         return [fingerprints(texts, shingle)]
@@ -120,8 +121,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bit
     joined = (prints.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .withColumn("component", F.coalesce("component", "fingerprint")))
     ids = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = joined.join(ids, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    named = joined.join(ids, "component").select("fingerprint", "component", "component_id")
+    return marked.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component", "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedflow.llm import (
     components,
     decontamination,
@@ -151,6 +152,13 @@ def test_chunks_of_a_crowded_block_lose_no_link(spark, monkeypatch):
     assert {tuple(x) for x in got} == {(p, g) for p, g in group.items() if sizes[g] > 1}
 
 
+def test_one_document_of_each_component_stays(spark):
+    texts = ["red stones in the river", "a lamp lit the garden", "oxen gather at dawn today"]
+    rows = [(None, t) for t in texts] + [(None, texts[0]), (1, "first text of an id"), (1, "quite another one, same id"), (2, "first text of an id")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert counted(kept, "doc_id", "text") == Counter(set(rows[:-1]))
+
+
 def test_links_count_the_sign_bit_once():
     base = 0x1234_5678_9ABC_DEF0
     for bits, near in [((63,), True), ((63, 0), True), ((63, 40, 7), True), ((63, 40, 7, 1), False), (range(53, 64), False)]:
