@@ -18,15 +18,20 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 WINDOW = 20
-# Unbroken strings of at least a window with a digit and a letter in them.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])"
-             r"[A-Za-z0-9+/_-]{20,}+={0,2}")
+# Unbroken strings of at least a window with a digit and a letter, or with letters of both cases, in them.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])"
+             r"|(?=[a-z+/_-]*+[A-Z])(?=[A-Z+/_-]*+[a-z]))[A-Za-z0-9+/_-]{20,}+={0,2}")
 # Bits per character that a window of random characters of the alphabet exceeds
 # nearly always, and one of words or numbers hardly ever.
 HEX_BITS, MIXED_BITS = 2.9, 3.8
+# Without digits, long names come near random strings; WORD and ODD_WORD tell most of them apart.
+LETTER_BITS = 3.5
 ALLOWED = (r"(?i)example|sample|dummy|placeholder|x{6}|(.)\1{7}|0123456789|abcdefgh"
-           r"|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
-           r"|^([a-z]+[/_-])+[a-z]*[0-9]{0,8}$")
+           r"|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$")
+NUMBERED_NAME = r"(?i)^([a-z]+[/_-])+[a-z]*[0-9]{0,8}$"
+# Words of a compound name, and those that are rare in one: capitals in a row and words of one or two letters.
+WORD = r"[A-Z]+[a-z]*|[a-z]+"
+ODD_WORD = r"[A-Z]{2,}[a-z]*|(?<![A-Za-z])[a-z](?![a-z])|[A-Z][a-z]?(?![a-z])"
 KINDS = ("assign", "access", "hex", "entropy")
 
 
@@ -72,6 +77,11 @@ def peak_entropy(string: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.filter(moves, lambda x: x["came"].isNotNull()), start, step, lambda s: s["peak"])
 
 
+def is_compound_name(string: Column) -> Column:
+    """Whether a string of letters reads as joined words: at most a third of them are odd."""
+    return 3 * F.regexp_count(string, F.lit(ODD_WORD)) <= F.regexp_count(string, F.lit(WORD))
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Adds ``secrets``, an array of ``(start, rank, end, kind)`` by start and then kind.
 
@@ -87,8 +97,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             F.lit(kind).alias("kind")))
 
     def random(s: Column) -> Column:
-        limit = F.when(s["found"].rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
-        return F.when(s["found"].rlike(ALLOWED), False).otherwise(peak_entropy(s["found"]) >= limit)
+        letters = ~s["found"].rlike("[0-9]")
+        limit = (F.when(s["found"].rlike("^[0-9a-fA-F]+$"), HEX_BITS).when(letters, LETTER_BITS)
+                 .otherwise(MIXED_BITS))
+        name = F.when(letters, is_compound_name(s["found"])).otherwise(s["found"].rlike(NUMBERED_NAME))
+        return F.when(s["found"].rlike(ALLOWED) | name, False).otherwise(peak_entropy(s["found"]) >= limit)
 
     assigned = F.filter(located(text, ASSIGN), lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 6)
     return docs.withColumn("secrets", F.sort_array(F.concat(

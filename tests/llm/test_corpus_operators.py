@@ -222,6 +222,17 @@ def test_secret_spans_match_plain_patterns(spark):
     assert clean[5].t == "blob [SECRET] end" and clean[7].t is None and clean[9].t == "x" * 3000 + " [SECRET]"
 
 
+def test_random_letters_are_secret_and_names_are_not(spark):
+    # The keys are random letters made up for the test.
+    r = random.Random(3)
+    keys = ["".join(r.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", k=32)) for _ in range(100)]
+    names = ["AbstractSingletonProxyFactoryBean", "getElementsByTagNameAndClass", "Users/Shared/Documents/Projects",
+             "Rindfleischetikettierungsgesetz", "the-Quick-Brown-Fox-Jumps"]
+    docs = spark.createDataFrame([(f"key {k} end",) for k in keys] + [(n,) for n in names], "text string")
+    found = {r.text for r in secrets.find_secrets(docs).where("exists(secrets, s -> s.kind = 'entropy')").collect()}
+    assert found.isdisjoint(names) and len(found) >= 97
+
+
 def test_peak_entropy_matches_recounted_windows(spark):
     r = random.Random(4)
     strings = ["".join(r.choices("abcdef0123XYZ", k=r.randrange(20, 60))) for _ in range(20)]
