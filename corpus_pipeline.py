@@ -49,8 +49,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Piece ids of each document that is left."""
-    return encode_pieces(docs, default_model()).select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"))
+    """Piece ids of each document that is left, and a digest of the text that they spell."""
+    return encode_pieces(docs, default_model(), decode=True).select(
+        "doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -97,6 +98,14 @@ def test_alignment_makes_optional_and_repeated_groups():
     assert html_text.align(["<h1>", "#", "<p>"], ["<h1>", "#", "<img>", "<p>"]) == ["<h1>", "#", ["?", "<img>"], "<p>"]
 
 
+def test_last_stage_decodes_what_it_encodes(spark, model):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "en", "s", "a river of stones")], "doc_id long, lang string, source string, text string")
+    row = corpus_pipeline.encode_documents(spark, docs, "").first()
+    assert row.n_tokens == len(row.ids) and row.decoded_sha256 == hashlib.sha256(b"a river of stones").hexdigest()
+
+
 def test_pipeline_keeps_document_columns(spark, sf001, model):
     import corpus_pipeline
 
