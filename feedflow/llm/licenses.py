@@ -21,16 +21,17 @@ SENTENCES = {
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
-    "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-names": "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "apache-header": "licensed under the apache license version 2 0 the license",
     "apache-comply": "you may not use this file except in compliance with the license",
     "free-program": "this program is free software",
     "free-library": "this library is free software",
-    "gpl-2": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "gpl-3": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "lgpl-2.1": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version",
-    "lgpl-3": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "agpl-3": "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "lgpl-terms": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation",
+    "agpl-terms": "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation",
+    "version-2": "either version 2 of the license or at your option any later version",
+    "version-2.1": "either version 2 1 of the license or at your option any later version",
+    "version-3": "either version 3 of the license or at your option any later version",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
@@ -56,18 +57,19 @@ NAMES = {
     "CC-BY-ND-4.0": ["cc by nd 4 0", "creative commons attribution noderivatives 4 0 international license"],
 }
 
-# Sentence identifiers that make up a licence, in order; other sentences may stand between them.
+# Sentence identifiers that make up a licence, in order; other sentences may stand between
+# them, but not between two in one string.
 RULES = {
     "MIT": ["mit-grant", "mit-notice", "as-is"],
     "ISC": ["isc-grant"],
     "BSD-3-Clause": ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"],
     "BSD-2-Clause": ["bsd-grant", "bsd-source", "bsd-binary"],
     "Apache-2.0": ["apache-header", "apache-comply"],
-    "GPL-2.0": ["free-program", "gpl-2"],
-    "GPL-3.0": ["free-program", "gpl-3"],
-    "LGPL-2.1": ["free-library", "lgpl-2.1"],
-    "LGPL-3.0": ["free-library", "lgpl-3"],
-    "AGPL-3.0": ["free-program", "agpl-3"],
+    "GPL-2.0": ["free-program", "gpl-terms version-2"],
+    "GPL-3.0": ["free-program", "gpl-terms version-3"],
+    "LGPL-2.1": ["free-library", "lgpl-terms version-2.1"],
+    "LGPL-3.0": ["free-library", "lgpl-terms version-3"],
+    "AGPL-3.0": ["free-program", "agpl-terms version-3"],
     "MPL-2.0": ["mpl-2"],
     "Unlicense": ["unlicense"],
 }
@@ -76,6 +78,13 @@ RULES = {
 MARKERS = r"(?i)licen[sc]e|permission|copyright|redistribut|warrant|free software|public domain|under\s"
 NOTICE = (r"^(?:(?:this|the) (?:work|software|project|program|code|file|text|document|content) is |all content is )?"
           r"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of the )?|^spdx license identifier ")
+# The holder in the last BSD clause may have any name, and one like "Example Inc." ends the sentence early.
+HOLDER = r"^neither the names? of (?:.* )?(?=nor the names of )"
+# A full stop, colon or semicolon before white space, but not in "v. 2.0"; and the comma that
+# some notices have where others have a semicolon, "Foundation, either version 3".
+SENTENCE_END = r"(?<!Identifier)(?!(?<=\b[vV])\.\s+[0-9])[.:;]\s+|,(?=[\s*#/;%-]+either\s)"
+# A line without words, apart from comment marks.
+PARAGRAPH_END = r"\n[\s*#/;%-]*\n"
 
 
 def sentence_ids(text: Column, boundary: str) -> Column:
@@ -87,7 +96,8 @@ def sentence_ids(text: Column, boundary: str) -> Column:
     def identifier(sentence: Column) -> Column:
         plain = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
         return F.coalesce(F.try_element_at(table, plain),
-                          F.try_element_at(table, F.regexp_replace(plain, NOTICE, "notice ")))
+                          F.try_element_at(table, F.regexp_replace(plain, NOTICE, "notice ")),
+                          F.try_element_at(table, F.regexp_replace(plain, HOLDER, "")))
 
     return F.filter(F.transform(F.split(text, boundary), identifier), lambda i: i.isNotNull())
 
@@ -108,8 +118,8 @@ def recognise_licenses(docs: DataFrame) -> DataFrame:
     none = F.array().cast("array<string>")
     marked = F.col("text").rlike(MARKERS)
     docs = docs.withColumns({
-        "by_sentence": F.when(marked, sentence_ids(F.col("text"), r"(?<!Identifier)[.:;]\s+|\n\s*\n")).otherwise(none),
-        "by_line": F.when(marked, sentence_ids(F.col("text"), r"(?<!Identifier)[.:;]\s+|\n")).otherwise(none)})
+        "by_sentence": F.when(marked, sentence_ids(F.col("text"), f"{SENTENCE_END}|{PARAGRAPH_END}")).otherwise(none),
+        "by_line": F.when(marked, sentence_ids(F.col("text"), f"{SENTENCE_END}|\\n")).otherwise(none)})
     named = [F.transform(F.filter(ids, lambda i: i.startswith("notice:")), lambda i: F.substr(i, F.lit(8)))
              for ids in ("by_sentence", "by_line")]
     ruled = F.array(*[F.when(matches(F.col("by_sentence"), rule) | matches(F.col("by_line"), rule), name)

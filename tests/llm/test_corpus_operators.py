@@ -253,6 +253,68 @@ def test_licenses(spark):
     assert got == {1: ["MIT"], 2: ["BSD-2-Clause"], 3: [], 4: [], 5: [], 6: ["Apache-2.0"], 7: []}
 
 
+GNU = """This {} is free software{} you can redistribute it and/or modify
+it under the terms of the GNU {} License as published by
+the Free Software Foundation{} either version {} of the License, or
+(at your option) any later version.
+
+It is distributed in the hope that it will be useful."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice,
+   this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """3. Neither the name of {} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+NOTICES = [
+    ("GPL-2.0", GNU.format("program", ";", "General Public", ";", "2")),
+    ("GPL-3.0", GNU.format("program", ":", "General Public", ",", "3")),
+    ("GPL-3.0", GNU.format("program", ";", "General Public", ";", "3")),
+    ("LGPL-2.1", GNU.format("library", ";", "Lesser General Public", ";", "2.1")),
+    ("LGPL-3.0", GNU.format("library", ":", "Lesser General Public", ",", "3")),
+    ("AGPL-3.0", GNU.format("program", ":", "Affero General Public", ",", "3")),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at"""),
+    ("BSD-2-Clause", BSD),
+    *[("BSD-3-Clause", BSD + BSD_NAMES.format(n)) for n in ("the copyright holder", "the University", "Example Inc.", "会社")],
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT"""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy"),
+]
+
+
+def test_every_rule_finds_its_standard_notice(spark):
+    assert {n for n, _ in NOTICES} == set(licenses.RULES)
+    texts = [(n, t) for n, t in NOTICES]
+    texts += [(n, "/*\n * Copyright 2020 Somebody\n *\n * " + t.replace("\n", "\n * ") + "\n */\nint x;") for n, t in NOTICES]
+    got = licenses.recognise_licenses(spark.createDataFrame(texts, "name string, text string")).collect()
+    assert [(r.name, r.licenses) for r in got if r.licenses != [r.name]] == []
+
+
 def test_known_license_sentences_are_marked():
     known = [*licenses.SENTENCES.values(), *(f"under {n}" for names in licenses.NAMES.values() for n in names)]
     pattern = re.compile(licenses.MARKERS)
