@@ -17,6 +17,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from feedflow.llm.texts import read_table
+from feedflow.session import run_dir
 
 SHARDS = 24
 OVERHEAD_BYTES = 8
@@ -99,17 +100,29 @@ def plan_moves(blocks: list[tuple], shards: int) -> tuple[list[dict], list[tuple
     return plans, ends
 
 
+def text_size() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + OVERHEAD_BYTES
+
+
+def text_crc32() -> Column:
+    return F.crc32(F.coalesce("text", F.lit("")))
+
+
+def row_hash(docs: DataFrame) -> Column:
+    """A hash of all columns; which of them are null counts too."""
+    return F.xxhash64(*[x for c in docs.columns for x in (F.col(c), F.col(c).isNull())])
+
+
 def reshard(docs: DataFrame, old_shard: Column, shards: int = SHARDS) -> DataFrame:
-    """``doc_id``, ``size``, ``text_crc32``, ``old_shard``, ``shard`` and ``slot`` of every row.
+    """``doc_id``, ``size``, ``text_crc32``, ``row_hash``, ``old_shard``, ``shard`` and ``slot`` of every row.
 
     Shards' row counts differ by one at most and slots run from 0 without gaps.
     Rows whose old shard is null or no longer exists all move. A null text has no
     bytes. Rows that repeat in all of these columns are interchangeable. Only
     counts per old shard and size class, an eighth of an octave, reach the driver.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + OVERHEAD_BYTES
-    rows = docs.select("doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-                       old_shard.cast("int").alias("old_shard"))
+    rows = docs.select("doc_id", text_size().alias("size"), text_crc32().alias("text_crc32"),
+                       row_hash(docs).alias("row_hash"), old_shard.cast("int").alias("old_shard"))
     rows = rows.withColumn("size_class", F.floor(8 * F.log2("size")).cast("int")).checkpoint()
     blocks = rows.groupBy("old_shard", "size_class").agg(F.count("*"), F.sum("size")).collect()
     plans, ends = plan_moves(sorted(map(tuple, blocks), key=lambda b: (b[0] is None, b)), shards)
@@ -126,7 +139,7 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = SHARDS) -> DataFra
                .join(plan.withColumnsRenamed({"old_shard": "o", "size_class": "c"}),
                      F.col("old_shard").eqNullSafe(F.col("o")) & (F.col("size_class") == F.col("c")))
                .select(*[F.col(b).alias(f"{b}_") for b in block], "rank_from", "stay", "slot_from", "line_from"))
-    order = W.partitionBy(*block).orderBy("doc_id", "text_crc32", "size")
+    order = W.partitionBy(*block).orderBy("doc_id", "text_crc32", "size", "row_hash")
     same = [F.col(b).eqNullSafe(F.col(f"{b}_")) for b in block]
     rank = F.col("rank_from") + F.col("in_part") - 1
     place = F.col("line_from") + F.col("rank") - F.col("stay")
@@ -139,7 +152,7 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = SHARDS) -> DataFra
     return (rows.withColumn("in_part", F.row_number().over(order))
             .join(offsets, same).withColumn("rank", rank).withColumn("place", place)
             .withColumn("target", F.when(~stays, target))
-            .select("doc_id", "size", "text_crc32", "old_shard",
+            .select("doc_id", "size", "text_crc32", "row_hash", "old_shard",
                     F.when(stays, F.col("old_shard")).otherwise(F.col("target.shard")).cast("int").alias("shard"),
                     F.when(stays, F.col("slot_from") + F.col("rank"))
                     .otherwise(F.col("place") + F.col("target.add")).cast("long").alias("slot")))
@@ -149,23 +162,33 @@ def write_changed_shards(docs: DataFrame, placed: DataFrame, path: str) -> DataF
     """Writes the shards that gained or lost rows to ``path/shard=N``, in slot order.
 
     Shards whose rows all stayed are left as they are. Returns the changed shard
-    numbers; an old shard without new rows is listed but has no folder. Rows of
-    ``docs`` must be told apart by ``doc_id`` and text.
+    numbers; an old shard without new rows is listed but has no folder. Rows that
+    are equal in all columns are read once and written to each of their places.
     """
     moved = placed.where(~F.col("old_shard").eqNullSafe(F.col("shard")))
     changed = moved.select(F.explode(F.array("old_shard", "shard")).alias("shard")).na.drop().distinct()
-    key = [F.col("doc_id").alias("id_"), F.col("text_crc32").alias("crc_"), "shard", "slot"]
-    crc = F.crc32(F.coalesce("text", F.lit("")))
-    (docs.drop("shard", "slot").join(placed.join(changed, "shard", "left_semi").select(*key),
-                                     F.col("doc_id").eqNullSafe(F.col("id_")) & (crc == F.col("crc_")))
-     .drop("id_", "crc_").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    places = placed.join(changed, "shard", "left_semi").select(
+        F.col("row_hash").alias("hash_"), F.col("text_crc32").alias("crc_"), "shard", "slot")
+    rows = docs.withColumns({"hash_": row_hash(docs), "crc_": text_crc32()}).drop("shard", "slot")
+    (rows.dropDuplicates(["hash_", "crc_"]).join(places, ["hash_", "crc_"]).drop("hash_", "crc_")
+     .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(path))
     return changed
 
 
 def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's place after moving from one shard per source to even shards."""
+    """Moves documents from one shard per source to even shards and lists every document's place.
+
+    The changed shards are written to the shared folder, and their rows are listed as read from there.
+    """
     docs = read_table(spark, root, "documents")
-    placed = reshard(docs, F.pmod(F.xxhash64("source"), F.lit(SHARDS)))
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+    old_shard = F.pmod(F.xxhash64("source"), F.lit(SHARDS)).cast("int")
+    placed = reshard(docs, old_shard).checkpoint()
+    path = f"{run_dir(spark, 'shards')}/changed"
+    changed = write_changed_shards(docs, placed, path)
+    columns = docs.drop("shard", "slot").schema.add("slot", "long").add("shard", "integer")
+    written = spark.read.schema(columns).parquet(path).select(
+        "doc_id", text_size().alias("size"), text_crc32().alias("text_crc32"), "shard", "slot", old_shard.alias("old_shard"))
+    left = placed.join(changed, "shard", "left_anti").select(written.columns)
+    return written.union(left).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                                      F.lit(None).cast("int").alias("grown_shard"), "old_shard")

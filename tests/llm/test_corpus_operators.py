@@ -199,6 +199,17 @@ def test_changed_shards_are_written_whole(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 15
 
 
+def test_repeated_rows_are_written_once_each(spark, rows, tmp_path):
+    twice = rows + rows[:9] * 2 + [(r[0], r[1], "de", r[3], r[4]) for r in rows[:9]]
+    spark.createDataFrame(twice, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    got = sharding.balanced_shards(spark, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r.size) for r in got) == Counter((r[0], len((r[1] or "").encode()) + 8) for r in twice)
+    assert len({(r.shard, r.slot) for r in got}) == len(twice)
+    table = spark.createDataFrame(twice, SCHEMA)
+    sharding.write_changed_shards(table, sharding.reshard(table, F.lit(None), 4), str(tmp_path / "out"))
+    assert counted(spark.read.parquet(str(tmp_path / "out")), *table.columns) == Counter(twice)
+
+
 # The credentials below are made up for the test.
 SECRET_TEXTS = [
     'é password: "hunter2hunter" and token=short', "AKIA" + "Q7" * 8 + " x AKIA123", "deadbeef" * 3 + "0 " + "deadbeef" * 2,
