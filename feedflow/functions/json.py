@@ -16,13 +16,17 @@ Everything here is a built-in column expression evaluated in the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 # schema_of_variant names every JSON integer that fits 64 bits BIGINT.
 _INTEGER_KIND = "BIGINT"
 _STRING_KIND = "STRING"
+# Field of the element that marks the end of a text parsed with a schema.
+_END = "end of text"
 
 
 def decode_text(col: Column | str) -> Column:
@@ -34,13 +38,20 @@ def decode_text(col: Column | str) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
+# Spark's parsers stop after the first value and ignore what follows. So a text is parsed as
+# the first of two elements of an array, the second being a hash of the text: anything but
+# one whole value breaks the array or displaces the hash.
+def _first_if(array: Column, ends: Callable[[Column], Column]) -> Column:
+    """The first of an array's two elements, if ``ends`` holds for the second; evaluates the array once."""
+    whole = F.filter(F.array(array), lambda a: (F.size(a) == 2) & ends(F.get(a, F.lit(1))))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+
+
 def parse(text: Column | str) -> Column:
     """JSON text to a variant; null when the text is null or not one JSON value."""
     c = F.col(text) if isinstance(text, str) else text
-    # The parser stops after the first value. Inside an array in an object, anything
-    # but one whole value breaks the document or makes more than one element.
-    found = as_array(F.try_parse_json(F.concat(F.lit('{"k":['), c, F.lit("]}"))), "$.k")
-    return F.get(F.get(F.filter(F.array(found), lambda a: F.size(a) == 1), F.lit(0)), F.lit(0))
+    marked = F.concat(F.lit("["), c, F.lit(","), F.xxhash64(c), F.lit("]"))
+    return _first_if(as_array(F.try_parse_json(marked)), lambda end: F.try_variant_get(end, "$", "bigint") == F.xxhash64(c))
 
 
 def is_json(text: Column | str) -> Column:
@@ -102,15 +113,18 @@ def text_value(v: Column) -> Column:
     return F.when(kind(v) == _STRING_KIND, F.try_variant_get(v, "$", "string")).when(~is_null(v), F.to_json(v))
 
 
-def parse_with_schema(text: Column | str, schema: DataType | str) -> Column:
-    """Permissive fixed-schema parse (``from_json``).
+def parse_with_schema(text: Column | str, schema: StructType | str) -> Column:
+    """Permissive parse of a JSON object into a struct of the fields in ``schema``.
 
     Unknown fields are ignored, a field of the wrong JSON type is null, a JSON
-    boolean or number read into a string field becomes its text.  Null or
-    empty text gives a null struct; malformed text gives a struct of nulls.
+    boolean or number read into a string field becomes its text. Anything but one
+    whole JSON object gives a null struct.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, schema)
+    marked = F.concat(F.lit("["), c, F.lit(f',{{"{_END}":'), F.xxhash64(c), F.lit("}]"))
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    return _first_if(F.from_json(marked, ArrayType(StructType([*fields, StructField(_END, LongType())]))),
+                     lambda end: end.getField(_END) == F.xxhash64(c))
 
 
 def to_json_keep_nulls(col: Column) -> Column:

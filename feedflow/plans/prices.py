@@ -76,9 +76,17 @@ def _polls(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ticker_polls")
 
 
+# A price written as a JSON number. A quote inside a JSON string has a backslash before it.
+NUMBER_PRICE = r'(?<!\\)("price"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+
+
 def ticker_items(spark: SparkSession, root: str) -> DataFrame:
-    """Every item of every usable poll, bad prices included, price kept as text."""
-    rows = item_rows(_polls(spark, root), prefix_only=False)
+    """Every item of every usable poll, bad prices included, price kept as text.
+
+    Numbers are put in quotes before parsing, since a parsed 7.10 would come back as 7.1.
+    """
+    polls = _polls(spark, root).withColumn("body", F.regexp_replace("body", NUMBER_PRICE, '$1"$2"'))
+    rows = item_rows(polls, prefix_only=False)
     it = F.col("item")
     return rows.select("poll_id", "item_pos", "polled_at", J.as_str(J.get(it, "$.symbol")).alias("symbol"),
                        price_text(it).alias("price_text"))

@@ -31,6 +31,11 @@ def build_session(master: str | None = None, app_name: str = "feedflow", **conf:
     return b.getOrCreate()
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Lets JSON objects from outside repeat a key; the last value counts, as in most parsers."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints, streams and landed tables.
 

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from feedflow.session import accept_repeated_keys
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -14,6 +16,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch read of ``<root>/<name>.parquet``; filters and projections reach the scan."""
+    accept_repeated_keys(spark)
     return spark.read.parquet(table_path(root, name))
 
 
@@ -24,6 +27,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     filter; when the table is itself a folder of part files, that folder is
     watched.  The schema is taken from the table's footer.
     """
+    accept_repeated_keys(spark)
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)

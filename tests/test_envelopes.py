@@ -8,7 +8,8 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from feedflow.plans import news
+from feedflow.plans import news, prices
+from helpers import write_tables
 
 TEXT = ["gid", "title", "url", "is_external_url", "author", "contents", "feedlabel", "feedname"]
 
@@ -95,3 +96,37 @@ def test_flat_messages_indexed(spark, root):
                      None, None, None))
     got = sorted((tuple(r) for r in news.news_item_mode_index(spark, root).collect()), key=repr)
     assert got == sorted(want, key=repr)
+
+
+# Made-up texts and whether each is one JSON value.
+WHOLE = {'{"a":1}': True, ' [1, 2] ': True, "null": True, '{"a":1,"a":2}': True, '{"a":1} x': False, '{"a":1}{"b":2}': False,
+         "1,2": False, '1],"x":[2': False, "1] x": False, '1},"x":{"b":2': False, '{"a":1': False, "": False, " ": False}
+
+
+def test_only_whole_values_are_json(spark, tmp_path):
+    rows = [(i, 1, None, 200, text, None) for i, text in enumerate(WHOLE)]
+    root = write_tables(spark, tmp_path, {"news_responses": (
+        rows, "request_id bigint, appid bigint, polled_at timestamp, status int, body string, error string")})
+    landed = {r.body: r.body_json for r in news.raw_snapshot_landing(spark, root).collect()}
+    assert landed == WHOLE
+
+
+@pytest.mark.parametrize("value, appid, items", [
+    ('{"appid":1,"newsitems":[]}', 1, 0), ('{"appid":1,"newsitems":[]} x', None, None), ('[{"appid":1}]', None, None),
+    ('{"appid":"1","newsitems":[{"gid":"a"},{"gid":5}]}', None, 2), ('{"appid":2,"newsitems":"none"}', 2, None),
+    ('{"appid":3},{"appid":4}', None, None), ("7", None, None), ("", None, None), (None, None, None),
+])
+def test_envelopes_are_whole_objects(spark, tmp_path, value, appid, items):
+    record = (None, None if value is None else bytearray(value, "utf-8"), "game_news", 0, 1, None, 0)
+    root = write_tables(spark, tmp_path, {"news_topic": ([record], "key binary, value binary, topic string, partition int, "
+                                                                   "offset bigint, timestamp timestamp, timestampType int")})
+    assert [tuple(r)[2:] for r in news.parse_messages(spark, root).collect()] == [(appid, items)]
+
+
+def test_number_prices_keep_their_text(spark, tmp_path):
+    body = '[{"symbol":"A","price":7.10},{"symbol":"B","price":1e5},{"symbol":"C","price":" 7.10"},{"price":null},5,{"price":[1]}]'
+    root = write_tables(spark, tmp_path, {"ticker_polls": ([(1, 200, body)], "poll_id bigint, status int, body string")})
+    polls = spark.read.parquet(f"{root}/ticker_polls.parquet").selectExpr("*", "timestamp '2024-01-01' polled_at", "'' error")
+    polls.write.parquet(f"{root}/more/ticker_polls.parquet")
+    found = prices.ticker_items(spark, f"{root}/more").orderBy("item_pos").collect()
+    assert [r.price_text for r in found] == ["7.10", "1e5", " 7.10", None, None, None]
