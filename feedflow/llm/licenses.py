@@ -102,6 +102,22 @@ def sentence_ids(text: Column, boundary: str) -> Column:
     return F.filter(F.transform(F.split(text, boundary), identifier), lambda i: i.isNotNull())
 
 
+def complete_rules(ids: Column) -> Column:
+    """Names of the rules whose identifiers occur in order, found in one pass that counts each rule's matched ones."""
+    rules = F.array(*[F.array(*map(F.lit, rule)) for rule in RULES.values()])
+    names = F.array(*map(F.lit, RULES))
+
+    def step(matched: Column, at: Column) -> Column:
+        def grown(n: Column, rule: Column) -> Column:
+            wanted = F.get(F.get(rules, rule), n)
+            return n + F.coalesce((wanted == at["one"]) | (wanted == at["two"]), F.lit(False)).cast("int")
+        return F.transform(matched, grown)
+
+    found = F.transform(ids, lambda i, at: F.struct(i.alias("one"), F.concat_ws(" ", F.get(ids, at - 1), i).alias("two")))
+    matched = F.aggregate(found, F.array_repeat(F.lit(0), len(RULES)), step)
+    return F.array_compact(F.transform(matched, lambda n, rule: F.when(n == F.size(F.get(rules, rule)), F.get(names, rule))))
+
+
 def recognise_licenses(docs: DataFrame) -> DataFrame:
     """Adds ``sentence_ids`` and ``licenses`` (sorted, without repeats) to documents.
 
@@ -111,10 +127,6 @@ def recognise_licenses(docs: DataFrame) -> DataFrame:
     rule that fits wins. Null and empty texts have no licence. Existing columns of
     these names are replaced.
     """
-    def matches(ids: Column, rule: list[str]) -> Column:
-        return F.concat(F.lit(" "), F.concat_ws(" ", ids), F.lit(" ")).rlike(
-            " " + r" (?:\S+ )*?".join(r.replace(".", r"\.") for r in rule) + " ")
-
     none = F.array().cast("array<string>")
     marked = F.col("text").rlike(MARKERS)
     docs = docs.withColumns({
@@ -122,10 +134,9 @@ def recognise_licenses(docs: DataFrame) -> DataFrame:
         "by_line": F.when(marked, sentence_ids(F.col("text"), f"{SENTENCE_END}|\\n")).otherwise(none)})
     named = [F.transform(F.filter(ids, lambda i: i.startswith("notice:")), lambda i: F.substr(i, F.lit(8)))
              for ids in ("by_sentence", "by_line")]
-    ruled = F.array(*[F.when(matches(F.col("by_sentence"), rule) | matches(F.col("by_line"), rule), name)
-                      for name, rule in RULES.items()])
-    found = F.array_compact(F.array_distinct(F.concat(*named, ruled)))
-    three = matches(F.col("by_sentence"), RULES["BSD-3-Clause"]) | matches(F.col("by_line"), RULES["BSD-3-Clause"])
+    ruled = [complete_rules(F.col(ids)) for ids in ("by_sentence", "by_line")]
+    three = F.array_contains(F.concat(*ruled), "BSD-3-Clause")
+    found = F.array_distinct(F.concat(*named, *ruled))
     found = F.when(three, F.array_remove(found, "BSD-2-Clause")).otherwise(found)
     return docs.withColumns({"sentence_ids": F.array_distinct(F.concat("by_sentence", "by_line")),
                              "licenses": F.array_sort(found)}).drop("by_sentence", "by_line")

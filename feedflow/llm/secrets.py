@@ -28,7 +28,8 @@ HEX_BITS, MIXED_BITS = 2.9, 3.8
 LETTER_BITS = 3.5
 ALLOWED = (r"(?i)example|sample|dummy|placeholder|x{6}|(.)\1{7}|0123456789|abcdefgh"
            r"|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$")
-NUMBERED_NAME = r"(?i)^([a-z]+[/_-])+[a-z]*[0-9]{0,8}$"
+# The groups give nothing back, since retrying a path of thousands of parts exhausts the stack.
+NUMBERED_NAME = r"(?i)^(?:[a-z]++[/_-])++[a-z]*+[0-9]{0,8}$"
 # Words of a compound name, and those that are rare in one: capitals in a row and words of one or two letters.
 WORD = r"[A-Z]+[a-z]*|[a-z]+"
 ODD_WORD = r"[A-Z]{2,}[a-z]*|(?<![A-Za-z])[a-z](?![a-z])|[A-Z][a-z]?(?![a-z])"

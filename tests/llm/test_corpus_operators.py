@@ -326,6 +326,17 @@ def test_every_rule_finds_its_standard_notice(spark):
     assert [(r.name, r.licenses) for r in got if r.licenses != [r.name]] == []
 
 
+def test_very_long_texts_are_scanned_whole(spark):
+    """Texts made up of thousands of known sentences, or of one path with thousands of parts."""
+    bsd = dict(NOTICES)["BSD-2-Clause"]
+    texts = [(1, "This program is free software; " * 20_000 + "\n\n" + dict(NOTICES)["GPL-3.0"]), (2, f"{bsd}\n\n" * 1000),
+             (3, "/".join(["part"] * 20_000)), (4, "/".join(["part"] * 20_000) + " " + "0f1e2d3c" * 4)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = secrets.find_secrets(licenses.recognise_licenses(docs)).orderBy("doc_id").collect()
+    assert [r.licenses for r in found] == [["GPL-3.0"], ["BSD-2-Clause"], [], []]
+    assert [[s.kind for s in r.secrets if s.kind != "entropy"] for r in found] == [[], [], [], ["hex"]]
+
+
 def test_known_license_sentences_are_marked():
     known = [*licenses.SENTENCES.values(), *(f"under {n}" for names in licenses.NAMES.values() for n in names)]
     pattern = re.compile(licenses.MARKERS)
