@@ -31,7 +31,7 @@ from feedflow.operators.responses import (
 from feedflow.plans.profiles import profile_current_merge
 from feedflow.session import run_dir, shared_dir
 from feedflow.sinks.tables import TableSink
-from feedflow.sinks.topic import TopicSink, deliveries
+from feedflow.sinks.topic import TopicSink
 from feedflow.sources.tables import read_landed, read_table
 from feedflow.sources.topic import read_topic
 from feedflow.streaming.dedup import first_occurrence_stream
@@ -373,18 +373,13 @@ def keyed_topic_sink(spark: SparkSession, root: str) -> DataFrame:
 def delivery_report(spark: SparkSession, root: str, sink: TopicSink | None = None) -> DataFrame:
     """Publishes the recently-played records and reports what became of each.
 
-    One row per message: its run, request and place, its key, and the topic and
-    partition it was found in afterwards, or the error; with them the numbers of
+    One row per message: its run, request and place, its key, and the topic,
+    partition and offset it landed at, or the error; with them the numbers of
     messages its run delivered and failed. A run that publishes nothing has one
     row; if it failed, with its first failing request and the error.
     """
-    work = run_dir(spark, "activity-delivery")
-    sink = sink or TopicSink(ACTIVITY_TOPIC, folder=f"{work}/topics")
-    recent_game_messages(spark, root).write.parquet(f"{work}/messages")
-    messages = spark.read.parquet(f"{work}/messages")
-    sink.write(messages, F.col("key"), F.col("value"))
-    deliveries(messages, sink.read(spark)).drop("value").write.parquet(f"{work}/outcomes")
-    outcomes = spark.read.parquet(f"{work}/outcomes")
+    sink = sink or TopicSink(ACTIVITY_TOPIC, folder=f"{run_dir(spark, 'activity-delivery')}/topics")
+    outcomes = sink.publish(recent_game_messages(spark, root), F.col("key"), F.col("value")).withColumn("key", F.col("key").cast("string"))
     counts = outcomes.groupBy("run_id").agg(F.count_if(F.col("error").isNull()).alias("run_delivered"),
                                             F.count("error").alias("run_failed"))
     unread = recent_games_failed_runs(spark, root).select(

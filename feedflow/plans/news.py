@@ -260,10 +260,9 @@ def serialize_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_news(spark: SparkSession, root: str, sink: TopicSink) -> DataFrame:
-    """Run the ingest job and publish each message unkeyed to the news topic."""
+    """Run the ingest job and publish each message unkeyed to the news topic; returns what became of each."""
     msgs = news_messages(news_ingest(spark, root))
-    sink.write(msgs, None, F.col("value"))
-    return sink.read(spark)
+    return sink.publish(msgs, None, F.col("value"))
 
 
 def project_required(spark: SparkSession, root: str) -> DataFrame:

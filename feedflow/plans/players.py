@@ -101,9 +101,9 @@ def count_messages(rows: DataFrame) -> DataFrame:
 
 
 def publish_player_counts(spark: SparkSession, root: str, sink: TopicSink) -> DataFrame:
+    """Publish each run's counts keyed by game name; returns what became of each message."""
     msgs = count_messages(player_counts(spark, root))
-    sink.write(msgs, F.col("key"), F.col("value"))
-    return sink.read(spark)
+    return sink.publish(msgs, F.col("key"), F.col("value"))
 
 
 def stamp_zoned_runs(spark: SparkSession, root: str) -> DataFrame:

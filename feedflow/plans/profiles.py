@@ -229,9 +229,8 @@ def skip_empty(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_snapshot(spark: SparkSession, root: str, sink: TopicSink) -> DataFrame:
-    """Publish each snapshot profile unkeyed; a run without profiles sends nothing."""
-    sink.write(profile_snapshot(spark, root), None, F.col("profile"))
-    return sink.read(spark)
+    """Publish each snapshot profile unkeyed; returns what became of each. A run without profiles sends nothing."""
+    return sink.publish(profile_snapshot(spark, root), None, F.col("profile"))
 
 
 # --------------------------------------------------------------------------

@@ -8,7 +8,10 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from feedflow.plans import activity, news, profiles
+from pyspark.sql import functions as F
+
+from feedflow.functions.keys import murmur2
+from feedflow.plans import activity, news, players, profiles
 from feedflow.sinks.search_index import SearchIndexSink
 from feedflow.sinks.tables import DocumentTableSink, TableSink
 from feedflow.sinks.topic import TopicSink
@@ -116,11 +119,30 @@ def test_index_sink_documents_equal_index_rows(spark, sf001):
     assert got == want
 
 
-class LossySink(TopicSink):
-    """Loses every message with an odd key, as a failing broker might."""
+def picky_producer():
+    """A producer class of its own, so that it travels to the tasks whole."""
+    from types import SimpleNamespace
+
+    class PickyProducer:
+        """Refuses keys that are odd or null, some at once and some later, and values with a mark, as a broker might."""
+
+        def __init__(self):
+            self.waiting = []
+
+        def produce(self, topic, key, value, on_delivery):
+            if len(self.waiting) == 50:
+                raise BufferError("queue full")
+            if key is None:
+                raise ValueError("no key")
+            self.waiting.append((key, on_delivery))
 
-    def write(self, df, key, value, batch_id=0):
-        super().write(df.filter(key.cast("long") % 2 == 0), key, value, batch_id)
+        def flush(self):
+            for i, (key, told) in enumerate(self.waiting):
+                error = f"refused {key.decode()}" if int(key) % 2 else None
+                told(error, None if error else SimpleNamespace(partition=lambda: 3, offset=lambda i=i: i))
+            self.waiting = []
+
+    return PickyProducer
 
 
 def test_delivery_report_tells_lost_messages_from_landed_ones(spark, sf001, tmp_path):
@@ -128,7 +150,7 @@ def test_delivery_report_tells_lost_messages_from_landed_ones(spark, sf001, tmp_
     published = Counter(r["run_id"] for r in rows.values())
     runs = {r["run_id"] for r in _rows(sf001, "game_probes")}
     failed = {r["run_id"] for r in activity.recent_games_failed_runs(spark, sf001).collect()}
-    for sink in (None, LossySink("games", folder=str(tmp_path))):
+    for sink in (None, TopicSink("games", folder=str(tmp_path), make_producer=picky_producer())):
         report = activity.delivery_report(spark, sf001, sink).collect()
         sent = [r for r in report if r["game_pos"] is not None]
         assert {r["run_id"] for r in report} == runs
@@ -145,6 +167,38 @@ def test_delivery_report_tells_lost_messages_from_landed_ones(spark, sf001, tmp_
 
 
 
+def test_every_job_publishes_and_reports_each_message(spark, sf001, tmp_path):
+    """The jobs' own messages, one of them refused; a sink with servers needs no folder to be read."""
+    for publish, rows in ((news.publish_news, news.news_ingest), (players.publish_player_counts, players.player_counts),
+                          (profiles.publish_snapshot, profiles.profile_snapshot)):
+        sink = TopicSink(publish.__name__, folder=str(tmp_path))
+        outcomes = publish(spark, sf001, sink).collect()
+        assert len(outcomes) == rows(spark, sf001).count() == sink.read(spark).count() > 0
+        assert all(r.error is None and r.offset is not None and r.topic == sink.topic for r in outcomes)
+    with pytest.raises(Exception, match="(?i)kafka"):
+        TopicSink("t", servers="127.0.0.1:9").read(spark)
+
+
+def test_one_refused_record_does_not_stop_the_rest(spark, tmp_path):
+    sink = TopicSink("t", folder=str(tmp_path))
+    rows = spark.createDataFrame([(1, "a", "x"), (2, "b", "y" * 1_100_000), (3, None, None), (4, None, "z")], "id int, key string, value string")
+    for _ in range(2):  # a batch published again replaces itself
+        outcomes = {r.id: r for r in sink.publish(rows, F.col("key"), F.col("value"), batch_id=7).collect()}
+    assert {i: r.error for i, r in outcomes.items()} == {1: None, 2: "record too large", 3: "value is null", 4: None}
+    assert outcomes[1].partition is not None and outcomes[2].partition is None
+    assert sorted(r.value for r in sink.read(spark).collect()) == ["x", "z"]
+
+
+@pytest.mark.parametrize("key, number", [
+    ("21", -973932308), ("foobar", -790332482), ("a-little-bit-long-string", -985981536), ("abc", 479470107),
+    ("a-little-bit-longer-string", -1486304829), ("lkjh234lh9fiuh90y23oiuhsafujhadof229phr9h19h89h8", -58897971), (None, None),
+])
+def test_keys_are_placed_as_producers_place_them(spark, key, number):
+    """Published test values of the producers' key hash."""
+    found = spark.createDataFrame([(key,)], "key string").select(murmur2(F.col("key").cast("binary"))).first()[0]
+    assert found == (None if number is None else number & 0x7FFFFFFF)
+
+
 def test_polling_lands_one_snapshot_per_tick(spark, tmp_path):
     from feedflow.plans import requests
 
