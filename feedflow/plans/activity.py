@@ -18,20 +18,25 @@ joins broadcast ``game_titles`` only after checking its size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedflow.functions.buckets import utc_floor
 from feedflow.functions import json as J
-from feedflow.functions.keys import key_to_id
+from feedflow.functions.keys import fill_template, key_to_id
 from feedflow.operators.ordered import global_rank, lookup_join, running_max_before
 from feedflow.operators.responses import (
-    body_failure, distinct_requests, drop_failed_runs, failed_runs, first_per_key, latest_per_key,
+    body_failure, distinct_requests, failed_runs, first_per_key, latest_per_key,
 )
 from feedflow.plans.profiles import profile_current_merge
+from feedflow.plans.requests import fetch
 from feedflow.session import run_dir, shared_dir
 from feedflow.sinks.tables import TableSink
 from feedflow.sinks.topic import TopicSink
+from feedflow.sources.scan import SCAN_BUDGET, run_scan, scan_ids
 from feedflow.sources.tables import read_landed, read_table
 from feedflow.sources.topic import read_topic
 from feedflow.streaming.dedup import first_occurrence_stream
@@ -39,7 +44,8 @@ from feedflow.streaming.runner import StreamSpec, run_all
 
 ACTIVITY_TOPIC = "recent_games"
 ACTIVITY_TOPIC_TABLE = "activity_topic"
-SCAN_BUDGET = 100
+# Runs that a scan of recorded responses takes at a time.
+SCAN_RUNS = 10_000
 LATE_AFTER_SECONDS = 600
 
 # Typed fields of a recently-played record value, in published order.
@@ -284,27 +290,20 @@ def approx_top_games(spark: SparkSession, root: str, share: float = (MUST_SHARE
 # Game probes: parsed lists, published records, scan progress.
 # --------------------------------------------------------------------------
 
-def _ok_bodies(probes: DataFrame) -> DataFrame:
-    """Distinct status-200 responses with a JSON body, parsed as ``_v``."""
-    df = distinct_requests(probes).filter(F.col("status") == 200).withColumn("_v", J.parse(F.col("body")))
-    return df.filter(F.col("_v").isNotNull())
-
-
 def json_path_default(spark: SparkSession, root: str) -> DataFrame:
     """Per status-200 response: whether it fails its run, and the length of ``response.games``.
 
     Absent ``response`` or ``response.games`` defaults to 0; an explicit JSON
     null stays null and is never replaced by the default.
     """
-    df = distinct_requests(_probes(spark, root)).filter(F.col("status") == 200)
-    v = J.parse(F.col("body"))
-    failed, games = J.path_with_default(v, "$.response.games")
+    df = _probes(spark, root).filter(F.col("status") == 200).select("request_id", J.parse(F.col("body")).alias("v"))
+    failed, games = J.path_with_default(F.col("v"), "$.response.games")
     count = (F.when(failed, F.lit(None))
              .when(games.isNull(), F.lit(0))
              .when(J.is_null(games), F.lit(None))
              .otherwise(F.size(J.as_array(games))))
     count = F.when(count >= 0, count)
-    return df.select("request_id", failed.alias("failed"), count.cast("int").alias("games"))
+    return distinct_requests(df.select("request_id", failed.alias("failed"), count.cast("int").alias("games")))
 
 
 def game_rows(probes: DataFrame) -> DataFrame:
@@ -314,21 +313,25 @@ def game_rows(probes: DataFrame) -> DataFrame:
     return items.withColumn("game_pos", F.col("game_pos").cast("int"))
 
 
-def _recent_games_parts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    df = distinct_requests(_probes(spark, root)).filter(F.col("status") == 200).withColumn("_v", J.parse(F.col("body")))
+def _recent_games_parts(probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(game rows, failed runs) of the recently-played job over its responses.
+
+    Bodies are parsed where they lie. Only the games, or the failures, are shuffled
+    to drop repeated responses and those of failed runs.
+    """
+    df = probes.filter(F.col("status") == 200).withColumn("_v", J.parse(F.col("body")))
     failed = F.coalesce(body_failure(F.col("status"), F.col("_v")), F.lit(False))
-    bad = failed_runs(df, failed, "account_id")
-    good = drop_failed_runs(df, failed)
-    g = game_rows(good)
+    bad = failed_runs(distinct_requests(df.filter(failed)), F.lit(True), "account_id")
+    g = game_rows(df)
     appid = J.as_int(J.get(F.col("game"), "$.appid"))
     rows = g.select(
         "request_id", "run_id", "account_id", "game_pos", appid.alias("appid"),
         J.as_str(J.get(F.col("game"), "$.name")).alias("name"),
         J.as_int(J.get(F.col("game"), "$.playtime_2weeks")).alias("playtime_2weeks"),
         J.as_int(J.get(F.col("game"), "$.playtime_forever")).alias("playtime_forever"),
-        appid.cast("string").alias("key"), "game",
+        appid.cast("string").alias("key"), with_account(F.col("game"), F.col("account_id")).alias("value"),
     )
-    return rows, bad
+    return rows.join(bad.select("run_id"), "run_id", "left_anti").dropDuplicates(["request_id", "game_pos"]), bad
 
 
 def recent_games(spark: SparkSession, root: str) -> DataFrame:
@@ -337,12 +340,13 @@ def recent_games(spark: SparkSession, root: str) -> DataFrame:
     A run with a status-200 body that is not JSON or whose ``response`` is
     null gives no rows (see ``recent_games_failed_runs``).
     """
-    return _recent_games_parts(spark, root)[0].drop("game")
+    return _recent_games_parts(_probes(spark, root))[0].select(
+        "request_id", "run_id", "account_id", "game_pos", "appid", "name", "playtime_2weeks", "playtime_forever", "key")
 
 
 def recent_games_failed_runs(spark: SparkSession, root: str) -> DataFrame:
     """Runs the recently-played job fails: first failing request, its reason, and how many fail."""
-    return _recent_games_parts(spark, root)[1]
+    return _recent_games_parts(_probes(spark, root))[1]
 
 
 def with_account(game: Column, account_id: Column) -> Column:
@@ -352,15 +356,19 @@ def with_account(game: Column, account_id: Column) -> Column:
 
 def set_record_field(spark: SparkSession, root: str) -> DataFrame:
     """Each game of each status-200 JSON response with the probed account id written into it."""
-    g = game_rows(_ok_bodies(_probes(spark, root)))
-    return g.select("request_id", F.col("game_pos").alias("item_pos"),
-                    with_account(F.col("game"), F.col("account_id")).alias("record"))
+    df = _probes(spark, root).filter(F.col("status") == 200).withColumn("_v", J.parse(F.col("body")))
+    return game_rows(df).select(
+        "request_id", F.col("game_pos").alias("item_pos"), with_account(F.col("game"), F.col("account_id")).alias("record"),
+    ).dropDuplicates(["request_id", "item_pos"])
+
+
+def game_messages(games: DataFrame) -> DataFrame:
+    return games.select("run_id", "request_id", "account_id", "game_pos", "key", "value")
 
 
 def recent_game_messages(spark: SparkSession, root: str) -> DataFrame:
     """The messages of the recently-played job: each game record, keyed by its appid as text."""
-    return _recent_games_parts(spark, root)[0].select(
-        "run_id", "request_id", "game_pos", "key", with_account(F.col("game"), F.col("account_id")).alias("value"))
+    return game_messages(_recent_games_parts(_probes(spark, root))[0])
 
 
 def keyed_topic_sink(spark: SparkSession, root: str) -> DataFrame:
@@ -402,60 +410,74 @@ def _earliest_games(probes: DataFrame) -> DataFrame:
     return first.select("account_id", F.coalesce(F.when(games >= 0, games), F.lit(0)).cast("bigint").alias("games"))
 
 
-def range_scan_runs(probes: DataFrame, start: int, budget: int = SCAN_BUDGET) -> DataFrame:
-    """Runs of ``budget`` consecutive ids counting down from ``start``, with games found per run."""
-    per_id = _earliest_games(probes.filter(F.col("account_id") <= start))
-    run = F.floor((F.lit(start) - F.col("account_id")) / F.lit(budget)).cast("bigint")
-    per_run = per_id.groupBy(run.alias("run")).agg(F.sum("games").cast("bigint").alias("games"))
-    high = F.lit(start) - F.col("run") * F.lit(budget)
-    return per_run.select("run", high.alias("high_id"), (high - F.lit(budget - 1)).alias("low_id"), "games")
-
+def resumable_range_scan(spark: SparkSession, root: str, start: int | None = None, budget: int = SCAN_BUDGET,
+                         work: str | None = None, runs: int = SCAN_RUNS, to_end: bool = True) -> DataFrame:
+    """Games found per run of ``budget`` ids, counting down from ``start`` (default: the highest probed id).
 
-def resumable_range_scan(spark: SparkSession, root: str, start: int | None = None, budget: int = SCAN_BUDGET) -> DataFrame:
-    """Every run of the scan from ``start`` (default: the highest probed id), each id in exactly one run."""
+    Each id is in one run, and runs without a probed id are left out. The scan takes
+    ``runs`` runs at a time. Called again with the same ``work`` folder, it goes on
+    behind the last batch that it finished, and returns all runs so far.
+    """
+    work = work or run_dir(spark, "range-scan")
+    sink = TableSink("runs", folder=work, idempotent=True)
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("run", "high_id", "low_id", "games")])
     probes = _probes(spark, root)
-    if start is None:
-        start = probes.agg(F.max("account_id")).first()[0]
-        if start is None:
-            return spark.createDataFrame([], "run bigint, high_id bigint, low_id bigint, games bigint")
-    return range_scan_runs(probes, start, budget)
+    low, high = probes.agg(F.min("account_id"), F.max("account_id")).first()
+    start = high if start is None else start
+    if low is None:
+        return spark.createDataFrame([], schema)
+
+    def count(ids: DataFrame, batch_id: int) -> None:
+        ends = ids.agg(F.min("account_id"), F.max("account_id")).first()
+        found = _earliest_games(probes.filter(F.col("account_id").between(*ends))).join(ids, "account_id")
+        first = F.lit(start) - F.col("run") * F.lit(budget)
+        per_run = found.groupBy("run").agg(F.sum("games").alias("games"))
+        sink.write_batch(per_run.select("run", first.alias("high_id"), (first - F.lit(budget - 1)).alias("low_id"), "games"), batch_id)
+
+    run_scan(scan_ids(spark, start, low, budget, runs), count, f"{work}/checkpoint", to_end=to_end)
+    return sink.read(spark, schema)
+
+
+GameMessages = Callable[[DataFrame], DataFrame]
+
+
+def recorded_games(spark: SparkSession, root: str, work: str) -> GameMessages:
+    """Looks up scanned ids among the recorded responses, whose messages are put in order of ids once."""
+    if read_landed(spark.read.parquet, f"{work}/messages") is None:
+        recent_game_messages(spark, root).repartitionByRange("account_id").sortWithinPartitions("account_id").write.parquet(f"{work}/messages")
+    messages = spark.read.parquet(f"{work}/messages")
+
+    def look_up(ids: DataFrame) -> DataFrame:
+        ends = ids.agg(F.min("account_id"), F.max("account_id")).first()
+        return messages.filter(F.col("account_id").between(*ends)).join(ids.select("account_id"), "account_id")
+
+    return look_up
+
+
+def fetched_games(url: str, **fetch_options) -> GameMessages:
+    """Asks the service about each scanned id; ``url`` holds ``{id}``, and ``fetch_options`` go to ``requests.fetch``."""
+    def ask(ids: DataFrame) -> DataFrame:
+        wanted = ids.select(F.col("account_id").alias("request_id"), fill_template(url, id=F.col("account_id")).alias("url"))
+        answers = fetch(wanted, **fetch_options).withColumnsRenamed({"request_id": "account_id", "fetched_at": "polled_at"})
+        found = answers.join(ids, "account_id").withColumns({"request_id": F.col("account_id"), "run_id": F.col("run")})
+        # Every use of the answers would ask again.
+        return game_messages(_recent_games_parts(found.checkpoint())[0])
+
+    return ask
 
 
-class ScanCursor:
-    """The stored resume point of a range scan: a folder of ids, of which the lowest counts.
+def publish_recent_games(spark: SparkSession, messages: GameMessages, sink: TopicSink, work: str, start: int, lowest: int = 1,
+                         budget: int = SCAN_BUDGET, runs: int = 1, every: str = "0 seconds", to_end: bool = True) -> None:
+    """The recently-played job: scans ids downward and publishes the games of each, keyed by appid.
 
-    The cursor is written only after a run's output is written, so a restart
-    repeats at most the run in flight.  A cursor that exists but cannot be
-    read is an error, never a silent restart from the top.
+    A batch of ``runs`` runs is published before the cursor in ``work`` passes it. One
+    that was cut short is published again under its number, which replaces it in a
+    topic folder; a live topic may get those records twice.
     """
+    def publish(ids: DataFrame, batch_id: int) -> None:
+        sink.publish(messages(ids), F.col("key"), F.col("value"), batch_id)
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-
-    def read(self) -> int | None:
-        stored = read_landed(self.spark.read.text, self.path)
-        if stored is None:
-            return None
-        ids = [r[0].strip() for r in stored.collect()]
-        if not ids or not all(i.removeprefix("-").isdigit() for i in ids):
-            raise ValueError(f"stored scan cursor at {self.path} is unreadable: {ids!r}")
-        return min(map(int, ids))
-
-    def write(self, cursor: int) -> None:
-        self.spark.createDataFrame([(str(cursor),)], "value string").coalesce(1).write.mode("append").text(self.path)
-
-
-def resume_range_scan(spark: SparkSession, root: str, folder: str, start: int, runs: int,
-                      budget: int = SCAN_BUDGET) -> DataFrame:
-    """Scan ``runs`` more runs from the stored cursor (or ``start``), write them, then store the cursor."""
-    cursor = ScanCursor(spark, f"{folder}/cursor")
-    at = cursor.read()
-    at = start if at is None else at
-    probes = _probes(spark, root).filter(F.col("account_id").between(at - runs * budget + 1, at))
-    # Runs are numbered from the fixed start, so those written again after a stop are known and count once.
-    range_scan_runs(probes, start, budget).write.mode("append").parquet(f"{folder}/runs")
-    cursor.write(at - runs * budget)
-    return spark.read.parquet(f"{folder}/runs").dropDuplicates(["run"])
+    run_scan(scan_ids(spark, start, lowest, budget, runs), publish, f"{work}/checkpoint", every, to_end)
 
 
 # --------------------------------------------------------------------------

@@ -1,34 +1,43 @@
 """A streaming source of account ids that counts down from a start, its offset being the cursor.
 
-Each trigger hands out the next runs of ids, one task per run, so the requests for them
-spread over the cluster. Spark keeps the cursor in the query's checkpoint: it moves when a
-batch is planned, and a batch cut short is handed out again with the same ids. So a stopped
-scan goes on at the next id, without a gap or an overlap.
+Each trigger hands out the next runs of ids, cut into even pieces so that the requests for
+them spread over the cluster. Spark keeps the cursor in the query's checkpoint: it moves when
+a batch is planned, and a batch cut short is handed out again with the same ids. So a stopped
+scan goes on at the next id, without a gap or an overlap, and a damaged cursor is an error.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from feedflow.streaming.runner import BatchWriter
+
 SCAN_BUDGET = 100
-SCHEMA = "run bigint, account_id bigint"
+# Ids handed to one task, at least a run.
+PIECE = 10_000
+
 
+@dataclass
+class Piece(InputPartition):
+    """Ids from ``high`` down to ``low``; runs are numbered from ``start``."""
 
-class Run(InputPartition):
-    def __init__(self, number: int, high: int, low: int):
-        self.number, self.high, self.low = number, high, low
+    start: int
+    high: int
+    low: int
 
 
 class IdScanReader(DataSourceStreamReader):
-    """Offsets are ``{"start": s, "cursor": c}``: runs are numbered from ``s``, and ``c`` is the next id."""
+    """Offsets are ``{"start": s, "cursor": c}``: run 0 begins at ``s``, and ``c`` is the next id."""
 
     def __init__(self, options: dict[str, str]):
-        self.start, self.lowest = int(options["start"]), int(options.get("lowest", 0))
-        self.budget, self.runs = int(options.get("budget", SCAN_BUDGET)), int(options.get("runs", 1))
+        self.start, self.lowest = int(options["start"]), int(options["lowest"])
+        self.budget, self.runs = int(options["budget"]), int(options["runs"])
         if self.budget < 1 or self.runs < 1:
             raise ValueError("a scan needs at least one id a run and one run a batch")
         self.planned: dict | None = None
@@ -38,21 +47,21 @@ class IdScanReader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         at = self.planned or self.initialOffset()
-        self.planned = {**at, "cursor": max(at["cursor"] - self.budget * self.runs, min(at["cursor"], self.lowest - 1))}
+        done = (at["start"] - at["cursor"]) // self.budget
+        cursor = at["start"] - (done + self.runs) * self.budget
+        self.planned = {**at, "cursor": max(cursor, min(at["cursor"], self.lowest - 1))}
         return self.planned
 
-    def partitions(self, start: dict, end: dict) -> list[Run]:
+    def partitions(self, start: dict, end: dict) -> list[Piece]:
         # A restarted query first plans its last batch again; the scan goes on from there.
         self.planned = self.planned or end
-        return [Run((start["start"] - high) // self.budget, high, max(high - self.budget, end["cursor"]) + 1)
-                for high in range(start["cursor"], end["cursor"], -self.budget)]
-
-    def commit(self, end: dict) -> None:
-        self.planned = self.planned or end
+        size = -(-PIECE // self.budget) * self.budget
+        return [Piece(start["start"], high, max(high - size, end["cursor"]) + 1)
+                for high in range(start["cursor"], end["cursor"], -size)]
 
-    def read(self, partition: Run) -> Iterator[pa.RecordBatch]:
-        ids = pa.array(range(partition.high, partition.low - 1, -1), pa.int64())
-        yield pa.record_batch([pa.array([partition.number] * len(ids), pa.int64()), ids], names=["run", "account_id"])
+    def read(self, partition: Piece) -> Iterator[pa.RecordBatch]:
+        ids = np.arange(partition.high, partition.low - 1, -1)
+        yield pa.record_batch([pa.array((partition.start - ids) // self.budget), pa.array(ids)], names=["run", "account_id"])
 
 
 class IdScan(DataSource):
@@ -61,13 +70,29 @@ class IdScan(DataSource):
         return "id_scan"
 
     def schema(self) -> str:
-        return SCHEMA
+        return "run bigint, account_id bigint"
 
     def streamReader(self, schema) -> IdScanReader:
         return IdScanReader(self.options)
 
 
-def scan_ids(spark: SparkSession, start: int, lowest: int = 0, budget: int = SCAN_BUDGET, runs: int = 1) -> DataFrame:
+def scan_ids(spark: SparkSession, start: int, lowest: int, budget: int = SCAN_BUDGET, runs: int = 1) -> DataFrame:
     """A stream of ``run, account_id`` from ``start`` down to ``lowest``: ``runs`` runs of ``budget`` ids a trigger."""
     spark.dataSource.register(IdScan)
     return spark.readStream.format("id_scan").options(start=start, lowest=lowest, budget=budget, runs=runs).load()
+
+
+def run_scan(ids: DataFrame, handle: BatchWriter, checkpoint: str, every: str = "0 seconds", to_end: bool = True) -> None:
+    """Hands each batch of a scan's ids to ``handle``: the next one only, or with ``to_end`` all that are left.
+
+    The cursor in ``checkpoint`` passes a batch once ``handle`` has returned.
+    """
+    stream = ids.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    if not to_end:
+        stream.trigger(availableNow=True).start().awaitTermination()
+        return
+    query = stream.trigger(processingTime=every).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()

@@ -39,6 +39,8 @@ def start(spec: StreamSpec, available_now: bool = True, processing_time: str | N
 
 def run_all(spark: SparkSession, specs: list[StreamSpec], available_now: bool = True, processing_time: str | None = None) -> list[StreamingQuery]:
     """Start every query, then wait for any to end; a failure ends them all and is raised."""
+    # An earlier query's failure would end the wait below.
+    spark.streams.resetTerminated()
     queries = [start(s, available_now, processing_time) for s in specs]
     pending = list(queries)
     try:

@@ -10,6 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedflow.plans import activity, news, profiles
+from feedflow.sinks.topic import TopicSink
+from feedflow.sources.scan import run_scan, scan_ids
 from helpers import write_tables
 
 
@@ -118,16 +120,51 @@ def test_news_source_items_and_failures(spark, root):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-def test_resumed_range_scan_equals_one_long_scan(spark, sf001, tmp_path):
-    probes = spark.read.parquet(f"{sf001}/game_probes.parquet")
-    start = probes.agg({"account_id": "max"}).first()[0]
-    whole = {tuple(r) for r in activity.resumable_range_scan(spark, sf001, start).where("run < 5").collect()}
-    folder = str(tmp_path / "scan")
-    activity.resume_range_scan(spark, sf001, folder, start, runs=2)
-    # A scan that stopped before it stored its cursor is run again.
-    activity.range_scan_runs(probes.where(f"account_id between {start - 499} and {start - 200}"), start).write.mode("append").parquet(f"{folder}/runs")
-    got = activity.resume_range_scan(spark, sf001, folder, start, runs=3).collect()
-    assert len(got) == 5 and {tuple(r) for r in got} == whole
+def test_resumed_range_scan_equals_one_long_scan(spark, sf001, tmp_path, monkeypatch):
+    whole = [tuple(r) for r in activity.resumable_range_scan(spark, sf001).collect()]
+    last = max(r[0] for r in whole)
+    assert last > 5
+
+    def scan(**kw):
+        return activity.resumable_range_scan(spark, sf001, work=str(tmp_path / "scan"), runs=last // 3, **kw)
+
+    first = [tuple(r) for r in scan(to_end=False).collect()]
+    assert sorted(first) == sorted(r for r in whole if r[0] < last // 3)
+    with monkeypatch.context() as m:  # stops between the result and the cursor
+        write = activity.TableSink.write_batch
+        m.setattr(activity.TableSink, "write_batch", lambda *a: (write(*a), 1 / 0))
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            scan(to_end=False)
+    assert sorted(tuple(r) for r in scan().collect()) == sorted(whole)
+
+
+def test_scanned_ids_have_no_gap_and_no_overlap(spark, tmp_path):
+    seen = []
+    for lowest, to_end in ((950, False), (950, False), (957, True), (912, True), (912, True)):
+        run_scan(scan_ids(spark, 1003, lowest, budget=10, runs=2), lambda ids, _: seen.extend(map(tuple, ids.collect())),
+                 str(tmp_path / "c"), to_end=to_end)
+    assert sorted(seen, key=lambda r: -r[1]) == [((1003 - i) // 10, i) for i in range(1003, 911, -1)]
+
+
+def test_recently_played_job_moves_its_own_cursor(spark, sf001, tmp_path):
+    rows = activity.recent_game_messages(spark, sf001).collect()
+    top, low = max(r.account_id for r in rows), min(r.account_id for r in rows)
+    sink = TopicSink("games", folder=str(tmp_path / "topic"))
+    look_up = activity.recorded_games(spark, sf001, str(tmp_path))
+    half = (top - low) // 200 + 1
+    for to_end in (False, True):
+        activity.publish_recent_games(spark, look_up, sink, str(tmp_path / "job"), top, low, runs=half, to_end=to_end)
+        sent = sorted((r.key.decode() if r.key else "", r.value) for r in sink.read(spark).collect())
+        done = [r for r in rows if to_end or r.account_id > top - half * 100]
+        assert sent == sorted((r.key or "", r.value) for r in done)
+
+
+def test_recently_played_job_asks_the_service(spark, tmp_path):
+    """Nothing listens on this port, so each id gives a connection error and no message; the scan still ends."""
+    ask = activity.fetched_games("http://127.0.0.1:9/games?id={id}", timeout=0.5, retries=0)
+    sink = TopicSink("games", folder=str(tmp_path / "topic"))
+    activity.publish_recent_games(spark, ask, sink, str(tmp_path / "job"), start=20, lowest=11, budget=5)
+    assert sink.read(spark).count() == 0
 
 
 def test_failure_reports_name_the_first_failing_request(spark, tmp_path):
