@@ -15,16 +15,20 @@ rank of hits, which uses the distributed ``global_rank``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedflow.functions import json as J
+from feedflow.functions.keys import fill_template
 from feedflow.functions.time import format_epoch as render_epoch
 from feedflow.operators.ordered import global_rank
 from feedflow.operators.responses import (
-    body_failure, distinct_requests, drop_failed_runs, failed_runs, first_per_key as pick_first,
+    body_failure, distinct_requests, failed_runs, first_per_key as pick_first,
     is_profile_hit, latest_per_key, players_of,
 )
+from feedflow.plans.requests import fetch
 from feedflow.session import run_dir
 from feedflow.sinks.topic import TopicSink
 from feedflow.sources.tables import read_landed, read_table
@@ -181,13 +185,6 @@ def extend_seen(spark: SparkSession, root: str) -> DataFrame:
     return seen.unionByName(hits).groupBy("account_id").agg(F.min("first_seen_at").alias("first_seen_at"))
 
 
-def new_seen_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The rows to append to the seen set: discovered ids it does not hold yet."""
-    seen = read_table(spark, root, "seen_accounts").select("account_id")
-    hits = hit_rows(_probes(spark, root)).groupBy("account_id").agg(F.min("polled_at").alias("first_seen_at"))
-    return hits.join(seen, "account_id", "left_anti")
-
-
 def exclude_seen(spark: SparkSession, root: str) -> DataFrame:
     """Discovered account ids not yet published."""
     seen = read_table(spark, root, "seen_accounts").select("account_id")
@@ -200,18 +197,16 @@ def exclude_seen(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def _snapshot(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    df = distinct_requests(_probes(spark, root)).filter(F.col("status") == 200)
-    df = df.withColumn("_v", J.parse(F.col("body")))
+    """(profiles, failed runs). Only profiles, or failures, are shuffled to drop copies and failed runs."""
+    df = _probes(spark, root).filter(F.col("status") == 200).withColumn("_v", J.parse(F.col("body")))
     failed = F.coalesce(body_failure(F.col("status"), F.col("_v")), F.lit(False))
-    bad = failed_runs(df, failed, "account_id")
-    good = drop_failed_runs(df, failed)
-    items = good.select("run_id", "request_id", "account_id", F.posexplode_outer(players_of(F.col("_v"))).alias("player_pos", "p"))
-    items = items.filter(F.col("player_pos").isNotNull())
-    rows = items.select(
+    bad = failed_runs(distinct_requests(df.filter(failed)), F.lit(True), "account_id")
+    items = df.select("run_id", "request_id", "account_id", F.posexplode_outer(players_of(F.col("_v"))).alias("player_pos", "p"))
+    rows = items.filter(F.col("player_pos").isNotNull()).select(
         "run_id", "request_id", "account_id", F.col("player_pos").cast("int"),
         J.text_value(J.get(F.col("p"), "$.userid")).alias("userid"), J.text_of(F.col("p")).alias("profile"),
     )
-    return rows, bad
+    return rows.join(bad.select("run_id"), "run_id", "left_anti").dropDuplicates(["request_id", "player_pos"]), bad
 
 
 def profile_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -238,13 +233,13 @@ def publish_snapshot(spark: SparkSession, root: str, sink: TopicSink) -> DataFra
 # --------------------------------------------------------------------------
 
 def probe_outcomes(probes: DataFrame) -> DataFrame:
-    """Per probed id, its earliest row (polled_at, request_id): ``account_id, status, hit, profile``.
+    """Per probed id, its earliest row (polled_at, request_id): ``account_id, status, hit``.
 
-    The earliest row is picked first (map-side ``min_by``), so only one body
-    per id is parsed.
+    Bodies are parsed where they lie, so only a flag per id is shuffled.
     """
-    first = pick_first(probes, ["account_id"], ["polled_at", "request_id"], ["status", "body"])
-    return with_profile(first).select("account_id", "status", "hit", "profile")
+    flags = probes.select("account_id", "polled_at", "request_id", "status",
+                          is_profile_hit(F.col("status"), J.parse(F.col("body"))).alias("hit"))
+    return pick_first(flags, ["account_id"], ["polled_at", "request_id"], ["status", "hit"])
 
 
 def ranked_hits(spark: SparkSession, root: str) -> DataFrame:
@@ -298,80 +293,135 @@ def resumable_quota_scan(spark: SparkSession, root: str, quota: int = QUOTA) ->
     )
 
 
+class SeenAccounts:
+    """Ids published so far, stored in order, so that a crawl reads only those in its block."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def add(self, ids: DataFrame, batch_id: int) -> None:
+        """Stores ids under a batch number from 0 on; a batch added again replaces itself."""
+        (ids.select("account_id").repartitionByRange("account_id").sortWithinPartitions("account_id")
+         .write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}"))
+
+    def within(self, low: int, high: int, batch_id: int) -> DataFrame:
+        """Distinct ids from ``low`` to ``high`` of the batches before ``batch_id``."""
+        stored = read_landed(self.spark.read.schema("account_id bigint, batch_id int").parquet, self.folder)
+        if stored is None:
+            return self.spark.createDataFrame([], "account_id bigint")
+        return stored.filter(F.col("account_id").between(low, high) & (F.col("batch_id") < batch_id)).select("account_id").distinct()
+
+
+# Given a table of ``account_id``, returns an ``account_id, status, body`` row for each that was asked about.
+Ask = Callable[[DataFrame], DataFrame]
+
+
+def recorded_profiles(spark: SparkSession, root: str) -> Ask:
+    """Looks ids up among the recorded responses, the earliest one of each."""
+    def look_up(ids: DataFrame) -> DataFrame:
+        low, high = ids.agg(F.min("account_id"), F.max("account_id")).first()
+        probes = _probes(spark, root).filter(F.col("account_id").between(low, high))
+        return pick_first(probes, ["account_id"], ["polled_at", "request_id"], ["status", "body"])
+
+    return look_up
+
+
+def fetched_profiles(url: str, **fetch_options) -> Ask:
+    """Asks the service about each id; ``url`` holds ``{id}``, and ``fetch_options`` go to ``requests.fetch``."""
+    def ask(ids: DataFrame) -> DataFrame:
+        wanted = ids.select(F.col("account_id").alias("request_id"), fill_template(url, id=F.col("account_id")).alias("url"))
+        return fetch(wanted, **fetch_options).withColumnRenamed("request_id", "account_id")
+
+    return ask
+
+
 class ProfileCrawl:
-    """The discovery crawl, with its cursor and seen set kept in the folder ``work``.
-
-    A step walks down from the stored cursor until it has filled ``pages`` pages
-    or passed ``probes`` ids. It lands its hits, publishes those not seen before,
-    keyed by their id, and then stores the cursor. Hits of stored steps belong to
-    the seen set, so cursor and set advance in one write. A step that was cut short
-    is done again under its number: in a topic folder it replaces what it had
-    sent; a live topic may get those records twice.
+    """The discovery crawl, with its cursor, hits and seen set kept in the folder ``work``.
+
+    A step asks about the next block of ids below the cursor, all at once. The block is
+    as long as the hits so far suggest for filling ``pages`` pages, and ``probes`` ids at
+    most. Hits beyond those pages are kept: they open the next ones, so the pages are
+    those of a crawl that asks id by id. The step lands its hits, publishes those not seen
+    before, keyed by their id, adds them to the seen set and then stores the cursor. A
+    step that was cut short is done again under its number: in a topic folder it replaces
+    what it had sent; a live topic may get those records twice.
     """
 
-    def __init__(self, spark: SparkSession, root: str, work: str, sink: TopicSink | None = None,
+    def __init__(self, spark: SparkSession, work: str, ask: Ask, start: int, lowest: int, sink: TopicSink | None = None,
                  pages: int = 2000, probes: int = 10_000_000, quota: int = QUOTA):
         if quota < 2:
             raise ValueError("a page quota below 2 would never advance the cursor")
-        self.spark, self.root, self.work, self.pages, self.probes, self.quota = spark, root, work, pages, probes, quota
+        self.spark, self.work, self.ask, self.start, self.lowest = spark, work, ask, start, lowest
+        self.pages, self.probes, self.quota = pages, probes, quota
         self.sink = sink or TopicSink(DISCOVERY_TOPIC, folder=f"{work}/topics")
+        self.seen = SeenAccounts(spark, f"{work}/seen")
 
-    def progress(self) -> tuple[int, int | None, int]:
-        """The number of the next step, the id that the last one stopped at, and the hits so far."""
+    def progress(self) -> tuple[int, int, int]:
+        """The number of the next step (from 1), the next id to ask about, and the hits so far."""
         stored = read_landed(self.spark.read.schema("cursor bigint, hits bigint, step int").json, f"{self.work}/cursor")
         last = None if stored is None else stored.orderBy(F.col("step").desc()).first()
-        return (0, None, 0) if last is None else (last["step"] + 1, last["cursor"], last["hits"])
+        return (1, self.start, 0) if last is None else (last["step"] + 1, last["cursor"], last["hits"])
 
     def hits(self) -> DataFrame:
-        """Hits of all stored steps: ``account_id, page, profile``."""
+        """Hits of all stored steps: ``account_id, page, profile``, and whether they were ``known`` before."""
         landed = read_landed(self.spark.read.parquet, f"{self.work}/hits")
         if landed is None:
-            return self.spark.createDataFrame([], "account_id bigint, page bigint, profile string")
-        return landed.filter(F.col("step") < self.progress()[0]).select("account_id", "page", "profile")
+            return self.spark.createDataFrame([], "account_id bigint, page bigint, profile string, known boolean")
+        return landed.filter(F.col("step") < self.progress()[0]).drop("step")
 
-    def seen(self) -> DataFrame:
-        """Ids published before: the given seen set and all stored steps."""
-        return read_table(self.spark, self.root, "seen_accounts").select("account_id").union(self.hits().select("account_id"))
+    def block(self, cursor: int, hits: int) -> int:
+        """The lowest id of the next block."""
+        want, asked = self.pages * (self.quota - 1), self.start - cursor
+        # One hit in ten ids until there is more to go by.
+        rate = (hits + 1) / (asked + 10)
+        return max(self.lowest, cursor + 1 - min(self.probes, max(1, int(want / rate)), 100 * want))
 
     def advance(self) -> bool:
-        """Does one step; false when no probed id is left below the cursor."""
+        """Does one step; false when no id is left below the cursor."""
         step, cursor, before = self.progress()
-        left = _probes(self.spark, self.root)
-        if cursor is not None:
-            left = left.filter(F.col("account_id") < cursor)
-        top = left.agg(F.max("account_id")).first()[0]
-        if top is None:
+        if cursor < self.lowest:
             return False
-        low = top - self.probes + 1
-        # Pages share their border, so each brings one hit less than its quota; the first brings all.
-        want = self.pages * (self.quota - 1) + (before == 0)
-        order = F.col("account_id").desc()
-        found = probe_outcomes(left.filter(F.col("account_id") >= low)).filter(F.col("hit")).select(
-            "account_id", J.text_of(F.col("profile")).alias("profile")).orderBy(order).limit(want)
-        # The window runs over the hits of one step, which ``pages`` bounds.
-        rank = F.row_number().over(Window.orderBy(order)) + before
-        found.select("account_id", first_page(rank, self.quota).alias("page"), "profile").write.mode("overwrite").parquet(
-            f"{self.work}/hits/step={step}")
+        low = self.block(cursor, before)
+        answers = self.ask(self.spark.range(low, cursor + 1).select(F.col("id").alias("account_id")))
+        found = hit_rows(answers).select("account_id", J.text_of(F.col("profile")).alias("profile"))
+        known = self.seen.within(low, cursor, step).withColumn("known", F.lit(True))
+        # The window runs over the hits of one block, whose length is bounded.
+        rank = F.row_number().over(Window.orderBy(F.col("account_id").desc())) + before
+        found.join(known, "account_id", "left").select(
+            "account_id", first_page(rank, self.quota).alias("page"), "profile", F.coalesce("known", F.lit(False)).alias("known"),
+        ).write.mode("overwrite").parquet(f"{self.work}/hits/step={step}")
 
         landed = self.spark.read.parquet(f"{self.work}/hits/step={step}")
-        new = landed.join(self.seen(), "account_id", "left_anti")
+        new = landed.filter(~F.col("known"))
         self.sink.write(new, F.col("account_id").cast("string"), F.col("profile"), batch_id=step)
-        n, last = landed.agg(F.count(F.lit(1)), F.min("account_id")).first()
-        self.spark.createDataFrame([(last if n == want else low, before + n)], "cursor bigint, hits bigint").coalesce(
+        self.seen.add(new, step)
+        self.spark.createDataFrame([(low - 1, before + landed.count())], "cursor bigint, hits bigint").coalesce(
             1).write.mode("overwrite").json(f"{self.work}/cursor/step={step}")
         return True
 
 
+def recorded_crawl(spark: SparkSession, root: str, work: str, **options) -> ProfileCrawl | None:
+    """The crawl over the recorded probes, with the ids in ``seen_accounts`` as seen; None without probes."""
+    low, high = _probes(spark, root).agg(F.min("account_id"), F.max("account_id")).first()
+    if low is None:
+        return None
+    crawl = ProfileCrawl(spark, work, recorded_profiles(spark, root), high, low, **options)
+    if crawl.progress()[0] == 1:
+        crawl.seen.add(read_table(spark, root, "seen_accounts"), 0)
+    return crawl
+
+
 def profile_discovery(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Crawls to the last probed id and returns each profile published, with the first page holding it.
 
     Called again with the same ``work`` folder, it goes on where it stopped.
     """
-    crawl = ProfileCrawl(spark, root, work or run_dir(spark, "discovery"))
+    crawl = recorded_crawl(spark, root, work or run_dir(spark, "discovery"))
+    if crawl is None:
+        return spark.createDataFrame([], "account_id bigint, page bigint, profile string")
     while crawl.advance():
         pass
-    seen = read_table(spark, root, "seen_accounts").select("account_id")
-    return crawl.hits().join(seen, "account_id", "left_anti")
+    return crawl.hits().filter(~F.col("known")).drop("known")
 
 
 def first_n_hits(spark: SparkSession, root: str, cursor: int | None = None, n: int = QUOTA) -> DataFrame:

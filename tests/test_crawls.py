@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from feedflow.plans import activity, news, profiles
 from feedflow.sinks.topic import TopicSink
@@ -190,7 +191,7 @@ def test_crawl_stopped_anywhere_leaves_no_gap_and_no_repeat(spark, tmp_path, mon
     want = {i: 0 if k < 10 else (k - 1) // 9 for k, i in enumerate(hits) if i not in (100, 7)}
 
     def crawl():
-        return profiles.ProfileCrawl(spark, root, str(tmp_path / "work"), pages=1, probes=20)
+        return profiles.recorded_crawl(spark, root, str(tmp_path / "work"), pages=1, probes=20)
 
     def stop(*args, **kwargs):
         raise KeyboardInterrupt
@@ -214,3 +215,34 @@ def test_crawl_stopped_anywhere_leaves_no_gap_and_no_repeat(spark, tmp_path, mon
     assert sorted(sent) == sorted(want)
     pages = {r["account_id"]: r["page"] for r in profiles.profile_discovery(spark, root, str(tmp_path / "work")).collect()}
     assert pages == want
+
+
+@pytest.mark.parametrize("pages, probes", [(1, 1000), (3, 1000), (50, 7)])
+def test_live_crawl_gives_the_pages_of_a_serial_one(spark, tmp_path, pages, probes):
+    """A made-up service: hits grow rarer downwards, some ids fail, and no id is asked about twice."""
+    def answers(i):
+        return i % (2 if i > 300 else 9) == 0
+
+    asked = []
+
+    def ask(ids):
+        asked.extend(r.account_id for r in ids.collect())
+        hit = F.expr("account_id % if(account_id > 300, 2, 9) = 0")
+        return ids.select("account_id", F.when(F.col("account_id") % 11 == 0, 500).otherwise(200).alias("status"),
+                          F.when(hit, '{"response":{"players":[{"n":1}]}}').otherwise('{"response":{"players":[]}}').alias("body"))
+
+    crawl = profiles.ProfileCrawl(spark, str(tmp_path), ask, 400, 1 if probes > 7 else 351, pages=pages, probes=probes)
+    crawl.seen.add(spark.createDataFrame([(398,), (398,), (5000,)], "account_id bigint"), 0)
+    steps = 0
+    while crawl.advance():
+        steps += 1
+    serial, page, rank = {}, 0, 0
+    for i in range(400, crawl.lowest - 1, -1):  # a page ends at its tenth hit, which opens the next one
+        if answers(i) and i % 11:
+            rank += 1
+            if rank > 10:
+                page, rank = page + 1, 2
+            serial[i] = page
+    assert {r.account_id: r.page for r in crawl.hits().collect()} == serial
+    assert sorted(asked, reverse=True) == list(range(400, crawl.lowest - 1, -1)) and steps > 1
+    assert sorted(int(r.key) for r in crawl.sink.read(spark).collect()) == sorted(set(serial) - {398})
