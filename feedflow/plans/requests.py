@@ -2,16 +2,11 @@
 
 The polling jobs turn a table of requests (one row per game, account id or
 symbol) into recorded responses ``(request columns, status, body, error,
-polled_at)``.  Fetching runs on the executors, a partition of requests per
-task with a bounded pool of concurrent connections, so the request table
-partitions the load like any other data.
+polled_at)``.  Fetching runs on the executors (see ``sources.http``).
 """
 
 from __future__ import annotations
 
-import time
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +14,7 @@ from feedflow.functions.buckets import utc_day
 from feedflow.functions.keys import fill_template, form_encode
 from feedflow.session import run_dir
 from feedflow.sinks.tables import TableSink
+from feedflow.sources.http import Fetcher
 from feedflow.sources.tables import read_table
 
 # Default request templates; an API key is never part of a template.
@@ -87,75 +83,19 @@ def response_status_summary(spark: SparkSession, root: str) -> DataFrame:
     return out.groupBy("feed", "day", "status").agg(F.count(F.lit(1)).alias("responses"))
 
 
-def fetch_partition(batches: Iterator, timeout: float, retries: int, backoff: float, parallel: int,
-                    headers: dict[str, str], secrets: dict[str, str]) -> Iterator:
-    """GET every URL of a partition: bounded retries on errors and 5xx, a pool of connections.
-
-    Secrets are sent as query parameters added at request time and masked in
-    any error text, so they never reach a column.
-    """
-    import urllib.error
-    import urllib.parse
-    import urllib.request
-    from concurrent.futures import ThreadPoolExecutor
-    from datetime import datetime, timezone
-
-    import pandas as pd
-
-    def mask(text: str) -> str:
-        for v in secrets.values():
-            if v:
-                text = text.replace(v, "***")
-        return text
-
-    def one(url: str) -> tuple:
-        full = url
-        if secrets:
-            full = url + ("&" if "?" in url else "?") + urllib.parse.urlencode(secrets)
-        start = time.monotonic()
-        status = body = error = None
-        attempt = 0
-        while True:
-            attempt += 1
-            try:
-                req = urllib.request.Request(full, headers=headers)
-                with urllib.request.urlopen(req, timeout=timeout) as r:
-                    status, body, error = r.status, r.read().decode("utf-8", "replace"), None
-            except urllib.error.HTTPError as e:
-                status, body, error = e.code, e.read().decode("utf-8", "replace"), mask(str(e))
-            except Exception as e:  # network failures are data: reported, never raised
-                status, body, error = None, None, mask(f"{type(e).__name__}: {e}")
-            retry = status is None or status >= 500
-            if not retry or attempt > retries:
-                break
-            time.sleep(backoff * (2 ** (attempt - 1)))
-        elapsed = int((time.monotonic() - start) * 1000)
-        return status, body, error, datetime.now(timezone.utc), elapsed, attempt
-
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        for pdf in batches:
-            results = list(pool.map(one, pdf["url"].tolist()))
-            out = pd.DataFrame(results, columns=["status", "body", "error", "fetched_at", "elapsed_ms", "attempts"])
-            out.insert(0, "url", pdf["url"].values)
-            out.insert(0, "request_id", pdf["request_id"].values)
-            out["status"] = out["status"].astype("Int32")
-            yield out
-
-
-def fetch(requests: DataFrame, timeout: float = 5.0, retries: int = 2, backoff: float = 0.05,
-          parallel: int = 16, headers: dict[str, str] | None = None, secrets: dict[str, str] | None = None) -> DataFrame:
-    """One GET per ``(request_id, url)`` row, run on the executors: status, body, error and time.
+def fetch(requests: DataFrame, per_second: float | None = None, parts: int = 8, **options) -> DataFrame:
+    """One GET per ``(request_id, url)`` row, run by tasks: status, body, error and time.
 
     Network errors and HTTP errors become rows (status null or the HTTP code,
     with the error text); nothing is raised, so one bad request never stops
-    the rest.
+    the rest. Each host's requests are split over ``parts`` parts and sent at no
+    more than ``per_second`` altogether. ``options`` are those of ``Fetcher``.
     """
-    hdrs, sec = dict(headers or {}), dict(secrets or {})
-
-    def run(batches):
-        return fetch_partition(batches, timeout, retries, backoff, parallel, hdrs, sec)
-
-    return requests.select("request_id", "url").mapInPandas(run, FETCH_SCHEMA)
+    fetcher = Fetcher(rate=per_second and per_second / parts, **options)
+    host = F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")).alias("host")
+    split = requests.select("request_id", "url", host, F.pmod(F.xxhash64("request_id", "url"), F.lit(parts)).alias("part"))
+    tasks = max(parts, requests.sparkSession.sparkContext.defaultParallelism)
+    return split.repartition(tasks, "host", "part").mapInPandas(fetcher, FETCH_SCHEMA)
 
 
 def http_fetch(spark: SparkSession, root: str) -> DataFrame:
