@@ -74,6 +74,12 @@ def kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def is_int(v: Column) -> Column:
+    """Whether the variant is a JSON integer of up to 38 digits; null when absent."""
+    # Shorter decimals without a fraction are numbers like 5.0.
+    return kind(v).rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$")
+
+
 def as_int(v: Column) -> Column:
     """bigint when the variant is a JSON integer, else null (no casting of text or decimals)."""
     return F.when(kind(v) == _INTEGER_KIND, F.try_variant_get(v, "$", "bigint"))

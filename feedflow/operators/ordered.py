@@ -7,8 +7,8 @@ share into a single task.  The operators here avoid that:
 * ``global_rank`` numbers rows in a total order the way ``zipWithIndex``
   does: range-partition and sort, count rows per partition (one small row per
   partition reaches the driver), then add each partition's starting offset.
-* ``running_max_before`` computes, per group, the greatest value over rows
-  earlier in an order.  Rows are cut into chunks of the order column,
+* ``running_max_before`` and ``running_sum_before`` compute, per group, the
+  greatest value or the sum over rows earlier in an order.  Rows are cut into chunks of the order column,
   so a hot group spreads over many tasks; chunk maxima form
   a small table whose prefix maxima are joined back.
 """
@@ -51,24 +51,36 @@ def global_rank(df: DataFrame, order: list[Column], rank: str = "rank", partitio
     return numbered.join(F.broadcast(offsets), "_pid").withColumn(rank, F.col("_start") + local + 1).drop("_pid", "_mid", "_start")
 
 
-def running_max_before(df: DataFrame, group: str, order: str, value: str, out: str,
+def running_max_before(df: DataFrame, group: str | None, order: str, value: str, out: str,
                        rows_per_chunk: int = 1_000_000) -> DataFrame:
     """Add ``out``: the greatest ``value`` over rows of the same ``group`` with a lower ``order``.
 
     Null for each group's first row.  Orders are whole numbers, distinct within
-    a group and mostly without gaps, as topic offsets are.
+    a group and mostly without gaps, as topic offsets are.  Without a ``group``
+    all rows are one.
     """
-    chunk = F.floor(F.col(order) / F.lit(rows_per_chunk))
-    c = df.withColumn("_chunk", chunk)
-    per_chunk = c.groupBy(group, "_chunk").agg(F.max(value).alias("_cmax"))
-    # Prefix maxima over earlier chunks: a window over the small chunk table.
-    w_chunks = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_chunk.withColumn("_before", F.max("_cmax").over(w_chunks)).select(group, "_chunk", "_before")
-    w_rows = Window.partitionBy(group, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    inner = c.withColumn("_inner", F.max(value).over(w_rows))
-    joined = inner.join(prefix, [group, "_chunk"], "left")
-    best = F.greatest(F.col("_inner"), F.col("_before"))
-    return joined.withColumn(out, best).drop("_chunk", "_inner", "_before")
+    return _running_before(df, group, order, value, out, rows_per_chunk, F.max, F.greatest)
+
+
+def running_sum_before(df: DataFrame, group: str | None, order: str, value: str, out: str,
+                       rows_per_chunk: int = 1_000_000) -> DataFrame:
+    """As ``running_max_before``, with the sum of ``value``; 0 for each group's first row."""
+    def add(a: Column, b: Column) -> Column:
+        return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+
+    return _running_before(df, group, order, value, out, rows_per_chunk, F.sum, add)
+
+
+def _running_before(df, group, order, value, out, rows_per_chunk, fold, join) -> DataFrame:
+    groups = [group] if group else []
+    c = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(rows_per_chunk)))
+    per_chunk = c.groupBy(*groups, "_chunk").agg(fold(value).alias("_all"))
+    # Over earlier chunks: a window over the small chunk table.
+    w_chunks = Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_chunk.withColumn("_before", fold("_all").over(w_chunks)).select(*groups, "_chunk", "_before")
+    w_rows = Window.partitionBy(*groups, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    joined = c.withColumn("_inner", fold(value).over(w_rows)).join(prefix, [*groups, "_chunk"], "left")
+    return joined.withColumn(out, join(F.col("_inner"), F.col("_before"))).drop("_chunk", "_inner", "_before")
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from feedflow.functions import json as J
 from feedflow.functions.keys import fill_template
 from feedflow.functions.time import format_epoch as render_epoch
-from feedflow.operators.ordered import global_rank
+from feedflow.operators.ordered import global_rank, running_max_before, running_sum_before
 from feedflow.operators.responses import (
     body_failure, distinct_requests, failed_runs, first_per_key as pick_first,
     is_profile_hit, latest_per_key, players_of,
@@ -471,6 +471,34 @@ def id_space_gaps(spark: SparkSession, root: str) -> DataFrame:
     return gaps.select("gap_high", "gap_low", (F.col("gap_high") - F.col("gap_low") + 1).alias("size"))
 
 
+def crawl_backfill_plan(spark: SparkSession, root: str, budget: int = 100) -> DataFrame:
+    """Ranges of ids that the crawl skipped or that never gave a usable answer, to be probed again.
+
+    An id is settled by a status-200 body whose ``response`` is an object. Each range
+    between settled ids is a row, with how many of its ids were never probed, how many
+    failed, and the number of the run that begins it when runs take ``budget`` open ids
+    each from the top. Only probed ids are handled one by one, so a range may span billions.
+    """
+    probes = read_table(spark, root, "crawl_probes")
+    response = J.get(J.parse(F.col("body")), "$.response")
+    settled = F.coalesce((F.col("status") == 200) & J.kind(response).startswith("OBJECT"), F.lit(False))
+    ids = probes.select("account_id", settled.alias("settled")).groupBy("account_id").agg(F.max("settled").alias("settled"))
+    ends = ids.agg(F.min("account_id").alias("low"), (F.max("account_id") + 1).alias("high")).first()
+    if ends["low"] is None:
+        return spark.createDataFrame([], "high_id bigint, low_id bigint, never_probed bigint, failed bigint, first_run bigint")
+    # An id above all others closes the topmost range.
+    ids = ids.unionByName(spark.createDataFrame([(ends["high"], True)], ids.schema))
+    ids = ids.withColumn("end", F.when(F.col("settled"), F.col("account_id")))
+    ids = running_max_before(ids, None, "account_id", "end", "below")
+    ranges = ids.groupBy(F.coalesce("below", F.lit(ends["low"] - 1)).alias("below")).agg(
+        F.max("end").alias("above"), F.count_if(~F.col("settled")).alias("failed")).filter("above - below > 1")
+    ranges = ranges.withColumns({"open": F.expr("above - below - 1"), "down": -F.col("above")})
+    ranges = running_sum_before(ranges, None, "down", "open", "before")
+    return ranges.select((F.col("above") - 1).alias("high_id"), (F.col("below") + 1).alias("low_id"),
+                         (F.col("open") - F.col("failed")).alias("never_probed"), "failed",
+                         F.floor(F.col("before") / budget).cast("bigint").alias("first_run"))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, one view per recorded table) stating what
 # the profile queries return; the tests compare the Spark jobs with it.

@@ -7,10 +7,10 @@ polled_at)``.  Fetching runs on the executors (see ``sources.http``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedflow.functions.buckets import utc_day
+from feedflow.functions.buckets import utc_day, utc_floor
 from feedflow.functions.keys import fill_template, form_encode
 from feedflow.session import run_dir
 from feedflow.sinks.tables import TableSink
@@ -142,6 +142,47 @@ def periodic_poll(spark: SparkSession, root: str) -> DataFrame:
     return poll_periodically(spark, reqs, run_dir(spark, "periodic-poll"), ticks=2, retries=1)
 
 
+def request_outcomes(attempts: DataFrame) -> DataFrame:
+    """One row per request: its job and due time, when it was answered with 200, its attempts and the early ones.
+
+    A retry is early when sent before the time that the answer before it asked to wait was over.
+    """
+    one = attempts.dropDuplicates(["request_id", "attempt"])
+    before = F.lag(F.struct("attempt", "answered_at", "retry_after")).over(Window.partitionBy("request_id").orderBy("attempt"))
+    allowed = F.col("before.answered_at") + F.make_dt_interval(secs=F.col("before.retry_after"))
+    early = (F.col("before.attempt") == F.col("attempt") - 1) & (F.col("sent_at") < allowed)
+    answered = F.when((F.col("status") == 200) & F.col("answered_at").isNotNull(), F.struct("attempt", "answered_at"))
+    return one.withColumn("before", before).groupBy("request_id").agg(
+        F.min_by(F.struct("job", "due_at"), "attempt").alias("first"), F.min(answered)["answered_at"].alias("answered_at"),
+        F.count(F.lit(1)).alias("attempts"), F.count_if(early).alias("early"),
+    ).select("first.*", "answered_at", "attempts", "early")
+
+
+def polling_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Per polling job and UTC day: ticks missed, requests delivered and retried, early retries, and the delay of answers.
+
+    A job is due every minute from its first tick to its last; days without requests
+    have rows too. ``p95_seconds`` is the least delay that 95% of a day's delivered
+    requests don't exceed.
+    """
+    requests = request_outcomes(read_table(spark, root, "fetch_attempts")).withColumn("tick", utc_floor(F.col("due_at"), 60))
+    requests = requests.withColumn("day", utc_day(F.col("tick")))
+    delay = (F.unix_micros("answered_at") - F.unix_micros("due_at")) / 1e6
+    per_day = requests.withColumn("delay", delay).groupBy("job", "day").agg(
+        F.count_distinct("tick").alias("ticks"), F.count(F.lit(1)).alias("requests"), F.count("answered_at").alias("delivered"),
+        F.count_if(F.col("attempts") > 1).alias("retried"), F.sum("early").alias("early_retries"),
+        F.expr("percentile_disc(0.95) within group (order by delay)").alias("p95_seconds"))
+    minute = F.floor(F.unix_seconds("tick") / 60)
+    span = requests.groupBy("job").agg(F.min(minute).alias("first"), F.max(minute).alias("last"), F.min("day").alias("from"), F.max("day").alias("to"))
+    days = span.select("job", "first", "last", F.explode(F.sequence("from", "to")).alias("day"))
+    start = F.unix_date("day") * F.lit(1440).cast("bigint")
+    due = F.least("last", start + 1439) - F.greatest("first", start) + 1
+    numbers = ("requests", "delivered", "retried", "early_retries")
+    return days.join(per_day, ["job", "day"], "left").select(
+        "job", "day", (due - F.coalesce("ticks", F.lit(0))).alias("missed_ticks"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in numbers], "p95_seconds")
+
+
 # Reference SQL (DuckDB dialect, one view per recorded table) stating what
 # the health summary returns; the tests compare the Spark job with it.
 RESPONSE_STATUS_SUMMARY_SQL = """
