@@ -77,7 +77,9 @@ def plan_moves(blocks: list[tuple], shards: int) -> tuple[list[dict], list[tuple
     line, the shard, and what to add to a place in line to get a slot.
     """
     total = sum(b[2] for b in blocks)
-    edges = [(f"to {s}", "end", total // shards + (s < total % shards), 0) for s in range(shards)]
+    edges = [(f"to {s}", "end", total // shards, 0) for s in range(shards)]
+    # Any shard may take one of the rows that are left over.
+    edges += [(f"to {s}", "spare", 1, 0) for s in range(shards)] + [("spare", "end", total % shards, 0)]
     edges += [("hub", f"to {s}", total, 0) for s in range(shards)]
     for i, (old, _, rows, size) in enumerate(blocks):
         edges += [("start", i, rows, 0), (i, "hub", rows, -(-size // rows))]
@@ -159,11 +161,12 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = SHARDS) -> DataFra
 
 
 def write_changed_shards(docs: DataFrame, placed: DataFrame, path: str) -> DataFrame:
-    """Writes the shards that gained or lost rows to ``path/shard=N``, in slot order.
+    """Writes the shards that gained or lost rows to ``path/shard=N``, each file in slot order.
 
     Shards whose rows all stayed are left as they are. Returns the changed shard
     numbers; an old shard without new rows is listed but has no folder. Rows that
-    are equal in all columns are read once and written to each of their places.
+    are equal in all columns are read once and written to each of their places. Texts
+    move once, to meet their places, and are written from there: a file per task and shard.
     """
     moved = placed.where(~F.col("old_shard").eqNullSafe(F.col("shard")))
     changed = moved.select(F.explode(F.array("old_shard", "shard")).alias("shard")).na.drop().distinct()
@@ -171,7 +174,7 @@ def write_changed_shards(docs: DataFrame, placed: DataFrame, path: str) -> DataF
         F.col("row_hash").alias("hash_"), F.col("text_crc32").alias("crc_"), "shard", "slot")
     rows = docs.withColumns({"hash_": row_hash(docs), "crc_": text_crc32()}).drop("shard", "slot")
     (rows.dropDuplicates(["hash_", "crc_"]).join(places, ["hash_", "crc_"]).drop("hash_", "crc_")
-     .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+     .sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(path))
     return changed
 

@@ -7,6 +7,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -191,6 +192,29 @@ def test_flow_takes_the_cheaper_way():
     assert flow["a", "x"] == 4 and flow["b", "y"] == 4 and ("a", "y") not in flow
 
 
+def test_no_cheaper_plan_exists():
+    """Against every choice of the shards that get a spare row; each then gives up its smallest rows."""
+    r = random.Random(8)
+    for _ in range(200):
+        shards = r.randrange(1, 5)
+        blocks = [(old, size, rows, rows * size) for old in [None, *range(shards + 1)] for size in (1, 5, 20) if (rows := r.randrange(4))]
+        total = sum(b[2] for b in blocks)
+        sizes = {old: sorted(b[1] for b in blocks if b[0] == old for _ in range(b[2])) for old in [None, *range(shards + 1)]}
+        homeless = sum(sizes[None]) + sum(sizes[shards])
+        best = min(homeless + sum(sum(sizes[s][:max(0, len(sizes[s]) - total // shards - (s in spare))]) for s in range(shards))
+                   for spare in combinations(range(shards), total % shards))
+        plans, _ = sharding.plan_moves(blocks, shards)
+        assert best == sum((b[2] - p["stay"]) * b[1] for b, p in zip(blocks, plans, strict=True))
+
+
+def test_even_shards_stay_as_they_are(spark):
+    docs = spark.createDataFrame([(i, "t", "en", "s", 1) for i in range(8)], SCHEMA)
+    placed = sharding.reshard(docs, F.when(F.col("doc_id") == 0, 0).when(F.col("doc_id") < 3, 1).when(F.col("doc_id") < 5, 2).otherwise(3), 4)
+    assert placed.where("old_shard != shard").count() == 1
+    even = spark.createDataFrame([(i, "t", "en", "s", 1) for i in range(3)], SCHEMA)
+    assert sharding.reshard(even, F.when(F.col("doc_id") == 0, 0).otherwise(1), 2).where("old_shard != shard").count() == 0
+
+
 def test_changed_shards_are_written_whole(spark, tmp_path):
     rows = [(i, "t" * i, "en", "s", i) for i in range(20)]
     docs = spark.createDataFrame(rows, SCHEMA)
