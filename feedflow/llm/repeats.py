@@ -22,7 +22,8 @@ from feedflow.llm.texts import gather, read_table, scan_texts
 
 LENGTH = 100
 GRAM = 24
-PLACE_BITS = np.uint64(27)
+# Bits that hold a place while the least gram of a window is sought; longer texts are searched part by part.
+PLACE_BITS = 27
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -46,6 +47,23 @@ class RollingHash:
         return h ^ h >> np.uint64(29)
 
 
+def least_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The place of the least hash in every window of ``width`` hashes, the first of several."""
+    step, bits = (1 << PLACE_BITS) - width, np.uint64(PLACE_BITS)
+    found = []
+    for at in range(0, len(hashes) - width + 1, step):
+        part = hashes[at:at + step + width - 1]
+        least = part >> bits << bits | np.arange(len(part), dtype=np.uint64)
+        reach = 1
+        while 2 * reach <= width:
+            least = np.minimum(least[:-reach], least[reach:])
+            reach *= 2
+        windows, rest = len(part) - width + 1, width - reach
+        least = np.minimum(least[:windows], least[rest:rest + windows])
+        found.append((least & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64) + at)
+    return np.concatenate(found)
+
+
 def phrases(text: bytes, ends: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
     """First start, number of starts, trigger and hash of every phrase of joined texts that end at ``ends``."""
     n = len(text) - length + 1
@@ -53,19 +71,13 @@ def phrases(text: bytes, ends: np.ndarray, length: int, gram: int) -> tuple[np.n
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64))
     rolling = RollingHash(text)
     grams = rolling(slice(0, len(text) - gram + 1), slice(gram, len(text) + 1))
-    least = grams >> PLACE_BITS << PLACE_BITS | np.arange(len(grams), dtype=np.uint64)
-    width = 1
-    while 2 * width <= length - gram + 1:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    rest = length - gram + 1 - width
-    trigger = np.minimum(least[:n], least[rest:rest + n]) & (np.uint64(1) << PLACE_BITS) - np.uint64(1)
+    trigger = least_places(grams, length - gram + 1)
     begins = np.concatenate([[0], ends[:-1]])
     usable = np.maximum(0, ends - begins - length + 1)
     starts = gather(begins, usable)
     if not len(starts):
         return phrases(b"", ends, length, gram)
-    trigger = trigger[starts].astype(np.int64)
+    trigger = trigger[starts]
     first = np.flatnonzero((np.diff(trigger, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
     sizes = np.diff(first, append=len(starts))
     start = starts[first]

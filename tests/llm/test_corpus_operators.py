@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -215,6 +216,15 @@ def test_even_shards_stay_as_they_are(spark):
     assert sharding.reshard(even, F.when(F.col("doc_id") == 0, 0).otherwise(1), 2).where("old_shard != shard").count() == 0
 
 
+def test_triggers_of_texts_longer_than_a_place_holds(monkeypatch):
+    """Parts of 32 places: each window's least hash is found, the first of equal ones."""
+    monkeypatch.setattr(repeats, "PLACE_BITS", 5)
+    hashes = np.random.default_rng(4).integers(0, 40, 500).astype(np.uint64) << np.uint64(5)
+    for width in (1, 2, 7, 8, 20):
+        want = [i + int(np.argmin(hashes[i:i + width])) for i in range(len(hashes) - width + 1)]
+        assert repeats.least_places(hashes, width).tolist() == want
+
+
 def test_changed_shards_are_written_whole(spark, tmp_path):
     rows = [(i, "t" * i, "en", "s", i) for i in range(20)]
     docs = spark.createDataFrame(rows, SCHEMA)
