@@ -41,6 +41,7 @@ from feedflow.sources.tables import read_landed, read_table
 from feedflow.sources.topic import read_topic
 from feedflow.streaming.dedup import first_occurrence_stream
 from feedflow.streaming.runner import StreamSpec, run_all
+from feedflow.streaming.updates import final_rows
 
 ACTIVITY_TOPIC = "recent_games"
 ACTIVITY_TOPIC_TABLE = "activity_topic"
@@ -160,8 +161,6 @@ def activity_counts_stream(spark: SparkSession, root: str, work: str | None = No
     and writes updated rows per micro-batch; the hourly table is the rollup
     of each state row's latest value, so late records land in their own hour.
     """
-    from feedflow.plans.prices import final_rows
-
     work = work or run_dir(spark, "activity-counts")
     sink = TableSink("hour_accounts", folder=f"{work}/tables", idempotent=True)
     spec = StreamSpec("activity_counts", hourly_account_counts(_topic(spark, root, stream=True)), sink.write_batch,

@@ -319,14 +319,15 @@ def _item_sightings(spark: SparkSession, root: str) -> DataFrame:
 def item_rows(sightings: DataFrame) -> DataFrame:
     """Sightings to item-table rows: fields from the latest response holding the item
     (polled_at, then request_id; its first occurrence there), first and last sighting,
-    and the number of distinct responses."""
+    the number of distinct responses, and the latest one's ``request_id``."""
     s = sightings.withColumn("_rank", F.struct("polled_at", "request_id", (-F.col("item_pos")).alias("neg_pos")))
     return s.groupBy("gid").agg(
         F.max_by(F.struct("appid", "title", "url", "date"), F.col("_rank")).alias("cur"),
         F.min("polled_at").alias("first_seen_at"),
         F.max("polled_at").alias("last_seen_at"),
         F.count_distinct("request_id").alias("responses"),
-    ).select("gid", "cur.appid", "cur.title", "cur.url", "cur.date", "first_seen_at", "last_seen_at", "responses")
+        F.max("_rank").alias("latest"),
+    ).select("gid", "cur.appid", "cur.title", "cur.url", "cur.date", "first_seen_at", "last_seen_at", "responses", "latest.request_id")
 
 
 def merge_item_table(current: DataFrame, sightings: DataFrame, merged: DataFrame) -> DataFrame:
@@ -335,28 +336,34 @@ def merge_item_table(current: DataFrame, sightings: DataFrame, merged: DataFrame
     ``merged`` holds the ``request_id`` of every response already in the table.
     Sightings of others count whatever their time: the newer side gives an
     item's fields, the first and last sighting widen, and responses add up.
-    Merging a batch again changes nothing.
+    Of two responses at one time the one with the higher ``request_id`` is newer;
+    an item stored without one gives way. Merging a batch again changes nothing.
     """
+    if "request_id" not in current.columns:
+        current = current.withColumn("request_id", F.lit(None).cast("bigint"))
     new = item_rows(sightings.join(merged.select("request_id").distinct(), "request_id", "left_anti"))
     c, n = current.alias("c"), new.alias("n")
-    take_new = F.col("c.gid").isNull() | (F.col("n.last_seen_at") >= F.col("c.last_seen_at"))
-    fields = [F.when(take_new, F.col(f"n.{f}")).otherwise(F.col(f"c.{f}")).alias(f) for f in ("appid", "title", "url", "date")]
+    take_new = F.struct("n.last_seen_at", "n.request_id") > F.struct("c.last_seen_at", "c.request_id")
+    fields = {f: F.when(take_new, F.col(f"n.{f}")).otherwise(F.col(f"c.{f}")).alias(f) for f in ("appid", "title", "url", "date", "request_id")}
+    latest = fields.pop("request_id")
     return c.join(n, "gid", "full_outer").select(
-        "gid", *fields,
+        "gid", *fields.values(),
         F.least("c.first_seen_at", "n.first_seen_at").alias("first_seen_at"),
         F.greatest("c.last_seen_at", "n.last_seen_at").alias("last_seen_at"),
-        (F.coalesce("c.responses", F.lit(0)) + F.coalesce("n.responses", F.lit(0))).alias("responses"),
+        (F.coalesce("c.responses", F.lit(0)) + F.coalesce("n.responses", F.lit(0))).alias("responses"), latest,
     )
 
 
 def news_item_latest(spark: SparkSession, root: str, current: DataFrame | None = None,
-                     merged: DataFrame | None = None) -> DataFrame:
+                     merged: DataFrame | None = None, keep_request: bool = False) -> DataFrame:
     """The current item table: every readable response's items merged into ``current``,
-    which holds the responses whose ids are in ``merged`` (an empty table when not given)."""
+    which holds the responses whose ids are in ``merged`` (an empty table when not given).
+
+    A table that is to be merged into keeps the ``request_id`` behind each row
+    (``keep_request``), so that responses at one time merge alike in any order."""
     sightings = _item_sightings(spark, root)
-    if current is None:
-        return item_rows(sightings)  # merging into an empty table
-    return merge_item_table(current, sightings, merged)
+    table = item_rows(sightings) if current is None else merge_item_table(current, sightings, merged)
+    return table if keep_request else table.drop("request_id")
 
 
 def news_daily_counts(spark: SparkSession, root: str) -> DataFrame:

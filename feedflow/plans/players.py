@@ -23,6 +23,7 @@ from feedflow.sinks.tables import TableSink
 from feedflow.sinks.topic import TopicSink
 from feedflow.sources.tables import read_table, stream_table
 from feedflow.streaming.runner import StreamSpec, run_all
+from feedflow.streaming.updates import final_rows
 
 COUNT_TOPIC = "topic_currPlayer"
 RUN_ZONE = "Asia/Seoul"
@@ -137,8 +138,6 @@ def player_count_window_stream(spark: SparkSession, root: str, work: str | None
     across micro-batches and restarts; the window aggregation runs in update
     mode, so late rows still land in their own window.
     """
-    from feedflow.plans.prices import final_rows
-
     work = work or run_dir(spark, "count-windows")
     sink = TableSink("count_windows", folder=f"{work}/tables", idempotent=True)
     polls = stream_table(spark, root, "count_polls").filter(F.col("status") == 200)

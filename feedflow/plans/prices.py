@@ -21,6 +21,7 @@ from feedflow.sinks.tables import TableSink
 from feedflow.sinks.topic import TopicSink
 from feedflow.sources.tables import read_table, stream_table
 from feedflow.streaming.runner import StreamSpec, run_all
+from feedflow.streaming.updates import final_rows
 
 PRICE_TOPIC = "coinPrice"
 
@@ -211,13 +212,6 @@ def price_window_stream(spark: SparkSession, root: str, watermark: str | None =
     return final_rows(spark, sink, ["symbol", "window_start"])
 
 
-def final_rows(spark: SparkSession, sink: TableSink, keys: list[str]) -> DataFrame:
-    """The last emitted row per key of an update-mode sink (highest batch id)."""
-    df = spark.read.parquet(sink.path)
-    cols = [c for c in df.columns if c not in keys and c != "batch_id"]
-    return latest_per_key(df, keys, ["batch_id"], cols + ["batch_id"]).drop("batch_id")
-
-
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, one view per recorded table) stating what
 # the tick queries return; the tests compare the Spark jobs with it.

@@ -108,29 +108,34 @@ def profile_fields(hits: DataFrame) -> DataFrame:
     )
 
 
+PROFILE_COLUMNS = ["personaname", "personastate", "lastlogoff", "loccountrycode", "updated_at"]
+
+
 def current_profiles(hits: DataFrame) -> DataFrame:
-    """One current row per account: the newest hit by (polled_at, request_id)."""
-    rows = profile_fields(hits)
-    cur = latest_per_key(rows, ["account_id"], ["polled_at", "request_id"],
-                         ["personaname", "personastate", "lastlogoff", "loccountrycode", "polled_at"])
-    return cur.select("account_id", "personaname", "personastate", "lastlogoff", "loccountrycode",
-                      F.col("polled_at").alias("updated_at"))
+    """One current row per account: the newest hit by (polled_at, request_id), with its ``request_id``."""
+    rows = profile_fields(hits).withColumnRenamed("polled_at", "updated_at")
+    return latest_per_key(rows, ["account_id"], ["updated_at", "request_id"], [*PROFILE_COLUMNS, "request_id"])
 
 
 def merge_profiles(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert profile rows keyed by account_id; an older row never overwrites a newer one."""
-    both = current.unionByName(updates)
-    cols = ["personaname", "personastate", "lastlogoff", "loccountrycode", "updated_at"]
-    return latest_per_key(both, ["account_id"], ["updated_at"], cols).select("account_id", *cols)
+    """Upsert profile rows keyed by account_id; an older row never overwrites a newer one.
+
+    Of two responses at one time the one with the higher ``request_id`` is newer; a row
+    stored without one gives way.
+    """
+    both = current.unionByName(updates, allowMissingColumns=True)
+    return latest_per_key(both, ["account_id"], ["updated_at", "request_id"], [*PROFILE_COLUMNS, "request_id"])
 
 
-def profile_current_merge(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
+def profile_current_merge(spark: SparkSession, root: str, current: DataFrame | None = None, keep_request: bool = False) -> DataFrame:
     """Current profile per account: the newest hit of every account upserted into
-    ``current`` (empty when not given); an older response never overwrites a newer one."""
+    ``current`` (empty when not given); an older response never overwrites a newer one.
+
+    A table that is to be merged into keeps the ``request_id`` behind each row
+    (``keep_request``), so that responses at one time merge alike in any order."""
     newest = current_profiles(hit_rows(_probes(spark, root)))
-    if current is None:
-        return newest  # merging into an empty table
-    return merge_profiles(current, newest)
+    merged = newest if current is None else merge_profiles(current, newest)
+    return merged if keep_request else merged.drop("request_id")
 
 
 def name_periods(rows: DataFrame) -> DataFrame:

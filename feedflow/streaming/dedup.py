@@ -5,7 +5,8 @@ the least ``(order..., payload)`` struct seen so far.  The state has no
 expiry (every key stays seen across restarts, as a published-id set must)
 and it lives in the query checkpoint.  In update mode each micro-batch emits
 the keys whose winner changed; the sink writes that batch under its batch id
-(replays replace it), and the current table is the least candidate per key.
+(replays replace it), and the current table is the least candidate per key
+(see ``updates``, which also compacts the batches).
 Because ``min`` is order-insensitive, the result is the same however the
 records split into micro-batches, late records included.
 """
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from feedflow.sinks.tables import TableSink
 from feedflow.streaming.runner import StreamSpec, run_all
+from feedflow.streaming.updates import COMPACT_AFTER, UpdateTable
 
 
 def winners(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -36,9 +38,6 @@ def first_occurrence_stream(spark: SparkSession, stream: DataFrame, keys: Sequen
     spec = StreamSpec(name, winners(stream, keys, order), sink.write_batch, f"{work}/checkpoints/{name}",
                       output_mode="update")
     run_all(spark, [spec])
-    return current(sink.read(spark), keys, order)
-
-
-def current(updates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The dedup table: the least candidate per key over all emitted updates."""
-    return winners(updates, keys, order)
+    table = UpdateTable(sink, keys, lambda updates: winners(updates, keys, order))
+    table.compact(spark, after=COMPACT_AFTER)
+    return table.read(spark)

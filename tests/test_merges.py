@@ -3,11 +3,18 @@ and applying a batch again changes nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from feedflow.operators.responses import latest_per_key
 from feedflow.plans import news, prices, profiles
-from helpers import assert_same_rows, spark_rows
+from feedflow.sinks.tables import TableSink
+from feedflow.streaming.dedup import winners
+from feedflow.streaming.updates import UpdateTable
+from helpers import assert_same_rows, spark_rows, write_tables
 
 
 def _split(spark, src: str, table: str, dst, key) -> list[str]:
@@ -71,3 +78,44 @@ def test_name_history_merged_in_interleaved_batches(spark, sf001, tmp_path):
         names = profiles.name_sightings(spark, root)
         seen = _materialize(spark, names if seen is None else seen.union(names), f"{tmp_path}/s{i}")
     assert_same_rows(spark_rows(table), spark_rows(profiles.profile_history(spark, sf001)))
+
+
+def test_responses_at_one_time_merge_alike_in_any_order(spark, tmp_path):
+    """Two made-up responses at the same instant; the one with the higher request id is the newer."""
+    at = dt.datetime(2024, 1, 1)
+    for i in (3, 5):
+        item = json.dumps({"appnews": {"newsitems": [{"gid": "g", "title": f"title {i}"}]}})
+        player = json.dumps({"response": {"players": [{"personaname": f"name {i}"}]}})
+        write_tables(spark, tmp_path / str(i), {
+            "news_responses": ([(i, 1, at, 200, item)], "request_id long, appid long, polled_at timestamp, status int, body string"),
+            "profile_probes": ([(i, 1, 7, at, 200, player)], "request_id long, run_id long, account_id long, polled_at timestamp, status int, body string")})
+    for order in ((3, 5), (5, 3)):
+        items = people = merged = None
+        for i in order:
+            root = f"{tmp_path}/{i}"
+            items = news.news_item_latest(spark, root, items, merged, keep_request=True)
+            merged = spark.createDataFrame([(j,) for j in order[:order.index(i) + 1]], "request_id long")
+            people = profiles.profile_current_merge(spark, root, people, keep_request=True)
+        assert [(r.title, r.responses, r.request_id) for r in items.collect()] == [("title 5", 2, 5)]
+        assert [(r.personaname, r.request_id) for r in people.collect()] == [("name 5", 5)]
+
+
+def test_a_compacted_table_reads_the_same(spark, tmp_path):
+    sink = TableSink("t", folder=str(tmp_path), idempotent=True)
+    tables = [UpdateTable(sink, ["k"], lambda df: winners(df, ["k"], ["at"])), UpdateTable(sink, ["k"], lambda df: latest_per_key(df, ["k"], ["batch_id"]))]
+    for table, pick in zip(tables, (min, lambda rows: rows[-1]), strict=True):
+        updates = {}
+        for batch in range(9):
+            rows = [(k, (k * 7 + batch * 5) % 11 + batch / 100) for k in range(batch % 3, 20, 2)]
+            for k, at in rows:
+                updates.setdefault(k, []).append(at)
+            sink.write_batch(spark.createDataFrame(rows, "k int, at double"), batch)
+            if batch == 4:  # cut short: a snapshot without its mark
+                spark.createDataFrame([(1, 99.0, 4)], "k int, at double, batch_id int").write.mode("overwrite").parquet(f"{table.folder}/upto=4")
+            if batch in (2, 4, 7):
+                want = {k: pick(v) for k, v in updates.items()}
+                assert {r.k: r["at"] for r in table.read(spark).collect()} == want
+                assert table.compact(spark) and not table.compact(spark)
+            assert {r.k: r["at"] for r in table.read(spark).collect()} == {k: pick(v) for k, v in updates.items()}
+        sink = TableSink("u", folder=str(tmp_path), idempotent=True)
+        tables[1].sink = sink
