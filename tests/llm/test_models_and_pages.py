@@ -113,3 +113,18 @@ def test_pipeline_keeps_document_columns(spark, sf001, model):
     for _, stage in corpus_pipeline.STAGES[1:-1]:
         assert stage(spark, docs, sf001).columns == docs.columns
     assert corpus_pipeline.run(spark, sf001).count() > 700
+
+
+def test_stages_leave_other_columns_alone(spark, tmp_path):
+    """Columns named as the operators' results; the texts are made up."""
+    import corpus_pipeline
+
+    spark.createDataFrame([("q", "one two three four five six seven eight nine ten")], "item_id string, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "a text of its own", 0.9, "x", 7, 8, "y"), (2, "quite another one, token=abcdefgh", 0.1, "z", 6, 5, "w")],
+                                 "doc_id long, text string, n_hit double, secrets string, kept_id int, n_chars long, item_ids string")
+    other = docs.drop("text", "n_chars")
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        after = stage(spark, docs, str(tmp_path))
+        assert after.columns == docs.columns
+        assert sorted(after.drop("text", "n_chars").collect()) == sorted(other.collect())
