@@ -8,7 +8,7 @@ executor costs at most one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflow.llm.decontamination import mark_contamination
@@ -20,10 +20,17 @@ from feedflow.llm.toxicity import fit_toxicity, score_toxicity
 from feedflow.session import run_dir
 
 
+def put_aside(docs: DataFrame, *made: str) -> tuple[DataFrame, list[Column]]:
+    """The documents with columns that an operator would replace renamed, and what gives all columns back."""
+    aside = {c: f"{c} of the input" for c in made if c in docs.columns}
+    return docs.withColumnsRenamed(aside), [F.col(aside.get(c, c)).alias(c) for c in docs.columns]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that a network trained on labelled ones scores 0.5 or more."""
     network = fit_toxicity(docs, read_table(spark, root, "labels"))
-    return score_toxicity(docs, network, keep_text=True).where("score < 0.5").select(*docs.columns)
+    docs, columns = put_aside(docs, "score")
+    return score_toxicity(docs, network, keep_text=True).where("score < 0.5").select(*columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,20 +39,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     first = F.min(F.struct("doc_id", "text_hash"))
     kept = groups.groupBy("component").agg(first.alias("first")).select(
         F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
+    docs, columns = put_aside(docs, *kept.columns)
     same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_hash"))
-    return docs.join(kept, same).dropDuplicates(["kept_id", "kept_hash"]).select(*docs.columns)
+    return docs.join(kept, same).dropDuplicates(["kept_id", "kept_hash"]).select(*columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
+    docs, columns = put_aside(docs, "n_words", "n_hit", "item_ids", "spans")
     marked = mark_contamination(docs, read_table(spark, root, "benchmark"), keep_text=True)
-    return marked.where("n_hit = 0").select(*docs.columns)
+    return marked.where("n_hit = 0").select(*columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replaces secrets by a mark; no document goes."""
+    docs, columns = put_aside(docs, "secrets")
     found = find_secrets(docs).withColumn("text", redacted(F.col("text"), F.col("secrets")))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return found.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
