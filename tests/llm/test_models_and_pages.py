@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import json
 import os
 import random
 
@@ -93,9 +95,43 @@ def test_page_texts(spark):
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
-def test_alignment_makes_optional_and_repeated_groups():
-    assert html_text.fold(["<ul>", "<li>", "#", "<li>", "#", "<li>", "#", "</ul>"]) == ["<ul>", ["+", "<li>", "#"], "</ul>"]
-    assert html_text.align(["<h1>", "#", "<p>"], ["<h1>", "#", "<img>", "<p>"]) == ["<h1>", "#", ["?", "<img>"], "<p>"]
+def wrapper_of(*pages: str) -> html_text.Part:
+    outlines = [html_text.outline(html_text.read_page(p)[0])[0] for p in pages]
+    return functools.reduce(html_text.align, outlines)
+
+
+def test_alignment_makes_slots_optional_and_repeated_groups():
+    one = "<div>Home</div><ul><li>x</ul><div>a</div><div>Rights</div>"
+    two = "<div>Home</div><div>b</div><div>c</div><div>d</div><div>Rights</div>"
+    assert html_text.expression(wrapper_of(one, two)) == "<div>=</div>(<ul>=</ul>)?(<div>#</div>)+<div>=</div>"
+    assert html_text.expression(wrapper_of(one, one)) == "<div>=</div><ul>=</ul><div>=</div><div>=</div>"
+
+
+def test_wrappers_stay_small_and_deep_or_wide_pages_pass():
+    pages = ["".join(f"<div class={'abcdefgh'[k % 8]}{'xyz'[n * k % 3]}{'uvw'[n % 3]}>{n} {k}</div>" for k in range(n))
+             for n in range(0, 400, 5)]
+    assert len(wrapper_of(*pages).parts) <= html_text.WIDEST
+    assert html_text.article_text("<div>" * 5000 + "deep" + "</div>" * 5000, None) == "deep"
+    wide = "".join(f"<div>{n}</div>" for n in range(20000))
+    assert html_text.article_text(wide, json.dumps(wrapper_of(wide, wide + "<p>more"))).count("\n") > 19000
+
+
+def test_plain_elements_are_told_apart_by_what_varies(spark):
+    """A made-up host whose template has no telling tags or labels."""
+    def page(n: int, more: str = "") -> str:
+        return (f"<body><div>Home News Contact</div><div><h1>Title {n}</h1><p>Story {n}.</p>{more}</div>"
+                f"<div><a href=/1>Read {n + 1}</a> <a href=/2>Read {n + 2}</a></div><div>All rights reserved</div></body>")
+
+    study = "<section class='related-work'><p>Others found <a href=/x>less</a>.</p></section>"
+    rows = [(n, "http://plain.example/", page(n, study * (n == 3)), "mine") for n in range(6)]
+    rows += [(3, "http://plain.example/", page(3, study), "mine")] * 9 + [
+        (7, "http://tagged.example/", f"<article><p>Text</p>{study}<div class='related-posts'><a href=/y>Next</a></div></article>", "mine")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string").repartition(3)
+    for limit in (64 << 20, 0):
+        got = html_text.extract_main_text(pages, limit).collect()
+        assert len(got) == len(rows) and {r.host for r in got} == {"mine"}
+        assert {(r.page_id, r.text) for r in got} == {
+            (n, f"Title {n}\nStory {n}." + "\nOthers found less." * (n == 3)) for n in range(6)} | {(7, "Text\nOthers found less.")}
 
 
 def test_last_stage_decodes_what_it_encodes(spark, model):
