@@ -21,8 +21,8 @@ from feedflow.session import run_dir
 
 SHARDS = 24
 OVERHEAD_BYTES = 8
-# Rows ranked in one task.
-PART_ROWS = 1 << 18
+# Text of the rows that are ranked together in one task.
+PART_BYTES = 32 << 20
 
 
 def min_cost_flow(edges: list[tuple], source, sink) -> dict[tuple, int]:
@@ -110,72 +110,75 @@ def text_crc32() -> Column:
     return F.crc32(F.coalesce("text", F.lit("")))
 
 
-def row_hash(docs: DataFrame) -> Column:
-    """A hash of all columns; which of them are null counts too."""
-    return F.xxhash64(*[x for c in docs.columns for x in (F.col(c), F.col(c).isNull())])
-
-
-def reshard(docs: DataFrame, old_shard: Column, shards: int = SHARDS) -> DataFrame:
-    """``doc_id``, ``size``, ``text_crc32``, ``row_hash``, ``old_shard``, ``shard`` and ``slot`` of every row.
+class Resharding:
+    """A plan that evens out shards, and the place of each row in it.
 
     Shards' row counts differ by one at most and slots run from 0 without gaps.
     Rows whose old shard is null or no longer exists all move. A null text has no
-    bytes. Rows that repeat in all of these columns are interchangeable. Only
+    bytes. Rows that repeat in all columns each have a place of their own. Only
     counts per old shard and size class, an eighth of an octave, reach the driver.
     """
-    rows = docs.select("doc_id", text_size().alias("size"), text_crc32().alias("text_crc32"),
-                       row_hash(docs).alias("row_hash"), old_shard.cast("int").alias("old_shard"))
-    rows = rows.withColumn("size_class", F.floor(8 * F.log2("size")).cast("int")).checkpoint()
-    blocks = rows.groupBy("old_shard", "size_class").agg(F.count("*"), F.sum("size")).collect()
-    plans, ends = plan_moves(sorted(map(tuple, blocks), key=lambda b: (b[0] is None, b)), shards)
-    spark = docs.sparkSession
-    plan = spark.createDataFrame([tuple(p.values()) for p in plans],
-                                 "old_shard int, size_class int, stay long, slot_from long, line_from long")
-
-    parts = sum(b[2] for b in blocks) // PART_ROWS + 1
-    block = ["old_shard", "size_class", "part"]
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(parts)))
-    before = W.partitionBy("old_shard", "size_class").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
-    offsets = (rows.groupBy(*block).count()
-               .withColumn("rank_from", F.coalesce(F.sum("count").over(before), F.lit(0)))
-               .join(plan.withColumnsRenamed({"old_shard": "o", "size_class": "c"}),
-                     F.col("old_shard").eqNullSafe(F.col("o")) & (F.col("size_class") == F.col("c")))
-               .select(*[F.col(b).alias(f"{b}_") for b in block], "rank_from", "stay", "slot_from", "line_from"))
-    order = W.partitionBy(*block).orderBy("doc_id", "text_crc32", "size", "row_hash")
-    same = [F.col(b).eqNullSafe(F.col(f"{b}_")) for b in block]
-    rank = F.col("rank_from") + F.col("in_part") - 1
-    place = F.col("line_from") + F.col("rank") - F.col("stay")
-    target = F.element_at(
-        F.filter(F.array(*[F.struct(F.lit(e).alias("end"), F.lit(s).alias("shard"), F.lit(a).alias("add"))
-                           for e, s, a in ends] or [F.struct(F.lit(0).alias("end"), F.lit(0).alias("shard"),
-                                                             F.lit(0).alias("add"))]),
-                 lambda x: x["end"] > F.col("place")), 1)
-    stays = F.col("rank") < F.col("stay")
-    return (rows.withColumn("in_part", F.row_number().over(order))
-            .join(offsets, same).withColumn("rank", rank).withColumn("place", place)
-            .withColumn("target", F.when(~stays, target))
-            .select("doc_id", "size", "text_crc32", "row_hash", "old_shard",
-                    F.when(stays, F.col("old_shard")).otherwise(F.col("target.shard")).cast("int").alias("shard"),
-                    F.when(stays, F.col("slot_from") + F.col("rank"))
-                    .otherwise(F.col("place") + F.col("target.add")).cast("long").alias("slot")))
-
-
-def write_changed_shards(docs: DataFrame, placed: DataFrame, path: str) -> DataFrame:
-    """Writes the shards that gained or lost rows to ``path/shard=N``, in slot order.
-
-    Shards whose rows all stayed are left as they are. Returns the changed shard
-    numbers; an old shard without new rows is listed but has no folder. Rows that
-    are equal in all columns are read once and written to each of their places.
-    """
-    moved = placed.where(~F.col("old_shard").eqNullSafe(F.col("shard")))
-    changed = moved.select(F.explode(F.array("old_shard", "shard")).alias("shard")).na.drop().distinct()
-    places = placed.join(changed, "shard", "left_semi").select(
-        F.col("row_hash").alias("hash_"), F.col("text_crc32").alias("crc_"), "shard", "slot")
-    rows = docs.withColumns({"hash_": row_hash(docs), "crc_": text_crc32()}).drop("shard", "slot")
-    (rows.dropDuplicates(["hash_", "crc_"]).join(places, ["hash_", "crc_"]).drop("hash_", "crc_")
-     .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
-    return changed
+
+    BLOCK = ("home", "size_class")
+
+    def __init__(self, docs: DataFrame, old_shard: Column, shards: int = SHARDS):
+        old_shard = old_shard.cast("int")
+        self.docs, self.old_shard = docs, old_shard
+        self.home = F.when(old_shard.between(0, shards - 1), old_shard).otherwise(-1)
+        sizes = self._rows().select(*self.BLOCK, "size", "spread").checkpoint()
+        blocks = sorted(map(tuple, sizes.groupBy(*self.BLOCK).agg(F.count("*"), F.sum("size")).collect()))
+        plans, self.ends = plan_moves(blocks, shards)
+        self.changed = sorted({s for _, s, _ in self.ends} | {
+            b[0] for b, p in zip(blocks, plans, strict=True) if b[0] >= 0 and p["stay"] < b[2]})
+        plan = docs.sparkSession.createDataFrame(
+            [(b[0], b[1], b[3] // PART_BYTES + 1, p["stay"], p["slot_from"], p["line_from"])
+             for b, p in zip(blocks, plans, strict=True)],
+            "home int, size_class int, parts long, stay long, slot_from long, line_from long")
+        self.plan = plan
+        before = W.partitionBy(*self.BLOCK).orderBy("part").rowsBetween(W.unboundedPreceding, -1)
+        self.offsets = (self._parts(sizes).groupBy(*self.BLOCK, "part").count()
+                        .withColumn("rank_from", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
+                        .join(F.broadcast(plan.drop("parts")), [*self.BLOCK]))
+
+    def _rows(self, *more: Column) -> DataFrame:
+        rows = self.docs.select("doc_id", text_size().alias("size"), text_crc32().alias("text_crc32"),
+                                self.old_shard.alias("old_shard"), self.home.alias("home"), *more)
+        return rows.withColumns({"size_class": F.floor(8 * F.log2("size")).cast("int"),
+                                 "spread": F.xxhash64("doc_id", "text_crc32")})
+
+    def _parts(self, rows: DataFrame) -> DataFrame:
+        """Cuts blocks into parts that one task can sort."""
+        return (rows.join(F.broadcast(self.plan.select(*self.BLOCK, "parts")), [*self.BLOCK])
+                .withColumn("part", F.pmod("spread", "parts")).drop("parts", "spread"))
+
+    def _place(self, rows: DataFrame) -> DataFrame:
+        """Adds ``shard`` and ``slot`` by each row's rank in its block; rows are shuffled once, whatever they carry."""
+        order = W.partitionBy(*self.BLOCK, "part").orderBy("doc_id", "text_crc32", "size")
+        rank = F.col("rank_from") + F.row_number().over(order) - 1
+        place = F.col("line_from") + F.col("rank") - F.col("stay")
+        ends = [F.struct(F.lit(e).alias("end"), F.lit(s).alias("shard"), F.lit(a).alias("add")) for e, s, a in self.ends or [(0, 0, 0)]]
+        target = F.element_at(F.filter(F.array(*ends), lambda x: x["end"] > F.col("place")), 1)
+        stays = F.col("rank") < F.col("stay")
+        return (self._parts(rows).join(self.offsets, [*self.BLOCK, "part"])
+                .withColumn("rank", rank).withColumn("place", place).withColumn("target", F.when(~stays, target))
+                .withColumns({"shard": F.when(stays, F.col("home")).otherwise(F.col("target.shard")).cast("int"),
+                              "slot": F.when(stays, F.col("slot_from") + F.col("rank"))
+                              .otherwise(F.col("place") + F.col("target.add")).cast("long")}))
+
+    def places(self, changed: bool = True) -> DataFrame:
+        """``doc_id``, ``size``, ``text_crc32``, ``old_shard``, ``shard`` and ``slot`` of every row, or of those in
+        shards that stay as they are."""
+        rows = self._rows() if changed else self._rows().where(~F.col("home").isin(-1, *self.changed))
+        return self._place(rows).select("doc_id", "size", "text_crc32", "old_shard", "shard", "slot")
+
+    def write_changed(self, path: str) -> None:
+        """Writes the shards that gain or lose rows to ``path/shard=N``, each row with its ``slot``.
+
+        Shards whose rows all stay are left as they are; a shard that loses all its rows has no folder.
+        """
+        columns = self.docs.drop("shard", "slot").columns
+        rows = self._rows(F.struct(*columns).alias("row")).where(F.col("home").isin(-1, *self.changed))
+        self._place(rows).select("row.*", "slot", "shard").write.partitionBy("shard").parquet(path)
 
 
 def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -185,12 +188,12 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = read_table(spark, root, "documents")
     old_shard = F.pmod(F.xxhash64("source"), F.lit(SHARDS)).cast("int")
-    placed = reshard(docs, old_shard).checkpoint()
+    moves = Resharding(docs, old_shard)
     path = f"{run_dir(spark, 'shards')}/changed"
-    changed = write_changed_shards(docs, placed, path)
+    moves.write_changed(path)
     columns = docs.drop("shard", "slot").schema.add("slot", "long").add("shard", "integer")
     written = spark.read.schema(columns).parquet(path).select(
-        "doc_id", text_size().alias("size"), text_crc32().alias("text_crc32"), "shard", "slot", old_shard.alias("old_shard"))
-    left = placed.join(changed, "shard", "left_anti").select(written.columns)
-    return written.union(left).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-                                      F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+        "doc_id", text_size().alias("size"), text_crc32().alias("text_crc32"), old_shard.alias("old_shard"), "shard", "slot")
+    return written.union(moves.places(changed=False)).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "old_shard")

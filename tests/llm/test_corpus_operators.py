@@ -176,7 +176,7 @@ def test_components_of_a_chain_and_a_hub(spark):
 
 def test_resharding_is_even_and_moves_little(docs, rows):
     old = F.when(F.col("source").isNull(), None).otherwise(F.col("doc_id") % 3)
-    got = sharding.reshard(docs, old, 5).collect()
+    got = sharding.Resharding(docs, old, 5).places().collect()
     slots = {s: sorted(r.slot for r in got if r.shard == s) for s in range(5)}
     assert all(v == list(range(len(v))) for v in slots.values())
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
@@ -210,10 +210,10 @@ def test_no_cheaper_plan_exists():
 
 def test_even_shards_stay_as_they_are(spark):
     docs = spark.createDataFrame([(i, "t", "en", "s", 1) for i in range(8)], SCHEMA)
-    placed = sharding.reshard(docs, F.when(F.col("doc_id") == 0, 0).when(F.col("doc_id") < 3, 1).when(F.col("doc_id") < 5, 2).otherwise(3), 4)
+    placed = sharding.Resharding(docs, F.when(F.col("doc_id") == 0, 0).when(F.col("doc_id") < 3, 1).when(F.col("doc_id") < 5, 2).otherwise(3), 4).places()
     assert placed.where("old_shard != shard").count() == 1
     even = spark.createDataFrame([(i, "t", "en", "s", 1) for i in range(3)], SCHEMA)
-    assert sharding.reshard(even, F.when(F.col("doc_id") == 0, 0).otherwise(1), 2).where("old_shard != shard").count() == 0
+    assert sharding.Resharding(even, F.when(F.col("doc_id") == 0, 0).otherwise(1), 2).places().where("old_shard != shard").count() == 0
 
 
 def test_triggers_of_texts_longer_than_a_place_holds(monkeypatch):
@@ -228,8 +228,7 @@ def test_triggers_of_texts_longer_than_a_place_holds(monkeypatch):
 def test_changed_shards_are_written_whole(spark, tmp_path):
     rows = [(i, "t" * i, "en", "s", i) for i in range(20)]
     docs = spark.createDataFrame(rows, SCHEMA)
-    placed = sharding.reshard(docs, F.when(F.col("doc_id") < 5, 0).otherwise(1), 4)
-    sharding.write_changed_shards(docs, placed, str(tmp_path / "out"))
+    sharding.Resharding(docs, F.when(F.col("doc_id") < 5, 0).otherwise(1), 4).write_changed(str(tmp_path / "out"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == 15
 
 
@@ -240,7 +239,7 @@ def test_repeated_rows_are_written_once_each(spark, rows, tmp_path):
     assert Counter((r.doc_id, r.size) for r in got) == Counter((r[0], len((r[1] or "").encode()) + 8) for r in twice)
     assert len({(r.shard, r.slot) for r in got}) == len(twice)
     table = spark.createDataFrame(twice, SCHEMA)
-    sharding.write_changed_shards(table, sharding.reshard(table, F.lit(None), 4), str(tmp_path / "out"))
+    sharding.Resharding(table, F.lit(None), 4).write_changed(str(tmp_path / "out"))
     assert counted(spark.read.parquet(str(tmp_path / "out")), *table.columns) == Counter(twice)
 
 
@@ -397,7 +396,7 @@ def test_removed_repeats_match_a_search_of_all_stretches(docs, rows):
 def test_empty_tables(spark, empty):
     items = spark.createDataFrame([], "item_id long, text string")
     made = [quality.judge_quality(empty), decontamination.mark_contamination(empty, items), simhash.near_duplicate_groups(empty),
-            sharding.reshard(empty, F.lit(0), 3), secrets.find_secrets(empty), licenses.recognise_licenses(empty),
+            sharding.Resharding(empty, F.lit(0), 3).places(), secrets.find_secrets(empty), licenses.recognise_licenses(empty),
             repeats.remove_repeats(empty)]
     assert [d.count() for d in made] == [0] * len(made)
 
@@ -410,4 +409,4 @@ def test_clashing_extra_columns_are_replaced(docs, spark):
     assert secrets.find_secrets(clash).where("size(secrets) > 0").count() == 0
     assert licenses.recognise_licenses(clash).where("size(licenses) > 0").count() == 0
     assert simhash.near_duplicate_groups(clash).count() == repeats.remove_repeats(clash).count() == docs.count()
-    assert sharding.reshard(clash, F.lit(1), 3).count() == docs.count()
+    assert sharding.Resharding(clash, F.lit(1), 3).places().count() == docs.count()
