@@ -8,6 +8,7 @@ fails its whole run, as the reading job raises on it.
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,9 @@ from feedflow.functions.time import stamp_zoned
 from feedflow.operators.ordered import lookup_join
 from feedflow.operators.responses import body_failure, distinct_requests, drop_failed_runs, failed_runs
 from feedflow.session import run_dir
-from feedflow.sinks.tables import TableSink
 from feedflow.sinks.topic import TopicSink
 from feedflow.sources.tables import read_table, stream_table
-from feedflow.streaming.runner import StreamSpec, run_all
-from feedflow.streaming.updates import final_rows
+from feedflow.streaming.windows import closed_windows
 
 COUNT_TOPIC = "topic_currPlayer"
 RUN_ZONE = "Asia/Seoul"
@@ -125,28 +124,21 @@ def player_count_hourly(spark: SparkSession, root: str) -> DataFrame:
     return hourly(readings(_polls(spark, root)))
 
 
-def window_counts(readings_df: DataFrame, width: str = "10 minutes") -> DataFrame:
-    return readings_df.groupBy("appid", F.window("polled_at", width).alias("w")).agg(
-        F.count(F.lit(1)).alias("readings"), F.max("reading").alias("max_count"), F.avg("reading").alias("avg_count"),
-    ).select("appid", F.col("w.start").alias("window_start"), "readings", "max_count", "avg_count")
-
-
-def player_count_window_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def player_count_window_stream(spark: SparkSession, root: str, lateness: timedelta | None = None,
+                               work: str | None = None) -> DataFrame:
     """Stream count responses into ten-minute windows per game, repeated request ids counted once.
 
     Streaming ``dropDuplicates`` keeps the seen request ids in the state store
-    across micro-batches and restarts; the window aggregation runs in update
-    mode, so late rows still land in their own window.
+    across micro-batches and restarts. Late rows land in their own window;
+    ``lateness``, the longest delay of a row, holds back windows still open.
     """
-    work = work or run_dir(spark, "count-windows")
-    sink = TableSink("count_windows", folder=f"{work}/tables", idempotent=True)
     polls = stream_table(spark, root, "count_polls").filter(F.col("status") == 200)
-    df = with_counts(polls).select("request_id", "appid", "status", "polled_at", "_reading").dropDuplicates(["request_id"])
-    df = df.filter((F.col("status") == 200) & F.col("_reading").isNotNull()).withColumn("reading", F.col("_reading"))
-    spec = StreamSpec("count_windows", window_counts(df), sink.write_batch, f"{work}/checkpoints/windows",
-                      output_mode="update")
-    run_all(spark, [spec])
-    return final_rows(spark, sink, ["appid", "window_start"])
+    df = with_counts(polls).select("request_id", "appid", "polled_at", "_reading").dropDuplicates(["request_id"])
+    measures = {"readings": (F.count(F.lit(1)), F.sum), "max_count": (F.max("_reading"), F.max),
+                "total": (F.sum("_reading"), F.sum)}
+    windows = closed_windows(spark, df.filter(F.col("_reading").isNotNull()), "count_windows",
+                             work or run_dir(spark, "count-windows"), "appid", "10 minutes", measures, lateness=lateness)
+    return windows.select("appid", "window_start", "readings", "max_count", (F.col("total") / F.col("readings")).alias("avg_count"))
 
 
 # Daily harmonics used by the forecast: intercept, then sin/cos of 1x and 2x the day frequency.

@@ -8,6 +8,8 @@ until a report groups by symbol.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,9 @@ from feedflow.functions.price import is_decimal_text, parse_price
 from feedflow.functions.time import stamp_utc
 from feedflow.operators.responses import latest_per_key
 from feedflow.session import run_dir
-from feedflow.sinks.tables import TableSink
 from feedflow.sinks.topic import TopicSink
 from feedflow.sources.tables import read_table, stream_table
-from feedflow.streaming.runner import StreamSpec, run_all
-from feedflow.streaming.updates import final_rows
+from feedflow.streaming.windows import closed_windows
 
 PRICE_TOPIC = "coinPrice"
 
@@ -183,33 +183,20 @@ def ticker_poll_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def window_aggregates(ticks: DataFrame, width: str = "1 minute", watermark: str | None = None) -> DataFrame:
-    """Tumbling event-time windows per symbol: ticks, average, minimum and maximum price."""
-    if watermark:
-        ticks = ticks.withWatermark("polled_at", watermark)
-    return ticks.groupBy(F.window("polled_at", width).alias("w"), "symbol").agg(
-        F.count(F.lit(1)).alias("ticks"), F.avg("price").alias("avg_price"),
-        F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-    ).select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-             "ticks", "avg_price", "min_price", "max_price")
-
-
-def price_window_stream(spark: SparkSession, root: str, watermark: str | None = None, work: str | None = None) -> DataFrame:
-    """Stream ticks into one-minute windows per symbol and return each window's final row.
+def price_window_stream(spark: SparkSession, root: str, lateness: timedelta | None = None, work: str | None = None) -> DataFrame:
+    """Stream ticks into one-minute windows per symbol and return each window once it can no longer change.
 
-    The aggregation runs in update mode: a window's row is re-emitted while it
-    changes and its latest emission is final.  With ``watermark`` set, state
-    of windows older than the watermark is dropped (and ticks arriving later
-    than that are ignored, as Structured Streaming defines); without one every
-    tick counts however late it arrives.
+    Every tick counts, however late it arrives. The end of the input closes all
+    windows; with ``lateness``, the longest delay of a tick, only those that ended
+    that long before the newest tick are returned.
     """
-    work = work or run_dir(spark, "price-windows")
-    sink = TableSink("price_windows", folder=f"{work}/tables", idempotent=True)
-    ticks = ticks_of(stream_table(spark, root, "ticker_polls"))
-    spec = StreamSpec("price_windows", window_aggregates(ticks, watermark=watermark), sink.write_batch,
-                      f"{work}/checkpoints/windows", output_mode="update")
-    run_all(spark, [spec])
-    return final_rows(spark, sink, ["symbol", "window_start"])
+    ticks = ticks_of(stream_table(spark, root, "ticker_polls")).select("symbol", "polled_at", "price")
+    measures = {"ticks": (F.count(F.lit(1)), F.sum), "total": (F.sum("price"), F.sum),
+                "min_price": (F.min("price"), F.min), "max_price": (F.max("price"), F.max)}
+    windows = closed_windows(spark, ticks, "price_windows", work or run_dir(spark, "price-windows"), "symbol", "1 minute",
+                             measures, lateness=lateness)
+    return windows.select("symbol", "window_start", "window_end", "ticks", (F.col("total") / F.col("ticks")).alias("avg_price"),
+                          "min_price", "max_price")
 
 
 # --------------------------------------------------------------------------

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -72,6 +73,25 @@ def test_price_windows_equal_minute_bars(spark, sf001):
     assert sorted(bars.collect()) == sorted(windows.collect())
 
 
+def test_windows_are_emitted_once_they_have_closed(spark, sf001, tmp_path):
+    """Windows that late ticks may still reach are held back; those returned never change afterwards."""
+    polls = spark.read.parquet(f"{sf001}/ticker_polls.parquet")
+    times = sorted(r[0] for r in polls.select("polled_at").collect())
+    middle, lateness = times[len(times) // 2], timedelta(minutes=3)
+    whole = {tuple(r[:3]): tuple(r[3:]) for r in prices.price_window_stream(spark, sf001).collect()}
+    seen: dict = {}
+    for rows in (polls.filter(F.col("polled_at") <= middle), polls.filter(F.col("polled_at") > middle)):
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/ticker_polls.parquet")
+        windows = prices.price_window_stream(spark, str(tmp_path), lateness, f"{tmp_path}/work").collect()
+        got = {tuple(r[:3]): tuple(r[3:]) for r in windows}
+        assert seen.items() <= got.items()
+        assert 0 < len(got) - len(seen) and len(got) < len(whole)
+        seen = got
+    last = max(end for _, _, end in whole)
+    assert {w for w in whole if w[2] <= last - lateness - timedelta(minutes=1)} <= set(seen)
+    assert all(end <= last - lateness for _, _, end in seen)
+
+
 def test_checkpointed_append_lands_each_item_once(spark, sf001):
     rows = news.checkpointed_append(spark, sf001)
     keys = rows.select("partition", "offset", "item_pos")
