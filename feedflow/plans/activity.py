@@ -597,7 +597,7 @@ def coplay_pairs(spark: SparkSession, root: str, min_accounts: int = MIN_PAIR_AC
 
 
 # --------------------------------------------------------------------------
-# Recommendations: implicit-feedback ALS over playtime.
+# Recommendations: games that the players of an account's games also play.
 # --------------------------------------------------------------------------
 
 def playtime_feedback(spark: SparkSession, root: str) -> DataFrame:
@@ -615,92 +615,83 @@ def playtime_feedback(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.max("playtime_forever"), F.lit(0)).alias("minutes"))
 
 
-def account_index(feedback: DataFrame) -> DataFrame:
-    """Dense int ids 0.. for accounts (ALS needs ints; account ids are 64-bit), numbered distributedly."""
-    accounts = feedback.select("account_id").distinct()
-    ranked = global_rank(accounts, [F.col("account_id")], rank="user")
-    return ranked.select("account_id", (F.col("user") - 1).cast("int").alias("user"))
-
-
-def fit_recommender(feedback: DataFrame, rank: int = 16, reg: float = 0.05, alpha: float = 10.0,
-                    iterations: int = 10, seed: int = 7):
-    """Fit implicit ALS; confidence grows with log playtime.  Returns (model, indexed feedback)."""
-    from pyspark.ml.recommendation import ALS
-
-    idx = account_index(feedback)
-    data = feedback.join(idx, "account_id").select(
-        "account_id", "user", F.col("appid").try_cast("int").alias("item"),
-        F.log1p(F.greatest(F.col("minutes"), F.lit(0)).cast("double")).alias("rating"))
-    als = ALS(rank=rank, regParam=reg, alpha=alpha, maxIter=iterations, implicitPrefs=True, seed=seed,
-              userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop",
-              nonnegative=False, checkpointInterval=5)
-    return als.fit(data), data
-
-
-def recommend_unplayed(model, data: DataFrame, n: int) -> DataFrame:
-    """Top ``n`` unplayed games per account, exactly.
-
-    An account that has played ``p`` games needs its ``n + p`` best items:
-    at least ``n`` of them are unplayed, so removing played ones (an anti-join
-    on the pair) and keeping the best ``n`` gives the exact unplayed top ``n``.
-    Asking every account for ``n`` plus the largest ``p`` would let one
-    collector of thousands of games multiply the output for everybody, so
-    accounts are put in tiers by the power of two at or above their ``p`` and
-    each tier asks for ``n + 2**tier``: at most twice the items any account
-    needs.  There are at most ~64 tiers, so the loop runs a bounded number of
-    distributed jobs.
+def recommend_unplayed(plays: DataFrame, n: int = 10, prior: float = 50.0, neighbours: int = 200) -> DataFrame:
+    """Up to ``n`` games that each account hasn't played: ``account_id``, ``appid``, ``rank`` and ``score``.
+
+    A played game speaks for each other game by the share of its players who also
+    play that one, and an account's games add up their shares. Shares of rarely played
+    games say little, so ``prior`` further players are assumed who choose as everybody
+    does; where games are played independently, the order is thus that of popularity.
+    Each game speaks for its ``neighbours`` closest games beyond popularity.
+
+    ``plays`` holds distinct (account_id, appid) rows. What meets in one task is one
+    account's candidates, or one game's neighbours.
     """
-    played = data.groupBy("user").agg(F.count(F.lit(1)).alias("played"))
-    tiered = played.select("user", F.ceil(F.log2(F.greatest("played", F.lit(1)))).cast("int").alias("tier"))
-    tiered = tiered.persist()
-    tiers = sorted(r["tier"] for r in tiered.select("tier").distinct().collect())
-    parts = [model.recommendForUserSubset(tiered.filter(F.col("tier") == t).select("user"), n + 2 ** t)
-             for t in tiers]
-    if not parts:
-        parts = [model.recommendForUserSubset(tiered.select("user"), n)]
-    recs = parts[0]
-    for part in parts[1:]:
-        recs = recs.unionByName(part)
-    flat = recs.select("user", F.posexplode("recommendations").alias("pos", "r")).select(
-        "user", "pos", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
-    unplayed = flat.join(data.select("user", "item"), ["user", "item"], "left_anti")
-
-    # The window is per user over at most n + p rows.
-    w = Window.partitionBy("user").orderBy("pos")
-    top = unplayed.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
-    users = data.select("user", "account_id").distinct()
-    return top.join(users, "user").select("account_id", F.col("item").cast("bigint").alias("appid"),
-                                          F.col("rank").cast("int").alias("rank"), "score")
+    plays = plays.checkpoint()
+    players = plays.groupBy("appid").agg(F.count(F.lit(1)).alias("players"))
+    ranked = global_rank(players, [F.col("players").desc(), F.col("appid")], rank="place").checkpoint()
+    accounts = plays.select("account_id").distinct().count()
+    other = plays.withColumnRenamed("appid", "other")
+    shares = (plays.join(other, "account_id").filter(F.col("appid") != F.col("other"))
+              .groupBy("appid", "other").agg(F.count(F.lit(1)).alias("both")))
+    shares = lookup_join(shares, players, "appid").withColumn("share", F.col("both") / (F.col("players") + F.lit(prior)))
+    closest = Window.partitionBy("appid").orderBy(F.col("share").desc(), "other")
+    shares = shares.withColumn("_n", F.row_number().over(closest)).filter(F.col("_n") <= neighbours).select("appid", "other", "share")
+
+    # The popular games that an account may need: n more than it has played.
+    known = lookup_join(plays, players, "appid").groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("played"), F.sum(F.lit(prior) / (F.col("players") + F.lit(prior))).alias("by_popularity"))
+    popular = lookup_join(known.select("account_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("played") + n)).alias("place")),
+                          ranked.select("place", "appid"), "place")
+    candidates = (lookup_join(plays, shares, "appid").select("account_id", F.col("other").alias("appid"), "share", F.lit(False).alias("own"))
+                  .unionByName(popular.select("account_id", "appid", F.lit(0.0).alias("share"), F.lit(False).alias("own")))
+                  .unionByName(plays.select("account_id", "appid", F.lit(0.0).alias("share"), F.lit(True).alias("own"))))
+    # One shuffle by account serves the sums, the join and the ranking.
+    unplayed = (candidates.repartition("account_id").groupBy("account_id", "appid")
+                .agg(F.sum("share").alias("share"), F.max("own").alias("own")).filter(~F.col("own")))
+    scored = lookup_join(unplayed.join(known, "account_id"), players, "appid").withColumn(
+        "score", F.col("share") + F.col("by_popularity") * F.col("players") / F.lit(max(accounts, 1)))
+    best = Window.partitionBy("account_id").orderBy(F.col("score").desc(), "appid")
+    return scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n).select("account_id", "appid", "rank", "score")
 
 
 def game_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """Up to ``n`` unplayed games per account, ranked by an implicit-feedback ALS model."""
-    shared_dir(spark)  # ALS checkpoints its factor lineage there
-    model, data = fit_recommender(playtime_feedback(spark, root))
-    return recommend_unplayed(model, data, n)
+    """Up to ``n`` unplayed games per account, by what players of its games also play."""
+    shared_dir(spark)  # checkpoints go there
+    return recommend_unplayed(playtime_feedback(spark, root).select("account_id", "appid"), n)
 
 
-def recommendation_hit_rate(spark: SparkSession, root: str, n: int = 10, seed: int = 11) -> tuple[float, float]:
-    """Held-out check: hide one played game per account with two or more, fit on the rest.
+def recommendation_hit_rate(spark: SparkSession, root: str, n: int = 10, table: str = "panel_probes") -> DataFrame:
+    """How often recommendations find a game that was hidden from them, beside a list of the most-played games.
 
-    Returns ``(model_hits, popular_hits)``: the share of hidden games found in
-    the model's top ``n``, and in the ``n`` most-played games as a baseline.
+    Each account with two or more games hides one, which its id picks. Both lists
+    hold ``n`` games outside the account's remaining ones. One row: ``accounts``
+    tested, and hits and hit rates of the baseline and the model.
     """
-    fb = playtime_feedback(spark, root).withColumn("_r", F.rand(seed))
-
-    w = Window.partitionBy("account_id").orderBy("_r")
-    fb = fb.withColumn("_i", F.row_number().over(w)).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("account_id")))
-    held = fb.filter((F.col("_i") == 1) & (F.col("_n") >= 2)).select("account_id", "appid")
-    train = fb.join(held, ["account_id", "appid"], "left_anti").select("account_id", "appid", "minutes")
-    model, data = fit_recommender(train)
-    recs = recommend_unplayed(model, data, n)
-    total = held.count()
-    if total == 0:
-        return 0.0, 0.0
-    hits = held.join(recs, ["account_id", "appid"]).count()
-    popular = train.groupBy("appid").count().orderBy(F.col("count").desc(), "appid").limit(n).select("appid")
-    pop_hits = held.join(F.broadcast(popular), "appid").count()
-    return hits / total, pop_hits / total
+    shared_dir(spark)
+    probes = read_table(spark, root, table).filter(F.col("status") == 200)
+    games = (probes.select("account_id", F.explode(games_of(J.parse(F.col("body")))).alias("game"))
+             .select("account_id", _appid_of(F.col("game")).alias("appid")).filter(F.col("appid").isNotNull()))
+    lists = games.groupBy("account_id").agg(F.array_sort(F.collect_set("appid")).alias("appids"))
+    hidden = F.when(F.size("appids") > 1, F.get("appids", F.pmod("account_id", F.size("appids")).cast("int")))
+    lists = lists.withColumn("hidden", hidden).checkpoint()
+    plays = lists.select("account_id", "hidden", F.explode("appids").alias("appid")).filter(
+        F.col("hidden").isNull() | (F.col("appid") != F.col("hidden")))
+    tested = lists.filter(F.col("hidden").isNotNull()).select("account_id", "hidden")
+
+    counts = plays.groupBy("appid").agg(F.count(F.lit(1)).alias("players"))
+    places = global_rank(counts, [F.col("players").desc(), F.col("appid")], rank="place").select("appid", "place").checkpoint()
+    hidden_places = places.withColumnsRenamed({"appid": "hidden", "place": "hidden_place"})
+    # A hidden game's place in the account's list: its place among all games, less the account's own games before it.
+    own = lookup_join(lookup_join(plays.filter(F.col("hidden").isNotNull()), places, "appid"), hidden_places, "hidden")
+    before = own.groupBy("account_id").agg(F.max("hidden_place").alias("place"), F.count_if(F.col("place") < F.col("hidden_place")).alias("own"))
+    baseline = before.filter(F.col("place") - F.col("own") <= n).select("account_id", F.lit(1).alias("baseline"))
+    found = recommend_unplayed(plays.select("account_id", "appid"), n).withColumnRenamed("appid", "hidden")
+    model = tested.join(found, ["account_id", "hidden"]).select("account_id", F.lit(1).alias("model"))
+    hits = tested.join(baseline, "account_id", "left").join(model, "account_id", "left").agg(
+        F.count(F.lit(1)).alias("accounts"), F.count("baseline").alias("baseline_hits"), F.count("model").alias("model_hits"))
+    return hits.select("accounts", "baseline_hits", F.try_divide("baseline_hits", "accounts").alias("baseline_rate"),
+                       "model_hits", F.try_divide("model_hits", "accounts").alias("model_rate"))
 
 
 # --------------------------------------------------------------------------
