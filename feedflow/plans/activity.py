@@ -120,6 +120,11 @@ def _account_game_records(records: DataFrame) -> DataFrame:
     return parse_records(records).filter(F.col("appid").isNotNull() & F.col("account_id").isNotNull())
 
 
+def account_game_records(spark: SparkSession, root: str) -> DataFrame:
+    """The recently-played topic's records that name an account and a game."""
+    return _account_game_records(_topic(spark, root))
+
+
 def activity_stream_dedup(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Each (account, game) pair once, its first record by (timestamp, partition, offset) winning.
 

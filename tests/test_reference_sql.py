@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import pytest
 
-from feedflow.plans import activity, news, players, prices, profiles, requests
+from feedflow.plans import activity, news, players, prices, profiles, reports, requests
 from helpers import assert_same_rows, parsed_json_column, run_sql, spark_rows
 
 CASES = {
+    "game_retention": (reports.game_retention, reports.GAME_RETENTION_SQL),
+    "news_player_impact": (reports.news_player_impact, reports.NEWS_PLAYER_IMPACT_SQL),
     "news_item_latest": (news.news_item_latest, news.LATEST_NEWS_ITEMS_SQL),
     "news_daily_counts": (news.news_daily_counts, news.DAILY_NEWS_ITEM_COUNTS_SQL),
     "player_count_hourly": (players.player_count_hourly, players.HOURLY_PLAYER_COUNTS_SQL),
