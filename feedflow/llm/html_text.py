@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflow.llm.texts import read_table, scan_texts
+from feedflow.session import shared_dir
 
 # A comment, an element whose content is no markup, or a tag. Text is what lies between.
 MARKUP = re.compile(
@@ -362,6 +363,7 @@ def extract_main_text(pages: DataFrame, broadcast_bytes: int = 64 << 20) -> Data
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1)), F.lit(""))
     pages = pages.drop("text").withColumn(HOST, host)
+    shared_dir(pages.sparkSession)  # checkpoints go there
     wrappers = infer_wrappers(pages.select(F.col(HOST).alias("host"), "html")).select(
         F.col("host").alias(HOST), F.col("wrapper").alias(WRAPPER)).checkpoint()
     size = wrappers.agg(F.sum(F.length(WRAPPER) + F.length(HOST))).first()[0] or 0

@@ -17,7 +17,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from feedflow.llm.texts import read_table
-from feedflow.session import run_dir
+from feedflow.session import run_dir, shared_dir
 
 SHARDS = 24
 OVERHEAD_BYTES = 8
@@ -122,6 +122,7 @@ class Resharding:
     BLOCK = ("home", "size_class")
 
     def __init__(self, docs: DataFrame, old_shard: Column, shards: int = SHARDS):
+        shared_dir(docs.sparkSession)  # checkpoints go there
         old_shard = old_shard.cast("int")
         self.docs, self.old_shard = docs, old_shard
         self.home = F.when(old_shard.between(0, shards - 1), old_shard).otherwise(-1)
