@@ -16,6 +16,7 @@ from feedflow.plans import activity, news, players, prices, profiles
 from feedflow.session import run_dir
 from feedflow.sinks.tables import TableSink
 from feedflow.sinks.topic import TopicSink
+from feedflow.sources.scan import runs_per_batch
 from feedflow.sources.tables import read_table
 from feedflow.sources.topic import read_topic
 from feedflow.streaming.runner import StreamSpec, run_all
@@ -70,7 +71,7 @@ class TopicRebuild:
         low, high = read_table(spark, root, "game_probes").agg(F.min("account_id"), F.max("account_id")).first()
         if low is not None:
             games = activity.recorded_games(spark, root, f"{work}/games")
-            activity.publish_recent_games(spark, games, self.sink("recent_games"), f"{work}/games", high, low, runs=activity.SCAN_RUNS)
+            activity.publish_recent_games(spark, games, self.sink("recent_games"), f"{work}/games", high, low, runs=runs_per_batch(high, low))
         self.failed_runs().write.mode("overwrite").parquet(f"{work}/failed_runs")
 
     def records(self) -> DataFrame:

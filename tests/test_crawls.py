@@ -246,3 +246,33 @@ def test_live_crawl_gives_the_pages_of_a_serial_one(spark, tmp_path, pages, prob
     assert {r.account_id: r.page for r in crawl.hits().collect()} == serial
     assert sorted(asked, reverse=True) == list(range(400, crawl.lowest - 1, -1)) and steps > 1
     assert sorted(int(r.key) for r in crawl.sink.read(spark).collect()) == sorted(set(serial) - {398})
+
+
+def _wide(spark, folder) -> tuple[str, list[int]]:
+    """Made-up probes of a few accounts, a billion ids apart."""
+    at = dt.datetime(2024, 1, 1)
+    ids = [76_561_190_000_000_000 + i * 1_000_000_007 for i in range(12)]
+    schema = "request_id long, run_id long, account_id long, status int, body string, error string, polled_at timestamp"
+    body = json.dumps({"response": {"players": [{"n": 1}], "games": [{"appid": 7}, {"appid": 8}]}})
+    rows = [(k, 0, i, 200, body, None, at) for k, i in enumerate(ids)]
+    return write_tables(spark, folder, {"profile_probes": (rows, schema), "game_probes": (rows, schema),
+                                        "seen_accounts": ([(ids[3], at)], "account_id long, first_seen_at timestamp")}), ids
+
+
+def _at_most(n: int, write):
+    done = []
+
+    def step(*args, **kwargs):
+        done.append(1)
+        assert len(done) <= n
+        return write(*args, **kwargs)
+
+    return step
+
+
+def test_range_scan_of_few_accounts_in_a_wide_id_space_takes_few_batches(spark, tmp_path, monkeypatch):
+    root, ids = _wide(spark, tmp_path)
+    monkeypatch.setattr(activity.TableSink, "write_batch", _at_most(4, activity.TableSink.write_batch))
+    got = {tuple(r) for r in activity.resumable_range_scan(spark, root).collect()}
+    tops = [(run, max(ids) - run * 100) for run in ((max(ids) - i) // 100 for i in ids)]
+    assert got == {(run, top, top - 99, 2) for run, top in tops}
