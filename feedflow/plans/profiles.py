@@ -36,6 +36,11 @@ from feedflow.sources.tables import read_landed, read_table
 # Hits per discovery page; each page after the first resumes at the previous
 # page's last hit, so it brings QUOTA - 1 new ones.
 QUOTA = 10
+# Pages that a step of the crawl is to fill, and ids that it asks about at most;
+# a crawl over recorded probes makes its steps longer where it would need more than these.
+CRAWL_PAGES, CRAWL_PROBES, RECORDED_STEPS = 2000, 10_000_000, 4
+# Ids that are put in order by one task.
+SHORT_LIST = 20_000
 SNAPSHOT_TOPIC = "user_profiles"
 DISCOVERY_TOPIC = "user_discovery"
 
@@ -44,22 +49,15 @@ def _probes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "profile_probes")
 
 
-def with_profile(probes: DataFrame) -> DataFrame:
-    """Add ``hit`` and ``profile`` (first players element as variant) to probe rows."""
-    df = probes.withColumn("_v", J.parse(F.col("body")))
-    players = players_of(F.col("_v"))
-    return (df.withColumn("hit", is_profile_hit(F.col("status"), F.col("_v")))
-              .withColumn("profile", F.when(F.col("hit"), F.get(players, 0)))
-              .drop("_v"))
-
-
 def hit_rows(probes: DataFrame) -> DataFrame:
     """Probe rows that returned a profile, with the first profile as a variant.
 
-    The plain status test comes first so it reaches the Parquet scan; the
-    full hit test needs the parsed body.
+    The plain status test comes first so it reaches the Parquet scan. The first
+    player is exploded, since a filter on the parsed body would parse it again.
     """
-    return with_profile(probes.filter(F.col("status") == 200)).filter(F.col("hit"))
+    players = F.slice(players_of(J.parse(F.col("body"))), 1, 1)
+    df = probes.filter(F.col("status") == 200).select("*", F.posexplode_outer(players).alias("_pos", "profile"))
+    return df.filter(F.col("_pos").isNotNull()).drop("_pos")
 
 
 def skip_failed(spark: SparkSession, root: str) -> DataFrame:
@@ -343,9 +341,10 @@ def fetched_profiles(url: str, **fetch_options) -> Ask:
 class ProfileCrawl:
     """The discovery crawl, with its cursor, hits and seen set kept in the folder ``work``.
 
-    A step asks about the next block of ids below the cursor, all at once. The block is
-    as long as the hits so far suggest for filling ``pages`` pages, and ``probes`` ids at
-    most. Hits beyond those pages are kept: they open the next ones, so the pages are
+    A step asks about the next block of ids below the cursor, all at once: about every
+    number, or only about those in ``ids``, where no others can be hits. The block is as
+    long as the hits so far suggest for filling ``pages`` pages, and spans ``probes`` ids
+    at most. Hits beyond those pages are kept: they open the next ones, so the pages are
     those of a crawl that asks id by id. The step lands its hits, publishes those not seen
     before, keyed by their id, adds them to the seen set and then stores the cursor. A
     step that was cut short is done again under its number: in a topic folder it replaces
@@ -353,11 +352,11 @@ class ProfileCrawl:
     """
 
     def __init__(self, spark: SparkSession, work: str, ask: Ask, start: int, lowest: int, sink: TopicSink | None = None,
-                 pages: int = 2000, probes: int = 10_000_000, quota: int = QUOTA):
+                 pages: int = CRAWL_PAGES, probes: int = CRAWL_PROBES, quota: int = QUOTA, ids: DataFrame | None = None):
         if quota < 2:
             raise ValueError("a page quota below 2 would never advance the cursor")
         self.spark, self.work, self.ask, self.start, self.lowest = spark, work, ask, start, lowest
-        self.pages, self.probes, self.quota = pages, probes, quota
+        self.pages, self.probes, self.quota, self.ids = pages, probes, quota, ids
         self.sink = sink or TopicSink(DISCOVERY_TOPIC, folder=f"{work}/topics")
         self.seen = SeenAccounts(spark, f"{work}/seen")
 
@@ -372,7 +371,9 @@ class ProfileCrawl:
         landed = read_landed(self.spark.read.parquet, f"{self.work}/hits")
         if landed is None:
             return self.spark.createDataFrame([], "account_id bigint, page bigint, profile string, known boolean")
-        return landed.filter(F.col("step") < self.progress()[0]).drop("step")
+        pages = self.spark.read.parquet(f"{self.work}/pages")
+        done = landed.filter(F.col("step") < self.progress()[0])
+        return done.join(pages, ["step", "account_id"]).select("account_id", "page", "profile", "known")
 
     def block(self, cursor: int, hits: int) -> int:
         """The lowest id of the next block."""
@@ -387,30 +388,42 @@ class ProfileCrawl:
         if cursor < self.lowest:
             return False
         low = self.block(cursor, before)
-        answers = self.ask(self.spark.range(low, cursor + 1).select(F.col("id").alias("account_id")))
+        ids = (self.spark.range(low, cursor + 1).select(F.col("id").alias("account_id")) if self.ids is None
+               else self.ids.filter(F.col("account_id").between(low, cursor)))
+        answers = self.ask(ids)
         found = hit_rows(answers).select("account_id", J.text_of(F.col("profile")).alias("profile"))
         known = self.seen.within(low, cursor, step).withColumn("known", F.lit(True))
-        # The window runs over the hits of one block, whose length is bounded.
-        rank = F.row_number().over(Window.orderBy(F.col("account_id").desc())) + before
         found.join(known, "account_id", "left").select(
-            "account_id", first_page(rank, self.quota).alias("page"), "profile", F.coalesce("known", F.lit(False)).alias("known"),
+            "account_id", "profile", F.coalesce("known", F.lit(False)).alias("known"),
         ).write.mode("overwrite").parquet(f"{self.work}/hits/step={step}")
 
         landed = self.spark.read.parquet(f"{self.work}/hits/step={step}")
+        # Only ids are put in order; the profiles stay where they are. One task orders a short list sooner.
+        number, ids, order = landed.count(), landed.select("account_id"), F.col("account_id").desc()
+        ranked = (ids.withColumn("rank", F.row_number().over(Window.orderBy(order))) if number <= SHORT_LIST
+                  else global_rank(ids, [order], rank="rank"))
+        ranked.select("account_id", first_page(F.col("rank") + before, self.quota).alias("page")).write.mode(
+            "overwrite").parquet(f"{self.work}/pages/step={step}")
         new = landed.filter(~F.col("known"))
         self.sink.write(new, F.col("account_id").cast("string"), F.col("profile"), batch_id=step)
         self.seen.add(new, step)
-        self.spark.createDataFrame([(low - 1, before + landed.count())], "cursor bigint, hits bigint").coalesce(
+        self.spark.createDataFrame([(low - 1, before + number)], "cursor bigint, hits bigint").coalesce(
             1).write.mode("overwrite").json(f"{self.work}/cursor/step={step}")
         return True
 
 
 def recorded_crawl(spark: SparkSession, root: str, work: str, **options) -> ProfileCrawl | None:
-    """The crawl over the recorded probes, with the ids in ``seen_accounts`` as seen; None without probes."""
-    low, high = _probes(spark, root).agg(F.min("account_id"), F.max("account_id")).first()
+    """The crawl over the recorded probes, with the ids in ``seen_accounts`` as seen; None without probes.
+
+    Every step reads the probes, so steps are by default long enough for a few to reach the lowest id.
+    """
+    ids = _probes(spark, root).select("account_id")
+    low, high = ids.agg(F.min("account_id"), F.max("account_id")).first()
     if low is None:
         return None
-    crawl = ProfileCrawl(spark, work, recorded_profiles(spark, root), high, low, **options)
+    step = -(-(high - low + 1) // RECORDED_STEPS)
+    options = {"pages": max(CRAWL_PAGES, step), "probes": max(CRAWL_PROBES, step)} | options
+    crawl = ProfileCrawl(spark, work, recorded_profiles(spark, root), high, low, ids=ids, **options)
     if crawl.progress()[0] == 1:
         crawl.seen.add(read_table(spark, root, "seen_accounts"), 0)
     return crawl

@@ -276,3 +276,12 @@ def test_range_scan_of_few_accounts_in_a_wide_id_space_takes_few_batches(spark,
     got = {tuple(r) for r in activity.resumable_range_scan(spark, root).collect()}
     tops = [(run, max(ids) - run * 100) for run in ((max(ids) - i) // 100 for i in ids)]
     assert got == {(run, top, top - 99, 2) for run, top in tops}
+
+
+def test_crawl_of_few_accounts_in_a_wide_id_space_takes_few_steps(spark, tmp_path, monkeypatch):
+    """Long lists of hits are put in order by many tasks, with the same pages."""
+    root, ids = _wide(spark, tmp_path)
+    monkeypatch.setattr(profiles, "SHORT_LIST", 3)
+    monkeypatch.setattr(profiles.TopicSink, "write", _at_most(4, profiles.TopicSink.write))
+    pages = {r.account_id: r.page for r in profiles.profile_discovery(spark, root).collect()}
+    assert pages == {i: int(k > 9) for k, i in enumerate(reversed(ids)) if i != ids[3]}
