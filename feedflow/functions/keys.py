@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,49 +25,34 @@ def key_to_id(key: Column) -> Column:
     return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def _times(x: Column) -> Column:
-    """The low 32 bits of a 32-bit number times MurmurHash2's factor, without overflow of a long."""
-    high = F.shiftleft((F.shiftright(x, 16) * MURMUR_FACTOR).bitwiseAND(0xFFFF), 16)
-    return (high + x.bitwiseAND(0xFFFF) * MURMUR_FACTOR).bitwiseAND(0xFFFFFFFF)
-
-
-def _mix(x: Column, bits: int) -> Column:
-    return x.bitwiseXOR(F.shiftright(x, bits))
-
-
 # Constants of MurmurHash2, with the seed that topic producers use.
-MURMUR_FACTOR, MURMUR_SEED = 0x5BD1E995, 0x9747B28C
+MURMUR_FACTOR, MURMUR_SEED = np.uint32(0x5BD1E995), np.uint32(0x9747B28C)
+
+
+def murmur2_of(keys: pa.Array) -> pa.Array:
+    """``murmur2`` of an array of bytes: each step takes the next four bytes of all keys that have them."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(keys), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    size = np.diff(ends, prepend=0)
+    data = np.frombuffer(b"".join(k for k in keys.to_pylist() if k), np.uint8).astype(np.uint32)
+    start, h = ends - size, MURMUR_SEED ^ size.astype(np.uint32)
+    rows, at = np.flatnonzero(size >= 4), 0
+    while len(rows):
+        first = start[rows] + at
+        k = (data[first] | data[first + 1] << 8 | data[first + 2] << 16 | data[first + 3] << 24) * MURMUR_FACTOR
+        h[rows] = h[rows] * MURMUR_FACTOR ^ (k ^ k >> 24) * MURMUR_FACTOR
+        at += 4
+        rows = rows[size[rows] >= at + 4]
+    for i in range(3):
+        rows = np.flatnonzero(size % 4 > i)
+        h[rows] ^= data[ends[rows] - size[rows] % 4 + i] << 8 * i
+    h = np.where(size % 4 > 0, h * MURMUR_FACTOR, h)
+    h = (h ^ h >> 13) * MURMUR_FACTOR
+    return pa.array((h ^ h >> 15) & 0x7FFFFFFF, pa.int64(), mask=keys.is_null().to_numpy(zero_copy_only=False))
 
 
 def murmur2(key: Column) -> Column:
     """The 32-bit MurmurHash2 of bytes, sign bit cleared, by which topic producers place keys; null for null."""
-    size = F.octet_length(key).cast("long")
-
-    def byte(at: Column) -> Column:
-        return F.conv(F.hex(F.substring(key, at + 1, F.lit(1))), 16, 10).cast("long")
-
-    def word(at: Column, n: int) -> Column:
-        """``n`` bytes from ``at`` as a number, the first one lowest."""
-        return sum((F.shiftleft(byte(at + i), 8 * i) for i in range(1, n)), byte(at))
-
-    def step(h: Column, at: Column) -> Column:
-        k = _let(_let(_times(word(at, 4)), lambda k: _mix(k, 24)), _times)
-        return _times(h).bitwiseXOR(k)
-
-    def end(h: Column) -> Column:
-        at, left = (size - size % 4).cast("int"), size % 4
-        tail = F.when(left == 3, word(at, 3)).when(left == 2, word(at, 2)).when(left == 1, word(at, 1))
-        whole = F.when(left == 0, h).otherwise(_let(h.bitwiseXOR(tail), _times))
-        return _let(_let(_let(whole, lambda h: _mix(h, 13)), _times), lambda h: _mix(h, 15).bitwiseAND(0x7FFFFFFF))
-
-    words = F.when(size < 4, F.array().cast("array<int>")).otherwise(
-        F.transform(F.sequence(F.lit(0), (F.floor(size / 4) - 1).cast("int")), lambda i: i * 4))
-    return F.when(key.isNotNull(), F.aggregate(words, F.lit(MURMUR_SEED).cast("long").bitwiseXOR(size), step, end))
+    return F.arrow_udf(murmur2_of, "bigint")(key)
 
 
 def fill_template(template: str, **values: Column) -> Column:

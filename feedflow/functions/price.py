@@ -17,4 +17,5 @@ def is_decimal_text(text: Column) -> Column:
 
 def parse_price(text: Column) -> Column:
     """Price text as a double, null instead of failing on anything that is not a decimal."""
-    return F.when(is_decimal_text(text), F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast("double"))
+    # Other text gives an empty match, which is no number.
+    return F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast("double")

@@ -47,7 +47,7 @@ def body_failure(status: Column, v: Column, head: str = "response") -> Column:
 
     Such a body makes the reading job raise, failing its whole run.
     """
-    return (status == 200) & (v.isNull() | J.is_null(J.get(v, f"$.{head}")))
+    return (status == 200) & J.with_value(v, lambda v: v.isNull() | J.is_null(J.get(v, f"$.{head}")))
 
 
 def drop_failed_runs(df: DataFrame, failed: Column, run: str = "run_id") -> DataFrame:

@@ -63,13 +63,14 @@ def item_rows(polls: DataFrame, prefix_only: bool) -> DataFrame:
 
 def ticks_of(polls: DataFrame) -> DataFrame:
     """Stamped numeric ticks: poll_id, item_pos, symbol, price, timestamp (plus poll columns)."""
-    rows = item_rows(polls, prefix_only=True)
+    # A poll is stamped once, not with each of its items.
+    rows = item_rows(polls.withColumn("timestamp", stamp_utc(F.col("polled_at"))), prefix_only=True)
     it = F.col("item")
-    return rows.select(
+    return rows.withColumn("price_text", price_text(it)).select(
         "poll_id", "run_id", "polled_at", "item_pos", "item",
         J.as_str(J.get(it, "$.symbol")).alias("symbol"),
-        parse_price(price_text(it)).alias("price"),
-        stamp_utc(F.col("polled_at")).alias("timestamp"),
+        parse_price(F.col("price_text")).alias("price"),
+        "timestamp",
     )
 
 

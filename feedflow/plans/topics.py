@@ -6,6 +6,10 @@ responses, and records that no consumer can use are kept in a table of their own
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,18 +65,28 @@ class TopicRebuild:
             out = out.unionByName(frame.select(*columns))
         return out
 
-    def run(self) -> None:
-        spark, root, work = self.spark, self.root, self.work
-        for topic, (rows, key) in self.messages().items():
-            self.sink(topic).write(rows, key and F.col(key), F.col("value"))
-        crawl = profiles.recorded_crawl(spark, root, f"{work}/crawl", sink=self.sink("profiles"))
+    def crawl_profiles(self) -> None:
+        crawl = profiles.recorded_crawl(self.spark, self.root, f"{self.work}/crawl", sink=self.sink("profiles"))
         while crawl and crawl.advance():
             pass
+
+    def scan_games(self) -> None:
+        spark, root, work = self.spark, self.root, f"{self.work}/games"
         low, high = read_table(spark, root, "game_probes").agg(F.min("account_id"), F.max("account_id")).first()
         if low is not None:
-            games = activity.recorded_games(spark, root, f"{work}/games")
-            activity.publish_recent_games(spark, games, self.sink("recent_games"), f"{work}/games", high, low, runs=runs_per_batch(high, low))
-        self.failed_runs().write.mode("overwrite").parquet(f"{work}/failed_runs")
+            games = activity.recorded_games(spark, root, work)
+            activity.publish_recent_games(spark, games, self.sink("recent_games"), work, high, low, runs=runs_per_batch(high, low))
+
+    def report_failures(self) -> None:
+        self.failed_runs().write.mode("overwrite").parquet(f"{self.work}/failed_runs")
+
+    def run(self) -> None:
+        """Runs all jobs side by side, so that one with few tasks left leaves no core idle."""
+        jobs = [partial(self.sink(topic).write, rows, key and F.col(key), F.col("value")) for topic, (rows, key) in self.messages().items()]
+        jobs = [self.crawl_profiles, self.scan_games, *jobs, self.report_failures]
+        with ThreadPoolExecutor(len(jobs)) as pool:
+            for job in [pool.submit(inheritable_thread_target(self.spark)(job)) for job in jobs]:
+                job.result()
 
     def records(self) -> DataFrame:
         """All records of all topics."""

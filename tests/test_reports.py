@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import threading
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
 from feedflow.plans import activity, news, players, prices, profiles, requests, topics
+from feedflow.sinks.topic import TopicSink
 
 MINUTE = dt.timedelta(minutes=1)
 
@@ -151,3 +153,23 @@ def test_rebuilt_topics_hold_every_record_once(spark, sf001, tmp_path):
         assert got == want
     failed = spark.read.parquet(str(tmp_path / "work/failed_runs"))
     assert failed.where("topic = 'recent_games'").count() == activity.recent_games_failed_runs(spark, sf001).count()
+
+
+def test_topics_are_published_side_by_side(spark, sf001, tmp_path, monkeypatch):
+    """Four writers wait for each other, so that one after the other would never get on."""
+    meet, write = threading.Barrier(4), TopicSink.write
+
+    def wait(sink, *args, **options):
+        if sink.topic not in ("profiles", "recent_games"):
+            meet.wait(120)
+        write(sink, *args, **options)
+
+    monkeypatch.setattr(TopicSink, "write", wait)
+    topics.TopicRebuild(spark, sf001, str(tmp_path)).run()
+    assert not meet.broken
+
+
+def test_a_poll_is_stamped_once_for_all_its_items(spark, sf001):
+    plan = prices.ticks_of(prices._polls(spark, sf001))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    explode = next(i for i, line in enumerate(plan) if "Generate" in line)
+    assert not any("date_format" in line for line in plan[:explode])
